@@ -1,0 +1,25 @@
+"""Size checks that gate broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we broadcast after counting; above it the join shuffles.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
+
+    The count runs one cheap job on the (small) side before the main plan.
+    Beyond the bound the frame is returned unhinted so that the join falls
+    back to a shuffle, with AQE free to re-plan it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a frame whose size is fixed by a parameter (a rule list, a grid)."""
+    return F.broadcast(df)
