@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional time after a date: "12:00", "12:00:00", "T12:00:00.5Z", "12:00:00+02:00".
-_TIME = r"(?:[ T]+\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(?:Z|[+-]\d{2}:?\d{2})?)?"
-_YMD = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})" + _TIME + r"$"
-_MDY = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})" + _TIME + r"$"
+TIME_PATTERN = r"(?:[ T]+\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(?:Z|[+-]\d{2}:?\d{2})?)?"
+YMD_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})" + TIME_PATTERN + r"$"
+MDY_PATTERN = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})" + TIME_PATTERN + r"$"
 
 
 def _make_date(y: Column, m: Column, d: Column) -> Column:
@@ -21,12 +21,12 @@ def lenient_date(c: Column) -> Column:
     Text that is neither, or names an impossible day, becomes null.
     """
     t = F.trim(c)
-    ymd = _make_date(F.regexp_extract(t, _YMD, 1), F.regexp_extract(t, _YMD, 2),
-                     F.regexp_extract(t, _YMD, 3))
-    mdy = _make_date(F.regexp_extract(t, _MDY, 3), F.regexp_extract(t, _MDY, 1),
-                     F.regexp_extract(t, _MDY, 2))
-    return (F.when(t.rlike(_YMD), ymd)
-            .when(t.rlike(_MDY), mdy)
+    ymd = _make_date(F.regexp_extract(t, YMD_PATTERN, 1), F.regexp_extract(t, YMD_PATTERN, 2),
+                     F.regexp_extract(t, YMD_PATTERN, 3))
+    mdy = _make_date(F.regexp_extract(t, MDY_PATTERN, 3), F.regexp_extract(t, MDY_PATTERN, 1),
+                     F.regexp_extract(t, MDY_PATTERN, 2))
+    return (F.when(t.rlike(YMD_PATTERN), ymd)
+            .when(t.rlike(MDY_PATTERN), mdy)
             .otherwise(F.lit(None).cast("date")))
 
 
