@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from fieldlens.sources.schemas import TABLES
@@ -24,6 +26,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else pd.Timestamp(v).date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,6 +47,8 @@ def _norm(v, digits):
         return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
     if isinstance(v, pd.Timestamp):
         return v.date()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        return v.date()
     return v
 
 
