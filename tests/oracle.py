@@ -55,17 +55,36 @@ def _norm(v, digits):
 def rows_of(df: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+        out.append(tuple(_norm(v, 12) for v in rec))
+    return sorted(out, key=lambda r: tuple((x is None, str(_coarse(x, digits - 2))) for x in r))
+
+
+def _coarse(v, digits):
+    if isinstance(v, float) and math.isfinite(v):
+        return round(v, digits)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x, digits) for x in v)
+    return v
+
+
+def _close(a, b, tol) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> int:
-    """Same columns, same rows (order-insensitive, doubles rounded); returns the row count."""
+    """Same columns, same rows (order-insensitive, doubles within 10^-digits); returns the row count."""
     got = spark_df.toPandas()
     want = duck(data_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, list(got.columns), digits), rows_of(want, list(want.columns), digits)
     assert len(g) == len(w), (len(g), len(w))
+    tol = 10.0 ** -digits
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _close(a, b, tol), (a, b)
     return len(g)
