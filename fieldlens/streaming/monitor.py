@@ -74,9 +74,9 @@ def _update(profile: str, keep_days: int, frame: int, history: int):
         else:
             known, version, late = pd.DataFrame(columns=["date"] + FIELDS), 0, 0
         incoming = pd.concat(list(batches), ignore_index=True)[["date"] + FIELDS]
-        oldest = known["date"].min() if len(known) else None
-        if oldest is not None:
-            too_old = incoming["date"] < oldest
+        newest_known = known["date"].max() if len(known) else None
+        if newest_known is not None:
+            too_old = incoming["date"] < newest_known - pd.Timedelta(days=keep_days)
             late += int(too_old.sum())
             incoming = incoming[~too_old]
         fresh = incoming[~incoming["date"].isin(set(known["date"]))].drop_duplicates("date")
