@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlens.operators import baselines as bl
 from fieldlens.operators import counts as cnt
 from fieldlens.operators import summaries as sm
 from fieldlens.sources import read_table
@@ -26,6 +27,19 @@ def daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir)
 
 
+def fit_baselines(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Expected daily counts, bands and recent shocks for every zip (all syndromes)."""
+    return bl.fit_baselines(cnt.zip_daily(_counts(spark, data_dir)), **params)
+
+
+def prospective_runs(spark: SparkSession, data_dir: str, step_days: int = 28,
+                     window_days: int = 365, **params) -> DataFrame:
+    """Baseline fits for every zip and as-of date, each from counts up to that date."""
+    return bl.prospective_runs(cnt.zip_daily(_counts(spark, data_dir)), cnt.SPAN_START,
+                               cnt.SPAN_END, step_days=step_days, window_days=window_days,
+                               **params)
+
+
 def write_daily_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the counts partitioned by zip prefix, and the quarantined versions."""
     resolved = cnt.resolved_events(read_table(spark, data_dir, "case_events"))
