@@ -100,13 +100,15 @@ def min_max_scaled(df: DataFrame, column: str, low: float = SCALE_LOW, high: flo
                    flat: float = SCALE_FLAT, name: str = "scaled") -> DataFrame:
     """``column`` mapped linearly onto [low, high]; ``flat`` when it has one value or none.
 
-    The extremes are one global aggregate, a single row joined back by broadcast.
+    The extremes are scalar subqueries: one global aggregate, its result
+    used as a constant by every task.
     """
-    ext = df.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    scaled = (F.when(span > 0, low + (F.col(column) - F.col("_lo")) / span * (high - low))
+    lo = df.select(F.min(column)).scalar()
+    hi = df.select(F.max(column)).scalar()
+    span = hi - lo
+    scaled = (F.when(span > 0, low + (F.col(column) - lo) / span * (high - low))
               .otherwise(F.lit(flat)))
-    return df.join(F.broadcast(ext), how="inner").withColumn(name, scaled).drop("_lo", "_hi")
+    return df.withColumn(name, scaled)
 
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:

@@ -137,11 +137,11 @@ def changepoint_certainty(summary: DataFrame, high: float = 0.55, low: float = 0
     """Interval width of every tau row scaled over all fits (narrowest ``high``,
     widest ``low``); per fit the row with the highest index."""
     tau = indexed(summary, "tau").withColumn("width", F.col("q95") - F.col("q5"))
-    ext = tau.agg(F.min("width").alias("_lo"), F.max("width").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    cert = F.when(span > 0, high - (high - low) * (F.col("width") - F.col("_lo")) / span
+    lo, hi = tau.select(F.min("width")).scalar(), tau.select(F.max("width")).scalar()
+    span = hi - lo
+    cert = F.when(span > 0, high - (high - low) * (F.col("width") - lo) / span
                   ).otherwise(F.lit(flat))
-    scored = tau.join(F.broadcast(ext), how="inner").withColumn("certainty", cert)
+    scored = tau.withColumn("certainty", cert)
     last = scored.groupBy("series", "id").agg(
         F.max_by(F.struct("idx", "width", "certainty"), "idx").alias("r"))
     return last.select("series", "id", "r.idx", "r.width", "r.certainty")

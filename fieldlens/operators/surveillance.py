@@ -238,21 +238,20 @@ def _frame(lon: Column, lat: Column, box: dict) -> tuple[Column, Column]:
     return x, y
 
 
-def _bbox(df: DataFrame, lon: str, lat: str) -> DataFrame:
-    return df.agg(F.min(lon).alias("xmin"), F.max(lon).alias("xmax"),
-                  F.min(lat).alias("ymin"), F.max(lat).alias("ymax"))
+def _bbox(df: DataFrame, lon: str, lat: str) -> dict:
+    """The bounding box as scalar subqueries, merged by the optimizer into one aggregate."""
+    return {"xmin": df.select(F.min(lon)).scalar(), "xmax": df.select(F.max(lon)).scalar(),
+            "ymin": df.select(F.min(lat)).scalar(), "ymax": df.select(F.max(lat)).scalar()}
 
 
 def project_boundaries(shapes: DataFrame, digits: int = 2) -> DataFrame:
     """One row per (zip, poly, ring): its vertices in pos order projected to the frame.
 
-    The bounding box is one global aggregate, broadcast back as a single row.
+    The bounding box is one global aggregate used as a constant by every task.
     """
     kept = shapes.filter(F.col("geom_type").isin(*DRAWABLE_TYPES))
-    box = F.broadcast(_bbox(kept, "lon", "lat"))
-    cols = {c: F.col(c) for c in ("xmin", "xmax", "ymin", "ymax")}
-    x, y = _frame(F.col("lon"), F.col("lat"), cols)
-    pts = kept.join(box, how="inner").select(
+    x, y = _frame(F.col("lon"), F.col("lat"), _bbox(kept, "lon", "lat"))
+    pts = kept.select(
         "zip", "poly", "ring", "pos",
         F.bround(x, digits).alias("x"), F.bround(y, digits).alias("y"))
     return (pts.groupBy("zip", "poly", "ring")
@@ -266,7 +265,5 @@ def project_boundaries(shapes: DataFrame, digits: int = 2) -> DataFrame:
 def project_points(regions: DataFrame) -> DataFrame:
     """Zip centre points with both coordinates, projected to the frame (not rounded)."""
     kept = regions.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    box = F.broadcast(_bbox(kept, "lng", "lat"))
-    cols = {c: F.col(c) for c in ("xmin", "xmax", "ymin", "ymax")}
-    x, y = _frame(F.col("lng"), F.col("lat"), cols)
-    return kept.join(box, how="inner").select("zip", x.alias("x"), y.alias("y"))
+    x, y = _frame(F.col("lng"), F.col("lat"), _bbox(kept, "lng", "lat"))
+    return kept.select("zip", x.alias("x"), y.alias("y"))

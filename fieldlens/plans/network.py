@@ -91,10 +91,11 @@ def network_run_counts(spark: SparkSession, data_dir: str, ego: str = net.DEFAUL
                .join(n["flat"].select("work_id", "included"), "work_id"))
     works = listing.agg(F.count("*").alias("works"),
                         F.count_if(F.col("included")).alias("included_works"))
-    mentions = n["scope_mentions"].agg(F.count("*").alias("mentions"))
-    nodes = n["members"].agg(F.count("*").alias("nodes"))
-    links = n["links"].agg(F.count("*").alias("links"))
-    return works.crossJoin(mentions).crossJoin(nodes).crossJoin(links)
+    return works.select(
+        "works", "included_works",
+        n["scope_mentions"].select(F.count("*")).scalar().alias("mentions"),
+        n["members"].select(F.count("*")).scalar().alias("nodes"),
+        n["links"].select(F.count("*")).scalar().alias("links"))
 
 
 def write_network(spark: SparkSession, data_dir: str, out_dir: str,
