@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions import iso_dow
 
-EPOCH = _dt.date(1970, 1, 1)
 YEAR_DAYS = 365.25
 Z90 = 1.6448536269514722  # standard normal 95th percentile: the 90% band
 
@@ -112,24 +111,27 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
     no events to minus infinity), ``ramp_ridge`` per ramp and
     ``shock_ridge`` per recent-day shock.
     """
-    days = days.sort_values("date").reset_index(drop=True)
-    dates = pd.to_datetime(days["date"])
-    day_number = ((dates - pd.Timestamp(EPOCH)).dt.days).to_numpy(dtype=float)
-    dow = dates.dt.dayofweek.to_numpy() + 1
-    y = days["y"].fillna(0).to_numpy(dtype=float)
+    raw_dates = days["date"].to_numpy()
+    order = np.argsort(raw_dates.astype("datetime64[D]"), kind="stable")
+    raw_dates = raw_dates[order]
+    epoch_days = raw_dates.astype("datetime64[D]").astype(np.int64)
+    day_number = epoch_days.astype(float)
+    dow = (epoch_days + 3) % 7 + 1  # 1970-01-01 was a Thursday; 1 is Monday
+    y = np.nan_to_num(days["y"].to_numpy(dtype=float)[order])
     n = y.size
     x, kind = _design(day_number, dow, harmonics, ramp_spacing, ramp_scale, shock_days)
     ridge = {"level": 1e-8, "dow": effect_ridge, "season": effect_ridge, "ramp": ramp_ridge,
              "shock": shock_ridge}
     penalty = np.array([ridge[k] for k in kind])
     shock = kind == "shock"
-    out = pd.DataFrame({"date": days["date"].to_numpy(), "t": np.arange(1, n + 1, dtype=np.int32),
-                        "y": y.astype(np.int64)})
+    out = {"date": raw_dates, "t": np.arange(1, n + 1, dtype=np.int32),
+           "y": y.astype(np.int64)}
+    nothing = np.full(n, np.nan)
     if y.sum() == 0:
-        out["expected"] = out["baseline"] = out["lo"] = out["hi"] = 0.0
-        out["shock"] = out["pr_shock_gt0"] = out["dispersion"] = np.nan
-        out["converged"] = True
-        return out
+        zeros = np.zeros(n)
+        out.update(expected=zeros, baseline=zeros, lo=zeros, hi=zeros, shock=nothing,
+                   pr_shock_gt0=nothing, dispersion=nothing, converged=np.ones(n, dtype=bool))
+        return pd.DataFrame(out)
     beta, cov, converged = _irls(x, y, penalty)
     eta = np.clip(x @ beta, -30.0, 30.0)
     mu = np.exp(eta)
@@ -140,12 +142,7 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
     base_cov = cov[np.ix_(~shock, ~shock)]
     base_eta = np.clip(base_x @ beta[~shock], -30.0, 30.0)
     se = np.sqrt(np.maximum(np.sum((base_x @ base_cov) * base_x, axis=1), 0.0) * dispersion)
-    out["expected"] = mu
-    out["baseline"] = np.exp(base_eta)
-    out["lo"] = np.exp(base_eta - Z90 * se)
-    out["hi"] = np.exp(base_eta + Z90 * se)
-    effect = np.full(n, np.nan)
-    prob = np.full(n, np.nan)
+    effect, prob = nothing.copy(), nothing.copy()
     idx = np.flatnonzero(shock)
     if idx.size:
         rows = np.argmax(x[:, idx], axis=0)
@@ -153,17 +150,28 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
         sd = np.sqrt(np.maximum(np.diag(cov)[idx], 1e-300) * dispersion)
         effect[rows] = np.exp(coef)
         prob[rows] = [0.5 * math.erfc(-c / (s * math.sqrt(2.0))) for c, s in zip(coef, sd)]
-    out["shock"] = effect
-    out["pr_shock_gt0"] = prob
-    out["dispersion"] = dispersion
-    out["converged"] = converged
-    return out
+    out.update(expected=mu, baseline=np.exp(base_eta), lo=np.exp(base_eta - Z90 * se),
+               hi=np.exp(base_eta + Z90 * se), shock=effect, pr_shock_gt0=prob,
+               dispersion=np.full(n, dispersion), converged=np.full(n, converged))
+    return pd.DataFrame(out)
 
 
 def _schema(keys: Sequence[str], key_types: dict[str, str]) -> str:
     return ", ".join(f"{k} {key_types[k]}" for k in keys) + ", " + FIT_COLUMNS
 
 
+def fit_partitions(spark) -> int:
+    """Partitions for a fitting stage: at least two per core.
+
+    The fits are compute-bound while their input is small, so a byte-based
+    partition size (what adaptive execution coalesces to) would leave most
+    cores idle.  An explicit count keeps the stage spread; grouping by the
+    same keys then reuses this partitioning without another shuffle.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
 def fit_series(counts: DataFrame, keys: Sequence[str], key_types: dict[str, str],
                keep_last: int | None = None, **params) -> DataFrame:
     """Fit every series of ``counts`` (keys, date, y) in parallel, one group per series.
@@ -175,12 +183,12 @@ def fit_series(counts: DataFrame, keys: Sequence[str], key_types: dict[str, str]
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         fitted = fit_one(pdf[["date", "y"]], **params)
         if keep_last is not None:
-            fitted = fitted.iloc[-keep_last:].copy()
-        for i, k in enumerate(keys):
-            fitted.insert(i, k, pdf[k].iloc[0])
-        return fitted
+            fitted = fitted.iloc[-keep_last:]
+        head = {k: np.repeat(np.array([pdf[k].iloc[0]], dtype=object), len(fitted)) for k in keys}
+        return pd.DataFrame({**head, **{c: fitted[c].to_numpy() for c in fitted.columns}})
 
     return (counts.select(*keys, "date", "y")
+            .repartition(fit_partitions(counts.sparkSession), *keys)
             .groupBy(*keys).applyInPandas(run, _schema(keys, key_types))
             .withColumn("dow", iso_dow(F.col("date")).cast("int")))
 

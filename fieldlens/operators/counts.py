@@ -21,6 +21,7 @@ from fieldlens.sources.schemas import DISTRICTS
 SPAN_START = _dt.date(2022, 1, 1)
 SPAN_END = _dt.date(2024, 12, 31)
 DETECTION_DRAWS = (0.2, 0.25, 0.3, 0.35, 0.4)
+COUNT_COLUMNS = ("zip", "syndrome", "day")  # what the daily counts need of an event
 
 
 def normalized_events(events: DataFrame) -> DataFrame:
@@ -37,33 +38,45 @@ def split_versions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.filter(ok), events.filter(~ok)
 
 
-def latest_versions(events: DataFrame) -> DataFrame:
-    """One row per event_id: its version with the latest reported_ts."""
-    others = [c for c in events.columns if c != "event_id"]
+def latest_versions(events: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per event_id: its version with the latest reported_ts.
+
+    ``keep`` limits the carried columns (default: all), so the shuffle by
+    event id moves only what the caller uses.
+    """
+    others = list(keep) if keep else [c for c in events.columns if c != "event_id"]
     return (events.groupBy("event_id")
             .agg(F.max_by(F.struct(*others), F.col("reported_ts")).alias("v"))
             .select("event_id", "v.*"))
 
 
-def resolved_events(events: DataFrame) -> dict[str, DataFrame]:
+def resolved_events(events: DataFrame, keep: Sequence[str] | None = None) -> dict[str, DataFrame]:
     kept, quarantined = split_versions(normalized_events(events))
-    return {"events": latest_versions(kept), "quarantine": quarantined}
+    return {"events": latest_versions(kept, keep), "quarantine": quarantined}
 
 
 def daily_counts(resolved: DataFrame, start: _dt.date = SPAN_START,
                  end: _dt.date = SPAN_END) -> DataFrame:
     """Dense (zip, syndrome, date, t, dow, y) over every day of [start, end] for
-    every (zip, syndrome) with an event; y counts distinct events, 0 if none."""
-    inside = resolved.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-    per_day = (inside.groupBy("zip", "syndrome", F.col("day").alias("date"))
-               .agg(F.count_distinct("event_id").alias("y")))
-    keys = resolved.select("zip", "syndrome").distinct()
-    grid = keys.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    return (grid.join(per_day, ["zip", "syndrome", "date"], "left")
+    every (zip, syndrome) with an event; y counts events (one row per event id
+    in ``resolved``), 0 if none.
+
+    Events are counted per (zip, syndrome, day) with a map-side partial
+    count, each key's in-span days are collected into one map (at most one
+    entry per day of the span, whatever the event volume), and the calendar
+    is generated per key from that map: one pass, no self-join.
+    """
+    in_span = (F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))
+    per_day = resolved.groupBy("zip", "syndrome", "day").agg(F.count("*").alias("y"))
+    per_key = per_day.groupBy("zip", "syndrome").agg(F.map_from_entries(
+        F.collect_list(F.when(in_span, F.struct("day", "y")))).alias("_days"))
+    return (per_key.select("zip", "syndrome", "_days",
+                           F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
             .select("zip", "syndrome", "date",
                     (F.datediff("date", F.lit(start)) + 1).cast("int").alias("t"),
                     iso_dow(F.col("date")).cast("int").alias("dow"),
-                    F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")))
+                    F.coalesce(F.try_element_at("_days", F.col("date")), F.lit(0))
+                    .cast("long").alias("y")))
 
 
 def zip_daily(counts: DataFrame) -> DataFrame:

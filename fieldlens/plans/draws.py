@@ -15,7 +15,8 @@ def _draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = cnt.resolved_events(read_table(spark, data_dir, "case_events"))["events"]
+    events = cnt.resolved_events(read_table(spark, data_dir, "case_events"),
+                                 cnt.COUNT_COLUMNS)["events"]
     return cnt.zip_daily(cnt.daily_counts(events))
 
 

@@ -19,7 +19,8 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cnt.daily_counts(cnt.resolved_events(read_table(spark, data_dir, "case_events"))["events"])
+    events = read_table(spark, data_dir, "case_events")
+    return cnt.daily_counts(cnt.resolved_events(events, cnt.COUNT_COLUMNS)["events"])
 
 
 def daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
