@@ -212,20 +212,101 @@ links AS (SELECT a.key AS source, b.key AS target, count(*) AS weight
 COAUTHOR_LINKS_SQL = "WITH " + _ego_cte(net.DEFAULT_EGO, 4) + """
 SELECT source, target, weight FROM links"""
 
-COAUTHOR_NODES_SQL = "WITH " + _ego_cte(net.DEFAULT_EGO, 4) + """,
+def _ego_nodes_cte(ego: str, min_shared: int) -> str:
+    return _ego_cte(ego, min_shared) + """,
 sym AS (SELECT source AS key, target AS other, weight FROM links
         UNION ALL SELECT target, source, weight FROM links),
 deg AS (SELECT key, count(*) AS degree, sum(weight) AS wd FROM sym GROUP BY key),
 nc AS (SELECT key, name, count(*) AS n FROM sm WHERE key IN (SELECT key FROM members)
        GROUP BY key, name),
 names AS (SELECT key, arg_min(name, (-n, -length(name), name)) AS name FROM nc GROUP BY key),
-nodes AS (
+nodes0 AS (
   SELECT m.key, names.name, m.papers, coalesce(deg.degree, 0) AS degree,
          coalesce(deg.wd, 0) AS weighted_degree, m.papers + coalesce(deg.wd, 0) AS radius_score
-  FROM members m LEFT JOIN names USING (key) LEFT JOIN deg USING (key))
-SELECT key, name, papers, degree, weighted_degree, radius_score,
-       row_number() OVER (ORDER BY papers DESC, weighted_degree DESC, name, key) AS rank
-FROM nodes"""
+  FROM members m LEFT JOIN names USING (key) LEFT JOIN deg USING (key)),
+nodes AS (
+  SELECT *, row_number() OVER (ORDER BY papers DESC, weighted_degree DESC, name, key) AS rank
+  FROM nodes0)
+"""
+
+
+COAUTHOR_NODES_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """
+SELECT key, name, papers, degree, weighted_degree, radius_score, rank FROM nodes"""
+
+# Strong links (weight >= 4) of the default ego network; no active node.
+VISIBLE_LINKS_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """
+SELECT source, target, weight FROM links
+WHERE weight >= 4 AND source IN (SELECT key FROM nodes) AND target IN (SELECT key FROM nodes)"""
+
+# The top three nodes and every node linked to one of them.
+EGO_NEIGHBORHOOD_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """,
+seeds AS (SELECT key FROM nodes WHERE rank <= 3),
+touch AS (SELECT key, count(DISTINCT other) AS linked_seeds FROM sym
+          WHERE other IN (SELECT key FROM seeds) AND key <> other GROUP BY key),
+keys AS (SELECT key FROM seeds UNION SELECT key FROM touch)
+SELECT keys.key, keys.key IN (SELECT key FROM seeds) AS seed,
+       coalesce(touch.linked_seeds, 0) AS linked_seeds
+FROM keys LEFT JOIN touch USING (key)"""
+
+NEAREST_COAUTHORS_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """,
+ranked AS (
+  SELECT sym.key, sym.other AS neighbor, nodes.name AS neighbor_name, sym.weight,
+         row_number() OVER (PARTITION BY sym.key
+                            ORDER BY sym.weight DESC, nodes.name, sym.other) AS rank
+  FROM sym LEFT JOIN nodes ON nodes.key = sym.other)
+SELECT key, neighbor, neighbor_name, weight, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10"""
+
+NODE_TIERS_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """,
+pos AS (
+  SELECT key, row_number() OVER (ORDER BY radius_score DESC, papers DESC,
+                                 weighted_degree DESC, name, key) AS position,
+         count(*) OVER () AS n
+  FROM nodes)
+SELECT key, CAST(position AS INTEGER) AS position,
+       CAST(CASE WHEN n > 24 THEN (CASE WHEN position <= 6 THEN 1 WHEN position <= 16 THEN 2
+                                        ELSE 3 END)
+                 ELSE (CASE WHEN position <= 8 THEN 1 ELSE 2 END) END AS INTEGER) AS tier
+FROM pos"""
+
+NODE_DISPLAY_SCALE_SQL = "WITH " + _ego_nodes_cte(net.DEFAULT_EGO, 4) + """,
+ext AS (SELECT min(papers) AS lo, max(papers) AS hi FROM nodes),
+sc AS (SELECT key, (papers - lo) / greatest(1, hi - lo)::DOUBLE AS s FROM nodes, ext)
+SELECT key, s, 12 + 38 * pow(s, 0.72) AS radius, 9.5 + 6.4 * pow(s, 0.72) AS label_size
+FROM sc"""
+
+_AREA_CASE = "CASE " + " ".join(
+    "WHEN " + " OR ".join(f"contains(txt, '{kw}')" for kw in kws) + f" THEN '{area}'"
+    for area, kws in net.AREA_RULES) + f" ELSE '{net.AREA_DEFAULT}' END"
+
+COAUTHOR_NODE_PROFILES_SQL = "WITH " + _ego_cte(net.DEFAULT_EGO, 4) + f""",
+mw AS (SELECT mem.key, flat.work_id, flat.title, flat.year, flat.cites, flat.journal, flat.url
+       FROM mem JOIN flat USING (work_id)),
+stats AS (SELECT key, sum(coalesce(cites, 0)) AS total_cites, min(year) AS first_year,
+                 max(year) AS last_year FROM mw GROUP BY key),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY cites DESC NULLS LAST,
+                                        year DESC NULLS LAST, title, work_id) AS r FROM mw),
+top AS (SELECT key, list({{'work_id': work_id, 'title': title, 'year': year, 'cites': cites,
+                          'journal': journal, 'url': url}} ORDER BY r) AS top_works,
+               lower(string_agg(concat_ws(' ', title, journal), ' ' ORDER BY r)) AS txt
+        FROM ranked WHERE r <= 8 GROUP BY key)
+SELECT key, total_cites, first_year, last_year, top_works, {_AREA_CASE} AS area
+FROM stats JOIN top USING (key)"""
+
+_EGO_VALUES = ", ".join(f"('{e}')" for e in DEFAULT_EGOS)
+
+# Every default ego's network: the single-ego plan repeated per ego.
+MULTI_EGO_LINKS_SQL = "WITH " + WORKS_MENTIONS_CTE + f""",
+egos AS (SELECT * FROM (VALUES {_EGO_VALUES}) t(ego)),
+scope AS (SELECT DISTINCT egos.ego, mk.work_id FROM mk JOIN egos ON mk.author_id = egos.ego
+          WHERE mk.work_id IN (SELECT work_id FROM flat WHERE included)),
+sm AS (SELECT scope.ego, mk.work_id, mk.key FROM mk JOIN scope USING (work_id)
+       WHERE mk.name <> '' AND mk.key <> '' AND mk.key <> scope.ego),
+members AS (SELECT ego, key FROM sm GROUP BY ego, key HAVING count(DISTINCT work_id) >= 4),
+mem AS (SELECT DISTINCT ego, work_id, key FROM sm SEMI JOIN members USING (ego, key))
+SELECT a.ego, a.key AS source, b.key AS target, count(*) AS weight
+FROM mem a JOIN mem b ON a.ego = b.ego AND a.work_id = b.work_id AND a.key < b.key
+GROUP BY 1, 2, 3"""
 
 WHOLE_GRAPH_LINKS_SQL = "WITH " + WORKS_MENTIONS_CTE + """,
 sm AS (SELECT work_id, key FROM mk WHERE work_id IN (SELECT work_id FROM flat WHERE included)

@@ -58,6 +58,13 @@ def test_weighted_degree_law(spark, sf001):
     (plans.works_ingest, plans.WORKS_INGEST_SQL),
     (plans.text_coauthor_links, plans.TEXT_COAUTHOR_LINKS_SQL),
     (plans.text_coauthor_nodes, plans.TEXT_COAUTHOR_NODES_SQL),
+    (plans.visible_links, plans.VISIBLE_LINKS_SQL),
+    (plans.ego_neighborhood, plans.EGO_NEIGHBORHOOD_SQL),
+    (plans.nearest_coauthors, plans.NEAREST_COAUTHORS_SQL),
+    (plans.node_tiers, plans.NODE_TIERS_SQL),
+    (plans.node_display_scale, plans.NODE_DISPLAY_SCALE_SQL),
+    (plans.coauthor_node_profiles, plans.COAUTHOR_NODE_PROFILES_SQL),
+    (plans.multi_ego_links, plans.MULTI_EGO_LINKS_SQL),
 ])
 def test_against_sql(spark, sf001, query, sql):
     assert assert_same(query(spark, sf001), sf001, sql) > 0
