@@ -2,13 +2,14 @@
 
 Each micro-batch (a ``foreachBatch`` step) does four things:
 
-1. drops versions with a null zip or syndrome, and rows whose onset is more
-   than ``delay`` behind the largest onset of earlier batches (the
-   watermark; rows within the delay are never lost);
-2. keeps each event id's first stored version in the batch (the earliest
-   ``reported_ts``, since the feed is stored in arrival order);
-3. removes ids already counted, by an anti join with the ids seen on days
-   that can still receive rows;
+1. drops versions with a null zip or syndrome and keeps each event id's
+   first stored version in the batch (stored order: file modification time,
+   file path, row position in the file);
+2. removes ids already seen in earlier batches, by an anti join with the
+   ids log, so a later version of an event never counts again;
+3. counts only first versions whose onset is at most ``delay`` behind the
+   largest onset of earlier batches (the watermark; rows within the delay
+   are never lost), while every new id enters the ids log;
 4. appends the new ids, the count increments per (zip, syndrome, day) and
    the days that the watermark has just closed.
 
@@ -41,13 +42,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Layouts of the folders a batch writes; batch (and day) are partition folders.
 SCHEMAS = {
-    "seen": "event_id long, batch long, day date",
+    "seen": "event_id long, batch long",
     "increments": "zip string, syndrome string, date date, count long, batch long",
     "closed": "zip string, syndrome string, date date, count long, batch long",
     "progress": "max_event_ts timestamp, batch long",
 }
 
 
+ORDER_COLUMN = "_stored_order"
+
+
+def with_stored_order(stream: DataFrame) -> DataFrame:
+    """Add the stored order of each row: file modification time, file path, row position."""
+    meta = F.col("_metadata")
+    return stream.withColumn(ORDER_COLUMN, F.struct(
+        meta["file_modification_time"].alias("mtime"), meta["file_path"].alias("path"),
+        meta["row_index"].alias("row")))
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = f"{root}/{name}"
     if not _exists(spark, path):
@@ -79,24 +91,21 @@ class DailyCountWriter:
 
         rows = batch.select(
             "event_id", pad_code(F.col("zip"), 5).alias("zip"),
-            F.lower(F.trim(F.col("syndrome"))).alias("syndrome"), "event_ts", "reported_ts")
+            F.lower(F.trim(F.col("syndrome"))).alias("syndrome"), "event_ts", ORDER_COLUMN)
         batch_max = rows.agg(F.max("event_ts")).first()[0]
         kept = rows.filter(F.col("zip").isNotNull() & F.col("syndrome").isNotNull())
-        if watermark is not None:
-            kept = kept.filter(F.col("event_ts") >= F.lit(watermark))
         firsts = (kept.groupBy("event_id")
-                  .agg(F.min_by(F.struct("zip", "syndrome", "event_ts"), "reported_ts").alias("v"))
-                  .select("event_id", "v.zip", "v.syndrome", utc_date(F.col("v.event_ts")).alias("day")))
+                  .agg(F.min_by(F.struct("zip", "syndrome", "event_ts"), ORDER_COLUMN).alias("v"))
+                  .select("event_id", "v.zip", "v.syndrome", "v.event_ts"))
         seen = _before(spark, self.root, "seen", batch_id)
         if seen is not None:
-            if watermark is not None:
-                seen = seen.filter(F.col("day") >= F.lit(watermark.date()))
-            firsts = firsts.join(seen.select("event_id").distinct(), "event_id", "left_anti")
-        new = firsts.withColumn("batch", F.lit(batch_id)).persist()
+            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+        new = firsts.persist()
         tag = f"batch={batch_id}"
-        new.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(
-            f"{self.path('seen')}/{tag}")
-        (new.groupBy("zip", "syndrome", F.col("day").alias("date")).agg(F.count("*").alias("count"))
+        new.select("event_id").write.mode("overwrite").parquet(f"{self.path('seen')}/{tag}")
+        on_time = new if watermark is None else new.filter(F.col("event_ts") >= F.lit(watermark))
+        (on_time.groupBy("zip", "syndrome", utc_date(F.col("event_ts")).alias("date"))
+         .agg(F.count("*").alias("count"))
          .write.mode("overwrite").parquet(f"{self.path('increments')}/{tag}"))
         new.unpersist()
 
@@ -124,7 +133,7 @@ def start_daily_counts(spark: SparkSession, source: str, root: str,
     reader = spark.readStream.schema(CASE_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = with_stored_order(reader.parquet(source))
     writer = (stream.writeStream.foreachBatch(DailyCountWriter(root, delay_days))
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.plans import monitoring, surveillance
@@ -61,10 +62,12 @@ def test_daily_counts_stream_bounds_and_restart(spark):
     assert ("01234", "ili", dt.date(2022, 3, 1)) in closed
 
 
-def test_daily_counts_stream_within_bounds(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_daily_counts_stream_within_bounds(spark, request, folder):
+    # The odd tables hold events whose first stored version is not the earliest reported one.
     base = tempfile.mkdtemp(prefix="fieldlens-stream-")
     src, root = os.path.join(base, "src"), os.path.join(base, "state")
-    events = read_table(spark, sf0001, "case_events")
+    events = read_table(spark, request.getfixturevalue(folder), "case_events")
     _write_parts(spark, events, CASE_EVENTS, src, 4)
     counts.start_daily_counts(spark, f"{src}/*", root, 3, max_files_per_trigger=1).awaitTermination()
     got = {(r.zip, r.syndrome, r.date): r["count"]
