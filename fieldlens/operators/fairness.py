@@ -163,16 +163,13 @@ def _repair_levels(rows: DataFrame, lams: Sequence[float]) -> DataFrame:
     return out.select("row_id", "lam", "group", "x", repaired.alias("repaired"))
 
 
-def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
-                   buckets: int = 64) -> DataFrame:
-    """Repair of the first feature toward the cross-group median quantile function.
+def _rank_levels(rows: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct value's level u = (mean rank - 1) / (n - 1) within its group.
 
-    Exact: ranks come from running counts over each group's distinct values;
-    each group's quantile at another group's levels is read from its order
-    statistics by an equi-join on position, so no group is ever gathered
-    into one array or one task.
+    Rows are reduced to counts per distinct (model, group, x) and ranked with
+    bucketed running sums, so a large group is ranked by many tasks.  Returns
+    (levels with model_id, group, x, c, cum_c, _before, n, u; sizes with n).
     """
-    rows = _first_feature(scored)
     keys = ["model_id", "group"]
     values = rows.groupBy(*keys, "x").agg(F.count("*").alias("c"))
     cum = prefix_sums(values, keys, "x", ["c"], buckets)
@@ -182,6 +179,22 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
     mean_rank = F.col("_before") + (F.col("c") + 1) / 2.0
     levels = ranked.withColumn("u", F.when(F.col("n") == 1, F.lit(0.5)).otherwise(
         (mean_rank - 1.0) / (F.col("n") - 1)))
+    return levels, sizes
+
+
+def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
+                   buckets: int = 64) -> DataFrame:
+    """Repair of the first feature toward the cross-group median quantile function.
+
+    Exact: ranks come from running counts over each group's distinct values;
+    each group's quantile at another group's levels is read from its order
+    statistics by an equi-join on position, so no group is ever gathered
+    into one array or one task.
+    """
+    rows = _first_feature(scored)
+    keys = ["model_id", "group"]
+    levels, sizes = _rank_levels(rows, buckets)
+    ranked = levels
     # Order statistics: position i of group g holds its i-th smallest value.
     order_stats = ranked.select(
         "model_id", F.col("group").alias("g"), "x",
@@ -209,38 +222,33 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
 
 def feature_repair_approx(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
                           grid: int = 1000, accuracy: int = 100_000,
-                          exact_max: int = 10_000) -> DataFrame:
-    """The same repair from per-group quantile summaries, in one map-side pass.
-
-    A group of at most ``exact_max`` rows is summarised by its sorted values
-    (exact); a larger one by ``grid + 1`` approximate quantiles at levels
-    0, 1/grid, ..., 1 (rank error about 1/accuracy).  Either way the
-    summary is a sorted array read with the type-7 rule, so a row's level
-    and every group's quantile at that level come from the broadcast
-    summaries without ranking any group.
+                          exact_max: int = 1001, buckets: int = 64) -> DataFrame:
+    """The same repair with each group's quantile function from a bounded summary.
+
+    Levels u are exact mean ranks from bucketed running sums over distinct
+    values (no group is gathered).  Each group's quantile function is a
+    sorted array read with the type-7 rule: its sorted values when it has
+    at most ``exact_max`` rows, else ``grid + 1`` approximate quantiles at
+    levels 0, 1/grid, ..., 1 (rank error about 1/accuracy), so the per-model
+    broadcast holds at most max(exact_max, grid + 1) values per group, however
+    many rows a group has.  The median over groups is taken once per
+    distinct value and joined back to the rows.
     """
     rows = _first_feature(scored)
     keys = ["model_id", "group"]
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    levels, sizes = _rank_levels(rows, buckets)
     small = sizes.filter(F.col("n") <= exact_max).select(*keys)
     exact = (rows.join(bounded_broadcast(small), keys, "left_semi").groupBy(*keys)
              .agg(F.array_sort(F.collect_list("x")).alias("qs")))
     probs = [i / grid for i in range(grid + 1)]
-    approx = (rows.join(broadcast_if_small(small), keys, "left_anti").groupBy(*keys)
+    approx = (rows.join(bounded_broadcast(small), keys, "left_anti").groupBy(*keys)
               .agg(F.percentile_approx("x", probs, accuracy).alias("qs")))
-    summaries = exact.unionByName(approx)
-    per_model = summaries.groupBy("model_id").agg(
+    per_model = exact.unionByName(approx).groupBy("model_id").agg(
         F.collect_list(F.struct("group", "qs")).alias("all_qs"))
-    own = rows.join(bounded_broadcast(summaries), keys)
-    x = F.col("x")
-    below = F.size(F.filter("qs", lambda e: e < x))
-    upto = F.size(F.filter("qs", lambda e: e <= x))
-    length = F.size("qs")
-    u = F.when(length == 1, F.lit(0.5)).otherwise(F.least(F.lit(1.0), F.greatest(
-        F.lit(0.0), ((below + upto) / 2.0 - 0.5) / (length - 1))))
-    with_u = own.withColumn("u", u).join(bounded_broadcast(per_model), "model_id")
     m = _median(F.transform("all_qs", lambda g: type7_quantile(g["qs"], F.col("u"))))
-    return _repair_levels(with_u.withColumn("m", m), lams)
+    medians = (levels.select(*keys, "x", "u").join(bounded_broadcast(per_model), "model_id")
+               .select(*keys, "x", m.alias("m")))
+    return _repair_levels(rows.join(medians, keys + ["x"]), lams)
 
 
 # ---------------------------------------------------------------- losses

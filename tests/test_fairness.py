@@ -112,6 +112,16 @@ def test_repair_exact_and_approx(spark):
         assert lo - 1e-9 <= approx[(rid, 1.0)].repaired <= hi + 1e-9
 
 
+def test_repair_approx_with_whole_summaries_is_exact(spark):
+    df = _scored(spark, _random_rows(600, seed=5))
+    exact = {(r.row_id, r.lam): r.repaired for r in fair.feature_repair(df, buckets=3).collect()}
+    whole = {(r.row_id, r.lam): r.repaired
+             for r in fair.feature_repair_approx(df, exact_max=10**6, buckets=5).collect()}
+    assert set(whole) == set(exact)
+    for key, v in exact.items():
+        assert whole[key] == pytest.approx(v, abs=1e-9)
+
+
 def _numpy_objective(beta, X, y, grp, lam):
     z = X @ beta
     nll = np.sum(y * np.logaddexp(0, -z) + (1 - y) * np.logaddexp(0, z))
