@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import counts as cnt
 from fieldlens.operators import posterior as post
+from fieldlens.plans.series import COUNTS_CTE
 from fieldlens.sources import read_table
 
 
@@ -88,3 +89,103 @@ SUMMARIZE_DRAWS_SQL = f"""
 SELECT fit_id, variable, avg(value) AS mean, quantile_cont(value, 0.05) AS q5,
        quantile_cont(value, 0.95) AS q95
 FROM ({_LONG}) GROUP BY fit_id, variable"""
+
+# Every draw with its day span n_days, sorted ramp locations and both sum-to-zero
+# effect vectors; one row per fit, draw and day t = 1..n_days with the day's terms.
+_DAY_TERMS = f"""
+d AS (SELECT *, CAST(as_of - start_date + 1 AS INTEGER) AS n_days,
+             list_sort(list_transform(tau_unconstrained, lambda x: 1.0 / (1.0 + exp(-x)))) AS su,
+             list_append(gamma_raw, -coalesce(list_sum(gamma_raw), 0.0)) AS gam,
+             list_append(eta_raw, -coalesce(list_sum(eta_raw), 0.0)) AS eta
+      FROM {_D} x),
+z(fit_id, draw, t, z) AS (
+  SELECT fit_id, draw, 1, eps_z[1] * sigma_z / sqrt(1 - rho * rho) FROM d WHERE len(eps_z) > 0
+  UNION ALL
+  SELECT z.fit_id, z.draw, z.t + 1, d.rho * z.z + d.sigma_z * d.eps_z[z.t + 1]
+  FROM z JOIN d ON z.fit_id = d.fit_id AND z.draw = d.draw WHERE z.t < len(d.eps_z)),
+dd AS (SELECT d.*, unnest(range(1, n_days + 1)) AS t FROM d),
+terms AS (
+  SELECT dd.fit_id, dd.draw, dd.series, CAST(dd.t AS INTEGER) AS t,
+         CAST(dd.start_date + CAST(dd.t - 1 AS INTEGER) AS DATE) AS date,
+         m0 + coalesce(list_sum(list_transform(range(1, len(d_raw) + 1), lambda j:
+              d_raw[j] * "lambda"[j] * hs_tau
+              / (1.0 + exp(-((dd.t - (1 + (n_days - 1) * su[j])) / exp(log_s[j])))))), 0.0) AS ramp,
+         gam[isodow(CAST(dd.start_date + CAST(dd.t - 1 AS INTEGER) AS DATE))] AS weekday,
+         z.z AS ar,
+         sigma_kappa * kappa_raw[dd.t] AS shock,
+         coalesce(list_sum(list_transform(range(1, len(a_cos) + 1), lambda k:
+              a_cos[k] * cos(2 * pi() * k * dd.t / 365) + b_sin[k] * sin(2 * pi() * k * dd.t / 365))),
+              0.0) AS season,
+         1.0 / (1.0 + exp(-(h0 + eta[isodow(CAST(dd.start_date + CAST(dd.t - 1 AS INTEGER) AS DATE))])))
+           AS pi,
+         1.0 / inv_phi AS phi
+  FROM dd JOIN z ON z.fit_id = dd.fit_id AND z.draw = dd.draw AND z.t = dd.t),
+rates AS (SELECT *, ramp + weekday + ar + shock + season AS log_rate FROM terms)
+"""
+
+LOG_RATE_BY_DRAW_SQL = "WITH RECURSIVE " + _DAY_TERMS + """
+SELECT fit_id, draw, t, date, log_rate FROM rates"""
+
+AR1_STATE_SQL = "WITH RECURSIVE " + _DAY_TERMS + """
+SELECT fit_id, draw, CAST(t AS INTEGER) AS t, z FROM z"""
+
+_LOGLIK = _DAY_TERMS + ", " + COUNTS_CTE + """,
+obs AS (SELECT zip AS series, date, sum(y) AS y FROM counts GROUP BY zip, date),
+pt AS (
+  SELECT r.fit_id, r.draw, r.pi, r.phi, r.log_rate, coalesce(obs.y, 0) AS y,
+         r.phi * (ln(r.phi) - ln(r.phi + exp(r.log_rate))) AS log_p0
+  FROM rates r LEFT JOIN obs USING (series, date)),
+ll AS (
+  SELECT fit_id, draw, sum(CASE WHEN y = 0 THEN ln(pi + (1 - pi) * exp(log_p0))
+                                ELSE ln(1 - pi) + lgamma(y + phi) - lgamma(phi) - lgamma(y + 1)
+                                     + log_p0 + y * (log_rate - ln(phi + exp(log_rate))) END)
+           AS loglik
+  FROM pt GROUP BY fit_id, draw)
+"""
+
+ZINB_LOGLIK_SQL = "WITH RECURSIVE " + _LOGLIK + "SELECT fit_id, draw, loglik FROM ll"
+
+
+def _sq_sum(col: str, center: float = 0.0, sd: float = 1.0) -> str:
+    return (f"coalesce(list_sum(list_transform({col}, lambda x: -0.5 * ((x - {center}) / {sd}) "
+            f"* ((x - {center}) / {sd}))), 0.0)")
+
+
+_LOG_PRIOR = " + ".join(
+    ["-0.5 * m0 * m0"]
+    + [_sq_sum(c) for c in ("d_raw", "tau_unconstrained", "kappa_raw", "eps_z")]
+    + ["coalesce(list_sum(list_transform(\"lambda\", lambda x: -ln(1 + x * x))), 0.0)"]
+    + [f"-0.5 * ({c} / 0.3) * ({c} / 0.3)" for c in ("hs_tau", "inv_phi", "sigma_gamma",
+                                                      "sigma_eta", "sigma_z", "sigma_season")]
+    + ["-0.5 * (sigma_kappa / 0.2) * (sigma_kappa / 0.2)", "-0.5 * (rho / 0.5) * (rho / 0.5)",
+       _sq_sum("log_s", 0.5, 0.5), "-0.5 * ((h0 + 1) / 1.5) * ((h0 + 1) / 1.5)",
+       _sq_sum("gamma_raw", 0.0, "sigma_gamma") + " - len(gamma_raw) * ln(sigma_gamma)",
+       _sq_sum("eta_raw", 0.0, "sigma_eta") + " - len(eta_raw) * ln(sigma_eta)",
+       """coalesce(list_sum(list_transform(range(1, len(a_cos) + 1), lambda k:
+            -0.5 * (a_cos[k] * k / sigma_season) * (a_cos[k] * k / sigma_season)
+            - 0.5 * (b_sin[k] * k / sigma_season) * (b_sin[k] * k / sigma_season)
+            - 2 * ln(sigma_season / k))), 0.0)"""])
+
+LOG_POSTERIOR_SQL = "WITH RECURSIVE " + _LOGLIK + f""",
+lp AS (SELECT fit_id, draw, {_LOG_PRIOR} AS log_prior FROM d)
+SELECT fit_id, draw, loglik, log_prior, loglik + log_prior AS log_post
+FROM ll JOIN lp USING (fit_id, draw)"""
+
+EXCEEDANCE_SIGNALS_SQL = "WITH RECURSIVE " + _DAY_TERMS + """,
+ex AS (SELECT fit_id, draw, date,
+              (1 - pi) * exp(log_rate) - (1 - pi) * exp(log_rate - shock) AS excess FROM rates),
+day AS (SELECT fit_id, date, avg(CAST(excess > 0 AS DOUBLE)) AS pr_gt0,
+               avg(CAST(excess > 1 AS DOUBLE)) AS pr_gt1, avg(CAST(excess > 2 AS DOUBLE)) AS pr_gt2
+        FROM ex GROUP BY fit_id, date),
+ramps AS (SELECT fit_id,
+                 avg(CAST(coalesce(list_bool_or(list_transform(range(1, len(d_raw) + 1), lambda j:
+                     exp(d_raw[j] * "lambda"[j] * hs_tau) > 1.10)), false) AS DOUBLE)) AS m10,
+                 avg(CAST(coalesce(list_bool_or(list_transform(range(1, len(d_raw) + 1), lambda j:
+                     exp(d_raw[j] * "lambda"[j] * hs_tau) > 1.25)), false) AS DOUBLE)) AS m25
+          FROM d GROUP BY fit_id)
+SELECT day.fit_id, day.date, pr_gt0, pr_gt1, pr_gt2,
+       max(pr_gt0) OVER w AS max_gt0_last7, max(pr_gt2) OVER w AS max_gt2_last7,
+       ramps.m10 AS pr_mult_gt_1_10, ramps.m25 AS pr_mult_gt_1_25
+FROM day JOIN ramps USING (fit_id)
+WINDOW w AS (PARTITION BY day.fit_id ORDER BY day.date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""

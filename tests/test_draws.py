@@ -156,10 +156,14 @@ def test_approx_summaries_many_draws(spark, sf001):
     assert r.mean == pytest.approx(vals.mean(), rel=1e-9)
 
 
-@pytest.mark.parametrize("name", ["total_change", "summarize_draws"])
-def test_against_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", ["total_change", "summarize_draws", "log_rate_by_draw",
+                                  "ar1_state", "zinb_loglik", "log_posterior",
+                                  "exceedance_signals"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_against_sql(spark, request, folder, name):
+    data = request.getfixturevalue(folder)
     query = getattr(plans, name)
-    assert assert_same(query(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL")) > 0
+    assert assert_same(query(spark, data), data, getattr(plans, name.upper() + "_SQL")) > 0
 
 
 def test_empty_ramps_and_seasons(spark, odd_dir):
