@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlens.plans import monitoring, surveillance
 from fieldlens.session import scratch_path
 from fieldlens.sources import read_table, table_path
 from fieldlens.streaming import alerts, counts, monitor
@@ -47,3 +48,13 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-monitor")
     monitor.start_monitor(spark, stream_source(data_dir, "monitor_daily"), root).awaitTermination()
     return monitor.current_kpis(spark, root)
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+
+# Run to completion, each stream equals its batch twin.
+STREAM_ALERTS_SQL = "WITH " + surveillance.PANEL_CTE + """
+SELECT model_id, zip, end_date, score, alert_class, major_city, county FROM panel"""
+
+STREAM_MONITOR_SQL = "WITH " + monitoring.KPI_CTE + """
+SELECT series, date, composite, level, trend_shift, dispersion FROM kpis"""

@@ -6,10 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlens.plans import monitoring, surveillance
+from fieldlens.plans import monitoring, streams, surveillance
 from fieldlens.sources import read_table
 from fieldlens.sources.schemas import CASE_EVENTS, MONITOR_DAILY, SIGNALS
 from fieldlens.streaming import alerts, counts, monitor
+from tests.oracle import assert_same
 
 
 def _write_parts(spark, df, schema, folder, parts):
@@ -117,3 +118,9 @@ def test_monitor_stream_equals_batch(spark, odd_dir):
         diff = (m[f"{c}_x"] - m[f"{c}_y"]).abs()
         assert (diff.isna() == m[f"{c}_y"].isna()).all() and (diff.fillna(0) < 1e-9).all(), c
     assert (m.level_x.fillna("-") == m.level_y.fillna("-")).all()
+
+
+@pytest.mark.parametrize("name", ["stream_alerts", "stream_monitor"])
+def test_stream_jobs_against_sql(spark, sf001, name):
+    got = getattr(streams, name)(spark, sf001)
+    assert assert_same(got, sf001, getattr(streams, name.upper() + "_SQL")) > 0
