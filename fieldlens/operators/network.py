@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions import first_matching_rule, person_key, squish, strip_url_prefix
 from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
+from fieldlens.session import checkpoint_root
 
 # Default ego of the works-based network.
 DEFAULT_EGO = "https://id.example.org/A000000000000"
@@ -48,7 +49,7 @@ PAIR_CHUNK_ROWS = 1024
 def distinct_works(works: DataFrame) -> DataFrame:
     """One copy per work id; among differing copies a fixed one (by row hash)."""
     others = [c for c in works.columns if c != "id"]
-    pick = F.xxhash64(F.to_json(F.struct(*works.columns)))
+    pick = F.xxhash64(*works.columns)
     return (works.groupBy("id")
             .agg(F.max_by(F.struct(*others), pick).alias("w"))
             .select("id", "w.*"))
@@ -98,9 +99,24 @@ def valid_mentions(mentions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scope
 
 def ego_frame(spark: SparkSession, egos: Sequence[str]) -> DataFrame:
+    """The caller's list of egos as a frame; its size is the length of that list."""
     return spark.createDataFrame([(e,) for e in egos], "ego string")
 
 
+def works_listing(works: DataFrame, egos: DataFrame) -> DataFrame:
+    """All stored copies of every work that lists one of ``egos`` in any copy.
+
+    Run before copies are reduced to one per work, so the full corpus is only
+    scanned (twice, with pruned columns) and only the egos' works are
+    shuffled.  Keeping every copy of a candidate work leaves the choice of
+    copy, and so the result, the same as over the whole table.
+    """
+    ids = (works.select("id", F.explode("authorships.author.id").alias("author_id"))
+           .join(bounded_broadcast(egos), F.col("author_id") == F.col("ego"), "left_semi")
+           .select("id").distinct())
+    return works.join(broadcast_if_small(ids), "id", "left_semi")
+
+
 def ego_scope(flat: DataFrame, mentions: DataFrame, egos: DataFrame | None) -> DataFrame:
     """(ego, work_id) for every included work listing the ego as an author id.
 
@@ -110,7 +126,7 @@ def ego_scope(flat: DataFrame, mentions: DataFrame, egos: DataFrame | None) -> D
     if egos is None:
         return included.select(F.lit("").alias("ego"), "work_id")
     listing = (mentions.select("work_id", "author_id")
-               .join(broadcast_if_small(egos), F.col("author_id") == F.col("ego"))
+               .join(bounded_broadcast(egos), F.col("author_id") == F.col("ego"))
                .select("ego", "work_id").distinct())
     return listing.join(included, "work_id", "left_semi")
 
@@ -252,15 +268,25 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
 
     ``egos`` None builds the whole-corpus network with no ego removed.
     """
+    ego_df = None if egos is None else ego_frame(spark, list(egos))
+    if ego_df is not None:
+        works = works_listing(works, ego_df)
     dw = distinct_works(works)
     flat = flatten_works(dw)
     mentions = explode_authorships(dw)
-    ego_df = None if egos is None else ego_frame(spark, list(egos))
     scope = ego_scope(flat, mentions, ego_df)
     sm = scope_mentions(scope, mentions)
+    if ego_df is not None:
+        # An ego network is small and every later step (members, links,
+        # names, views) reads its mentions and links: write them once to the
+        # shared checkpoint folder and cut the lineage there.
+        checkpoint_root(spark)
+        sm = sm.checkpoint(eager=True)
     members = frequent_members(sm, min_shared)
     membership = restrict_to_members(sm, members)
     links = link_weights(membership)
+    if ego_df is not None:
+        links = links.checkpoint(eager=True)
     return {"flat": flat, "mentions": mentions, "scope": scope, "scope_mentions": sm,
             "members": members, "membership": membership, "links": links}
 

@@ -12,12 +12,19 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
 
-    The count runs one cheap job on the (small) side before the main plan.
-    Beyond the bound the frame is returned unhinted so that the join falls
-    back to a shuffle, with AQE free to re-plan it.
+    The frame is persisted before it is counted, so the counting job
+    materialises it once and the main plan reads those blocks instead of
+    computing the frame a second time (a lost block is recomputed from its
+    lineage).  The count stops after ``max_rows + 1`` rows.  Beyond the bound
+    the frame is unpersisted and returned unhinted, so the join falls back
+    to a shuffle with AQE free to re-plan it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
