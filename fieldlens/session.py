@@ -27,6 +27,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # With the UI off nothing reads the status store; keep it short so a
+        # long-lived session does not fill the driver heap with old plans.
+        .config("spark.sql.ui.retainedExecutions", "50")
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

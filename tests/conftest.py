@@ -15,7 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8)
+    session = build_session("local[4]", 8, extra={"spark.driver.memory": "4g"})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlens-test-"))
     yield session
     session.stop()
