@@ -18,8 +18,9 @@ Pearson dispersion, so overdispersed counts widen them.
 Spark does the heavy lifting: the counts are pre-aggregated to one row per
 series and day before they are shuffled, so a series holding a third of all
 events still hands its fit a group no longer than the day span.  Prospective
-runs replicate each day only into the as-of windows that contain it, by a
-generator over the as-of grid rather than a join.
+runs copy each day only into the blocks of as-of dates whose windows contain
+it, by a generator over the as-of grid rather than a join, and fit a block's
+windows in one task.
 """
 
 from __future__ import annotations
@@ -216,14 +217,62 @@ def as_of_windows(zip_counts: DataFrame, end: _dt.date, step_days: int, window_d
                     "date", "y"))
 
 
+def as_of_blocks(zip_counts: DataFrame, end: _dt.date, step_days: int, window_days: int,
+                 min_history: int, start: _dt.date, block: int) -> DataFrame:
+    """Each (zip, date, y) copied into every block of ``block`` consecutive as-of
+    dates whose windows hold it, tagged with the block number.
+
+    As-of date k (counting back from ``end``) falls in block k // block.  A
+    block's rows are the union of its windows, so a day is copied about
+    (window_days + (block - 1) * step_days) / (block * step_days) times on
+    average instead of once per window.
+    """
+    last_k = ((end - start).days - (min_history - 1)) // step_days
+    ahead = F.datediff(F.lit(end), F.col("date"))
+    k_max = F.least(F.floor(ahead / step_days), F.lit(last_k)).cast("int")
+    k_min = F.greatest(F.ceil((ahead - (window_days - 1)) / step_days), F.lit(0)).cast("int")
+    blocks = F.when(k_min <= k_max, F.sequence(F.floor(k_min / block).cast("int"),
+                                               F.floor(k_max / block).cast("int"))
+                    ).otherwise(F.array().cast("array<int>"))
+    return zip_counts.select("zip", "date", "y", F.explode(blocks).alias("block"))
+
+
 def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step_days: int = 28,
                      window_days: int = 365, min_history: int = 90, report_days: int = 7,
-                     **params) -> DataFrame:
+                     block: int = 12, **params) -> DataFrame:
     """One fit per zip and as-of date from the counts up to that date only.
 
     Each fit reports its last ``report_days`` days: the days a run made on
-    that as-of date would act on.
+    that as-of date would act on.  Rows are shuffled once per block of
+    ``block`` as-of dates (keyed by zip and block) rather than once per
+    window; a task then fits the block's windows one after another, each on
+    its own slice of the zip's days.  A group holds at most
+    ``window_days + (block - 1) * step_days`` rows whatever the data size.
     """
-    windows = as_of_windows(zip_counts, end, step_days, window_days, min_history, start)
-    return fit_series(windows, ["zip", "as_of"], {"zip": "string", "as_of": "date"},
-                      keep_last=report_days, **params)
+    last_k = ((end - start).days - (min_history - 1)) // step_days
+    rows = as_of_blocks(zip_counts, end, step_days, window_days, min_history, start, block)
+    schema = _schema(["zip", "as_of"], {"zip": "string", "as_of": "date"})
+    epoch = _dt.date(1970, 1, 1)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        b = int(pdf["block"].iloc[0])
+        zip_code = pdf["zip"].iloc[0]
+        days = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[D]").astype(np.int64)
+        outs = []
+        for k in range(b * block, min((b + 1) * block, last_k + 1)):
+            as_of = end - _dt.timedelta(days=k * step_days)
+            hi = (as_of - epoch).days
+            keep = (days > hi - window_days) & (days <= hi)
+            if not keep.any():
+                continue
+            fitted = fit_one(pdf.loc[keep, ["date", "y"]], **params).iloc[-report_days:]
+            fitted.insert(0, "as_of", as_of)
+            fitted.insert(0, "zip", zip_code)
+            outs.append(fitted)
+        if not outs:
+            return pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
+        return pd.concat(outs, ignore_index=True)
+
+    return (rows.repartition(fit_partitions(rows.sparkSession), "zip", "block")
+            .groupBy("zip", "block").applyInPandas(run, schema)
+            .withColumn("dow", iso_dow(F.col("date")).cast("int")))

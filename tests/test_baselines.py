@@ -89,3 +89,17 @@ def test_prospective_runs_use_no_later_counts(spark):
     pd.testing.assert_frame_equal(a, b)
     later = bl.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") > cut)
     assert later.agg(F.max("expected")).first()[0] > a.expected.max() * 2
+
+
+def test_prospective_blocks_equal_one_group_per_window(spark):
+    pdf = _planted()[["zip", "date", "y"]]
+    kw = dict(step_days=31, window_days=200, min_history=60)
+    frame = _frame(spark, pdf)
+    windows = bl.as_of_windows(frame, END, start=START, **kw)
+    one = bl.fit_series(windows, ["zip", "as_of"], {"zip": "string", "as_of": "date"},
+                        keep_last=7).toPandas()
+    for block in (1, 4, 50):
+        got = bl.prospective_runs(frame, START, END, block=block, **kw).toPandas()
+        a, b = (x.sort_values(["zip", "as_of", "date"]).reset_index(drop=True)[one.columns]
+                for x in (got, one))
+        pd.testing.assert_frame_equal(a, b, check_dtype=False)
