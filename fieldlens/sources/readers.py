@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +32,23 @@ def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
             .select(F.explode("results").alias("w")).select("w.*"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_signals_csv(spark: SparkSession, candidates: list[str]) -> DataFrame:
     """The first existing signal export among ``candidates``, read as all-text CSV.
 
-    With no existing candidate the result is an empty table of the same shape.
+    Existence is checked through the path's own file system, so cluster
+    storage works as well as local folders.  With no existing candidate the
+    result is an empty table of the same shape.
     """
     for path in candidates:
-        if os.path.exists(path) or "://" in path:
+        if path_exists(spark, path):
             raw = spark.read.schema(schemas.SIGNALS_CSV).option("header", True).csv(path)
             return raw.withColumn("line_no", F.col("line_no").try_cast("long"))
     return spark.createDataFrame([], schemas.SIGNALS)

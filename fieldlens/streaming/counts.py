@@ -28,18 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions import pad_code, utc_date
+from fieldlens.sources.readers import path_exists
 from fieldlens.sources.schemas import CASE_EVENTS
 
 DEFAULT_DELAY_DAYS = 3
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # Layouts of the folders a batch writes; batch (and day) are partition folders.
 SCHEMAS = {
     "seen": "event_id long, batch long",
@@ -62,7 +56,7 @@ def with_stored_order(stream: DataFrame) -> DataFrame:
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = f"{root}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import lenient_date, lenient_double, pad_code
 from fieldlens.operators import surveillance as sv
 from fieldlens.plans import surveillance as plans
+from fieldlens.sources.readers import read_signals_csv
 from fieldlens.sources.schemas import SIGNAL_TEXT_COLUMNS, SIGNALS
 from tests.oracle import assert_same
 
@@ -90,3 +91,15 @@ def test_odd_rows(spark, odd_dir):
     keys = panel.select("model_id", "zip", "end_date")
     assert keys.distinct().count() == keys.count()
     assert panel.filter(F.col("end_date").isNull()).count() == 0
+
+
+def test_signal_csv_first_existing_candidate(spark, tmp_path):
+    # A made-up two-line export; only the second candidate exists.
+    path = tmp_path / "signals.csv"
+    header = ",".join(["line_no"] + SIGNAL_TEXT_COLUMNS)
+    line = ["7", "m1", "841", "2024-06-03"] + [""] * (len(SIGNAL_TEXT_COLUMNS) - 3)
+    path.write_text(header + "\n" + ",".join(line) + "\n")
+    got = read_signals_csv(spark, [str(tmp_path / "missing.csv"), str(path)]).collect()
+    assert [(r.line_no, r.model_id, r.zip) for r in got] == [(7, "m1", "841")]
+    empty = read_signals_csv(spark, [str(tmp_path / "missing.csv")])
+    assert empty.count() == 0 and empty.schema == SIGNALS
