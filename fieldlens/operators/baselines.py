@@ -257,7 +257,10 @@ def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         b = int(pdf["block"].iloc[0])
         zip_code = pdf["zip"].iloc[0]
-        days = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[D]").astype(np.int64)
+        # Convert the dates once per block; every window is a slice of them.
+        dates = np.asarray(pdf["date"], dtype="datetime64[D]")
+        series = pd.DataFrame({"date": dates, "y": pdf["y"].to_numpy()})
+        days = dates.astype(np.int64)
         outs = []
         for k in range(b * block, min((b + 1) * block, last_k + 1)):
             as_of = end - _dt.timedelta(days=k * step_days)
@@ -265,7 +268,7 @@ def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step
             keep = (days > hi - window_days) & (days <= hi)
             if not keep.any():
                 continue
-            fitted = fit_one(pdf.loc[keep, ["date", "y"]], **params).iloc[-report_days:]
+            fitted = fit_one(series.loc[keep], **params).iloc[-report_days:]
             fitted.insert(0, "as_of", as_of)
             fitted.insert(0, "zip", zip_code)
             outs.append(fitted)
