@@ -279,3 +279,38 @@ def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step
     return (rows.repartition(fit_partitions(rows.sparkSession), "zip", "block")
             .groupBy("zip", "block").applyInPandas(run, schema)
             .withColumn("dow", iso_dow(F.col("date")).cast("int")))
+
+
+# Cut-off on the largest shock probability of a run's reported days, the
+# same cut-off the signal panel uses for 'Any excess'.
+ALERT_PROBABILITY = 0.90
+
+
+def run_alerts(runs: DataFrame, cut: float = ALERT_PROBABILITY) -> DataFrame:
+    """The surveillance signal of every prospective run, one row per (zip, as_of).
+
+    Over a run's reported days: ``max_pr_shock_gt0`` is the largest
+    probability that the day's shock is positive, ``peak_date`` the day
+    holding it (the later day on a tie) and ``peak_shock`` its multiplier;
+    ``observed`` and ``baseline`` sum the counts and the shock-free
+    expectations; ``days_above_band`` counts days whose count exceeds the
+    upper band.  ``alert_class``: 'High excess' when the probability reaches
+    ``cut`` and some day is above the band, 'Any excess' when only the
+    probability reaches it, else 'Watch' (a run with no shock estimate, such
+    as an all-zero window, is 'Watch').  One grouped aggregate with map-side
+    partial aggregation: a run has at most its reported days.
+    """
+    peak = F.max_by(F.struct("date", "shock"),
+                    F.struct(F.coalesce(F.col("pr_shock_gt0"), F.lit(-1.0)), F.col("date")))
+    per = runs.groupBy("zip", "as_of").agg(
+        F.max("pr_shock_gt0").alias("max_pr_shock_gt0"), peak.alias("_peak"),
+        F.sum("y").cast("long").alias("observed"), F.sum("baseline").alias("baseline"),
+        F.count_if(F.col("y") > F.col("hi")).cast("long").alias("days_above_band"))
+    reached = F.coalesce(F.col("max_pr_shock_gt0") >= cut, F.lit(False))
+    klass = (F.when(reached & (F.col("days_above_band") > 0), "High excess")
+             .when(reached, "Any excess").otherwise("Watch"))
+    return per.select(
+        "zip", "as_of", "max_pr_shock_gt0",
+        F.when(F.col("max_pr_shock_gt0").isNotNull(), F.col("_peak.date")).alias("peak_date"),
+        F.when(F.col("max_pr_shock_gt0").isNotNull(), F.col("_peak.shock")).alias("peak_shock"),
+        "observed", "baseline", "days_above_band", klass.alias("alert_class"))

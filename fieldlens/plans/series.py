@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldlens.operators import baselines as bl
 from fieldlens.operators import counts as cnt
 from fieldlens.operators import summaries as sm
+from fieldlens.operators import surveillance as sv
 from fieldlens.sources import read_table
 from fieldlens.sources.writers import with_prefix_partition, write_json, write_parquet
 
@@ -41,6 +42,22 @@ def prospective_runs(spark: SparkSession, data_dir: str, step_days: int = 28,
                                **params)
 
 
+def baseline_alerts(spark: SparkSession, data_dir: str, step_days: int = 28,
+                    window_days: int = 365, **params) -> DataFrame:
+    """The signal of every prospective run per zip and as-of date, with city and county.
+
+    Turns the baseline fits into the alert view a surveillance panel shows:
+    the largest recent shock probability, its day and multiplier, observed
+    against baseline counts and an alert class.
+    """
+    runs = prospective_runs(spark, data_dir, step_days=step_days, window_days=window_days,
+                            **params)
+    dim = sv.zip_dimension(read_table(spark, data_dir, "regions"))
+    return sv.enrich_regions(bl.run_alerts(runs), dim).select(
+        "zip", "as_of", "max_pr_shock_gt0", "peak_date", "peak_shock", "observed", "baseline",
+        "days_above_band", "alert_class", "major_city", "county")
+
+
 def write_daily_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the counts partitioned by zip prefix, and the quarantined versions."""
     resolved = cnt.resolved_events(read_table(spark, data_dir, "case_events"))

@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.operators import baselines as bl
@@ -103,3 +104,49 @@ def test_prospective_blocks_equal_one_group_per_window(spark):
         a, b = (x.sort_values(["zip", "as_of", "date"]).reset_index(drop=True)[one.columns]
                 for x in (got, one))
         pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def _alerts_brute_force(pdf, cut=0.9):
+    out = {}
+    for (z, a), g in pdf.groupby(["zip", "as_of"]):
+        probs = g.pr_shock_gt0.dropna()
+        top = probs.max() if len(probs) else None
+        peak = g[g.pr_shock_gt0 == top].sort_values("date").iloc[-1] if top is not None else None
+        above = int((g.y > g.hi).sum())
+        reached = top is not None and top >= cut
+        klass = "High excess" if reached and above else ("Any excess" if reached else "Watch")
+        out[(z, a)] = (top, None if peak is None else peak.date, None if peak is None else peak.shock,
+                       int(g.y.sum()), g.baseline.sum(), above, klass)
+    return out
+
+
+def test_run_alerts_match_brute_force(spark):
+    # Made-up run rows: a tie on the top probability, a run without shock
+    # estimates, one above the band without a high probability.
+    d = [dt.date(2024, 3, i) for i in range(1, 4)]
+    a1, a2 = dt.date(2024, 3, 3), dt.date(2024, 3, 10)
+    rows = [
+        ("00001", a1, d[0], 3, 2.0, 4.0, 1.1, 0.95),
+        ("00001", a1, d[1], 9, 2.0, 4.0, 1.9, 0.95),
+        ("00001", a1, d[2], 1, 2.0, 4.0, 0.8, 0.20),
+        ("00002", a1, d[0], 0, 0.0, 0.0, None, None),
+        ("00002", a1, d[1], 0, 0.0, 0.0, None, None),
+        ("00003", a2, d[0], 7, 1.0, 3.0, 1.3, 0.50),
+        ("00003", a2, d[1], 2, 1.0, 3.0, 1.0, 0.91),
+        ("00004", a2, d[2], 2, 1.5, 3.0, 1.2, 0.97),
+    ]
+    schema = ("zip string, as_of date, date date, y long, baseline double, hi double, "
+              "shock double, pr_shock_gt0 double")
+    df = spark.createDataFrame(rows, schema)
+    got = {(r.zip, r.as_of): (r.max_pr_shock_gt0, r.peak_date, r.peak_shock, r.observed,
+                              r.baseline, r.days_above_band, r.alert_class)
+           for r in bl.run_alerts(df).collect()}
+    want = _alerts_brute_force(pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]))
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        g = got[key]
+        assert g[0] == (None if w[0] is None or pd.isna(w[0]) else pytest.approx(w[0]))
+        assert g[1:3] == w[1:3] and g[3] == w[3] and g[5:] == w[5:]
+        assert g[4] == pytest.approx(w[4])
+    assert got[("00001", a1)][6] == "High excess" and got[("00002", a1)][6] == "Watch"
+    assert got[("00003", a2)][6] == "High excess" and got[("00004", a2)][6] == "Any excess"
