@@ -106,10 +106,11 @@ def ego_frame(spark: SparkSession, egos: Sequence[str]) -> DataFrame:
 def works_listing(works: DataFrame, egos: DataFrame) -> DataFrame:
     """All stored copies of every work that lists one of ``egos`` in any copy.
 
-    Run before copies are reduced to one per work, so the full corpus is only
-    scanned (twice, with pruned columns) and only the egos' works are
-    shuffled.  Keeping every copy of a candidate work leaves the choice of
-    copy, and so the result, the same as over the whole table.
+    Run before copies are reduced to one per work: the corpus is scanned
+    once for ids and author ids only, then once more with a broadcast semi
+    join, so only the egos' works reach the shuffle that picks one copy per
+    work.  Keeping every copy of a candidate work leaves that choice, and so
+    the result, the same as over the whole table.
     """
     ids = (works.select("id", F.explode("authorships.author.id").alias("author_id"))
            .join(bounded_broadcast(egos), F.col("author_id") == F.col("ego"), "left_semi")
