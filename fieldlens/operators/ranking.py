@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import broadcast_if_small
+from fieldlens.operators.sizing import BROADCAST_MAX_ROWS, broadcast_with_count
 
 DEFAULT_BUCKETS = 64
 
@@ -37,8 +37,9 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
     keys = list(keys)
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("_edges"))
+    edges, n_keys = broadcast_with_count(edges)
     value = F.col(order)
-    tagged = (df.join(broadcast_if_small(edges), keys)
+    tagged = (df.join(edges, keys)
               .withColumn("_b", F.size(F.filter("_edges", lambda e: e < value)))
               .drop("_edges"))
     totals = tagged.groupBy(*keys, "_b").agg(
@@ -51,7 +52,10 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
         F.lead("_bmin").over(following).alias("_next_bucket_min"))
     inside = Window.partitionBy(*keys, "_b").orderBy(order)
-    out = tagged.join(broadcast_if_small(offsets), keys + ["_b"])
+    # At most ``buckets`` offset rows per key: the key count bounds this side.
+    if n_keys * buckets <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
+    out = tagged.join(offsets, keys + ["_b"])
     out = out.withColumns({f"cum_{w}": F.col(f"_o_{w}") + F.sum(w).over(inside) for w in weights})
     if with_next:
         out = out.withColumn(f"next_{order}", F.coalesce(F.lead(order).over(inside),

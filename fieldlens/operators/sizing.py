@@ -10,6 +10,13 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows (see
+    ``broadcast_with_count``)."""
+    return broadcast_with_count(df, max_rows)[0]
+
+
+def broadcast_with_count(df: DataFrame,
+                         max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
     """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
 
     The frame is persisted before it is counted, so the counting job
@@ -17,14 +24,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     computing the frame a second time (a lost block is recomputed from its
     lineage).  The count stops after ``max_rows + 1`` rows.  Beyond the bound
     the frame is unpersisted and returned unhinted, so the join falls back
-    to a shuffle with AQE free to re-plan it.
+    to a shuffle with AQE free to re-plan it.  Also returns the row count,
+    capped at ``max_rows + 1``, so a caller can bound frames derived from it.
     """
     cached = df.persist()
     n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(cached)
+        return F.broadcast(cached), n
     cached.unpersist()
-    return df
+    return df, n
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
