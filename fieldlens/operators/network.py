@@ -285,6 +285,12 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
         sm = sm.checkpoint(eager=True)
     members = frequent_members(sm, min_shared)
     membership = restrict_to_members(sm, members)
+    if ego_df is None:
+        # The whole corpus: the pairing step reads the memberships twice (work
+        # sizes, then pairs); write them once instead of re-running the scan
+        # and the shuffles behind them.
+        checkpoint_root(spark)
+        membership = membership.checkpoint(eager=True)
     links = link_weights(membership)
     if ego_df is not None:
         links = links.checkpoint(eager=True)
