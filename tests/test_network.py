@@ -94,3 +94,27 @@ def test_profiles_and_display(spark, sf001):
     assert hood.filter("seed").count() == 3
     vis = plans.visible_links(spark, sf001)
     assert vis.filter(F.col("weight") < 4).count() == 0
+
+
+def test_ego_work_selection_keeps_the_chosen_copy(spark):
+    # Made-up works: W0 and W2 have two differing stored copies, only one of
+    # which lists the ego; the selection must not change which copy is used.
+    from fieldlens.sources.schemas import WORKS
+
+    def work(i, authors, cites):
+        auths = [((a, f"Person {a}"), f"Person {a}") for a in authors]
+        return (f"https://id.example.org/W{i}", None, f"Title {i}", 2020, cites, "article",
+                (("Venue",),), auths)
+
+    rows = [work(0, ["E", "A", "B"], 1.0), work(0, ["A", "B", "C"], 2.0),
+            work(1, ["E", "A", "B", "C"], 1.0), work(2, ["E", "A", "C"], 1.0),
+            work(2, ["E", "B", "C"], 5.0), work(3, ["A", "B"], 1.0)]
+    works = spark.createDataFrame(rows, WORKS)
+    got = net.works_network(spark, works, [EGO], min_shared=1)
+
+    dw = net.distinct_works(works)
+    flat, mentions = net.flatten_works(dw), net.explode_authorships(dw)
+    scope = net.ego_scope(flat, mentions, net.ego_frame(spark, [EGO]))
+    sm = net.scope_mentions(scope, mentions)
+    want = net.link_weights(net.restrict_to_members(sm, net.frequent_members(sm, 1)))
+    assert sorted(got["links"].collect()) == sorted(want.collect())
