@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import probit, softplus, type7_quantile
 from fieldlens.operators.ranking import prefix_sums
 from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
-from fieldlens.session import checkpoint_root
+from fieldlens.session import cut_lineage
 
 ALL_GROUP = "all"
 POS_INF, NEG_INF = float("inf"), float("-inf")
@@ -361,8 +361,7 @@ def fit_fair_logistic(scored: DataFrame, lam: float = 1.0,
     k = n_features
     design = _design(scored, k).filter(F.col("group").isNotNull()).select(
         "model_id", "group", "y", *[f"f{i + 1}" for i in range(k)])
-    checkpoint_root(spark)
-    design = design.checkpoint(eager=True)
+    design = cut_lineage(design)
     models = [r[0] for r in design.select("model_id").distinct().collect()]
     beta = {m: np.zeros(k + 1) for m in models}
     steps = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions import first_matching_rule, person_key, squish, strip_url_prefix
 from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
-from fieldlens.session import checkpoint_root
+from fieldlens.session import cut_lineage
 
 # Default ego of the works-based network.
 DEFAULT_EGO = "https://id.example.org/A000000000000"
@@ -281,19 +281,17 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
         # An ego network is small and every later step (members, links,
         # names, views) reads its mentions and links: write them once to the
         # shared checkpoint folder and cut the lineage there.
-        checkpoint_root(spark)
-        sm = sm.checkpoint(eager=True)
+        sm = cut_lineage(sm)
     members = frequent_members(sm, min_shared)
     membership = restrict_to_members(sm, members)
     if ego_df is None:
         # The whole corpus: the pairing step reads the memberships twice (work
         # sizes, then pairs); write them once instead of re-running the scan
         # and the shuffles behind them.
-        checkpoint_root(spark)
-        membership = membership.checkpoint(eager=True)
+        membership = cut_lineage(membership)
     links = link_weights(membership)
     if ego_df is not None:
-        links = links.checkpoint(eager=True)
+        links = cut_lineage(links)
     return {"flat": flat, "mentions": mentions, "scope": scope, "scope_mentions": sm,
             "members": members, "membership": membership, "links": links}
 
