@@ -16,7 +16,7 @@ def _sig(x):
     return 1.0 / (1.0 + math.exp(-x))
 
 
-def _reference(row, counts):
+def _plain_model(row, counts):
     """Plain-Python model of one draw: per-day log rate, shock, pi, and the log-likelihood."""
     T = (row["as_of"] - row["start_date"]).days + 1
     d = [a * b * row["hs_tau"] for a, b in zip(row["d_raw"], row["lambda"])]
@@ -52,7 +52,7 @@ def _reference(row, counts):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def plain(sf001):
     draws = duck(sf001, "SELECT DISTINCT ON (fit_id, draw) * FROM posterior_draws "
                         "ORDER BY fit_id, draw").to_dict("records")
     for r in draws:
@@ -65,7 +65,7 @@ def reference(sf001):
                     "GROUP BY zip, date")
     counts = {(z, d.date() if hasattr(d, "date") else d): int(y)
               for z, d, y in c.itertuples(index=False)}
-    return {(r["fit_id"], r["draw"]): (r, *_reference(r, counts)) for r in draws}
+    return {(r["fit_id"], r["draw"]): (r, *_plain_model(r, counts)) for r in draws}
 
 
 def test_ar1_example(spark):
@@ -82,13 +82,13 @@ def test_zinb_example(spark):
     assert [r.ll for r in got] == pytest.approx([-0.826679, -2.367124], abs=1e-6)
 
 
-def test_log_rate_and_loglik_match_reference(spark, sf001, reference):
+def test_log_rate_and_loglik_match_plain_model(spark, sf001, plain):
     rates = {(r.fit_id, r.draw, r.t): r.log_rate
              for r in plans.log_rate_by_draw(spark, sf001).collect()}
     lls = {(r.fit_id, r.draw): r.loglik for r in plans.zinb_loglik(spark, sf001).collect()}
     ar = {(r.fit_id, r.draw, r.t): r.z for r in plans.ar1_state(spark, sf001).collect()}
-    assert len(lls) == len(reference)
-    for key, (_, days, ll, z) in reference.items():
+    assert len(lls) == len(plain)
+    for key, (_, days, ll, z) in plain.items():
         for t, _, lr, _, _ in days:
             assert rates[key + (t,)] == pytest.approx(lr, rel=1e-9, abs=1e-9)
         for t, zt in enumerate(z, start=1):
@@ -96,10 +96,10 @@ def test_log_rate_and_loglik_match_reference(spark, sf001, reference):
         assert lls[key] == pytest.approx(ll, rel=1e-8)
 
 
-def test_exceedance_matches_reference(spark, sf001, reference):
+def test_exceedance_matches_plain_model(spark, sf001, plain):
     got = {(r.fit_id, r.date): r for r in plans.exceedance_signals(spark, sf001).collect()}
     per_day = {}
-    for (fit, _), (row, days, _, _) in reference.items():
+    for (fit, _), (row, days, _, _) in plain.items():
         for t, date, lr, shock, pi in days:
             excess = (1 - pi) * (math.exp(lr) - math.exp(lr - shock))
             per_day.setdefault((fit, date), []).append(excess)
@@ -108,10 +108,10 @@ def test_exceedance_matches_reference(spark, sf001, reference):
         assert got[key].pr_gt2 == pytest.approx(np.mean([x > 2 for x in xs]))
 
 
-def test_log_posterior_is_likelihood_plus_prior(spark, sf001, reference):
+def test_log_posterior_is_likelihood_plus_prior(spark, sf001, plain):
     rows = plans.log_posterior(spark, sf001).collect()
     for r in rows:
-        row = reference[(r.fit_id, r.draw)][0]
+        row = plain[(r.fit_id, r.draw)][0]
         sg, se, ss = row["sigma_gamma"], row["sigma_eta"], row["sigma_season"]
         lp = -0.5 * row["m0"] ** 2
         for name in ("d_raw", "tau_unconstrained", "kappa_raw", "eps_z"):
