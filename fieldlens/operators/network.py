@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions import first_matching_rule, person_key, squish, strip_url_prefix
+from fieldlens.operators.ranking import sorted_positions
 from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
 from fieldlens.session import cut_lineage
 
@@ -218,8 +219,13 @@ def canonical_names(mentions: DataFrame, keys: list[str]) -> DataFrame:
     return counted.groupBy(*keys).agg(F.min_by("name", rank).alias("name"))
 
 
-def build_nodes(members: DataFrame, names: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with name, papers, degree, weighted degree, radius score and rank."""
+def build_nodes(members: DataFrame, names: DataFrame, links: DataFrame,
+                one_graph: bool = False) -> DataFrame:
+    """Members with name, papers, degree, weighted degree, radius score and rank.
+
+    ``one_graph`` marks a single network over the whole corpus: its rank then
+    comes from one distributed sort instead of a window over its only key.
+    """
     deg = degrees(links)
     nodes = (members.join(names, ["ego", "key"], "left")
              .join(deg, ["ego", "key"], "left")
@@ -228,11 +234,14 @@ def build_nodes(members: DataFrame, names: DataFrame, links: DataFrame) -> DataF
                          F.coalesce(F.col("weighted_degree"), F.lit(0)).cast("long"))
              .withColumn("papers", F.col("papers").cast("long"))
              .withColumn("radius_score", F.col("papers") + F.col("weighted_degree")))
-    w = Window.partitionBy("ego").orderBy(F.desc("papers"), F.desc("weighted_degree"),
-                                          F.asc("name"), F.asc("key"))
-    return (nodes.withColumn("rank", F.row_number().over(w))
-            .select("ego", "key", "name", "papers", "degree", "weighted_degree",
-                    "radius_score", "rank"))
+    order = [F.desc("papers"), F.desc("weighted_degree"), F.asc("name"), F.asc("key")]
+    if one_graph:
+        ranked = sorted_positions(nodes, ["ego"], order, "rank")
+    else:
+        ranked = nodes.withColumn("rank", F.row_number().over(
+            Window.partitionBy("ego").orderBy(*order)))
+    return ranked.select("ego", "key", "name", "papers", "degree", "weighted_degree",
+                         "radius_score", "rank")
 
 
 # ---------------------------------------------------------------- node profiles
@@ -293,14 +302,15 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
     if ego_df is not None:
         links = cut_lineage(links)
     return {"flat": flat, "mentions": mentions, "scope": scope, "scope_mentions": sm,
-            "members": members, "membership": membership, "links": links}
+            "members": members, "membership": membership, "links": links,
+            "whole": ego_df is None}
 
 
 def works_nodes(net: dict[str, DataFrame]) -> DataFrame:
     names = canonical_names(
         net["scope_mentions"].join(net["members"].select("ego", "key"), ["ego", "key"],
                                    "left_semi"), ["ego", "key"])
-    return build_nodes(net["members"], names, net["links"])
+    return build_nodes(net["members"], names, net["links"], one_graph=net["whole"])
 
 
 def text_mentions(pubs: DataFrame, ego_keys: Sequence[str]) -> DataFrame:

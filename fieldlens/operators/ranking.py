@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import BROADCAST_MAX_ROWS, broadcast_with_count
+from fieldlens.operators.sizing import (BROADCAST_MAX_ROWS, broadcast_if_small,
+                                        broadcast_with_count)
+from fieldlens.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
 
@@ -72,3 +74,33 @@ def dense_positions(df: DataFrame, keys: Sequence[str], order: str,
     one = df.withColumn("_one", F.lit(1).cast("long"))
     return prefix_sums(one, keys, order, ["_one"], buckets).withColumnRenamed(
         "cum__one", "position").drop("_one")
+
+
+def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                     name: str = "position") -> DataFrame:
+    """Adds ``name``: the 1-based row number of each row in ``order`` within its keys.
+
+    For a key holding most of the rows (one whole-corpus graph) a window
+    partitioned by the key would run in one task.  Here one range-partitioned
+    global sort orders all rows; each row takes its partition index and its
+    index inside the partition, the frame is checkpointed so those indexes
+    stay fixed, and a row's global position is the row count of the earlier
+    partitions (a table of one row per partition) plus its own index.  A
+    key's first global position (one row per key, size-checked broadcast)
+    turns that into the position within the key.  ``order`` must make rows
+    of a key unique (end it with an id) for the positions to be stable.
+    """
+    keys = list(keys)
+    tagged = cut_lineage(df.orderBy(*[F.col(k) for k in keys], *order).select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid")))
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    placed = (tagged.join(F.broadcast(offsets), "_pid")
+              .withColumn("_g", F.col("_off") + local))
+    first = placed.groupBy(*keys).agg(F.min("_g").alias("_first"))
+    return (placed.join(broadcast_if_small(first), keys)
+            .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
+            .drop("_pid", "_mid", "_off", "_g", "_first"))

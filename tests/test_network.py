@@ -118,3 +118,44 @@ def test_ego_work_selection_keeps_the_chosen_copy(spark):
     sm = net.scope_mentions(scope, mentions)
     want = net.link_weights(net.restrict_to_members(sm, net.frequent_members(sm, 1)))
     assert sorted(got["links"].collect()) == sorted(want.collect())
+
+
+
+def test_sorted_positions_equal_window_rank(spark):
+    # Made-up node rows: two keys, one holding most rows, with ties on the
+    # leading order columns and a null name.
+    import random
+    from pyspark.sql import Window
+
+    from fieldlens.operators.ranking import sorted_positions
+    rnd = random.Random(3)
+    rows = [("big" if i % 7 else "small", f"k{i:04d}", rnd.choice(["Ann", "Bo", None]),
+             rnd.randint(4, 6), rnd.randint(0, 3)) for i in range(700)]
+    df = spark.createDataFrame(rows, "ego string, key string, name string, papers long, wd long")
+    order = [F.desc("papers"), F.desc("wd"), F.asc("name"), F.asc("key")]
+    want = {(r.ego, r.key): r.p for r in df.withColumn(
+        "p", F.row_number().over(Window.partitionBy("ego").orderBy(*order))).collect()}
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    try:
+        for coalesce in ("true", "false"):
+            # Without coalescing the sort keeps all its partitions, so the
+            # offsets of earlier partitions are exercised.
+            spark.conf.set(key, coalesce)
+            got = {(r.ego, r.key): r.position
+                   for r in sorted_positions(df.repartition(5), ["ego"], order).collect()}
+            assert got == want
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_whole_graph_nodes_ranked_like_windows(spark, sf001):
+    from fieldlens.sources import read_table
+    n = net.works_network(spark, read_table(spark, sf001, "works"), None, 4)
+    nodes = net.works_nodes(n)
+    names = net.canonical_names(
+        n["scope_mentions"].join(n["members"].select("ego", "key"), ["ego", "key"], "left_semi"),
+        ["ego", "key"])
+    windowed = net.build_nodes(n["members"], names, n["links"], one_graph=False)
+    assert sorted(nodes.collect()) == sorted(windowed.collect())
+    assert nodes.count() > 0
