@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlens.functions.parse import MDY_PATTERN, YMD_PATTERN
 from fieldlens.operators import surveillance as sv

@@ -12,7 +12,6 @@ winning: an upsert by key that a reader, or ``compact_panel``, applies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlens.operators import surveillance as sv
 from fieldlens.sources.schemas import SIGNALS

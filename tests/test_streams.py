@@ -4,7 +4,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fieldlens.plans import monitoring, streams, surveillance
 from fieldlens.sources import read_table
