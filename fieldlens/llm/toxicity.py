@@ -85,7 +85,7 @@ def _mine_terms(sample: DataFrame) -> np.ndarray:
     # Chernoff bound on the chance of such a share; about one term in all passes by luck.
     surprise = F.col("n") * (share * F.log(share / base)
                              + (1 - share) * F.log((1 - share) / (1 - base)))
-    best = counts.where((share > 0.7) & (surprise > float(np.log(many)))).orderBy(
+    best = counts.where((share > 0.9) & (surprise > float(np.log(many)))).orderBy(
         surprise.desc(), "term").limit(MAX_TERMS)
     return np.sort(np.array([r.term for r in best.collect()], np.int64).view(np.uint64))
 
@@ -105,16 +105,24 @@ def _hits(known: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LabelModel:
-    """One hidden class behind binary votes; each voter may also depend on one other."""
+    """One hidden class behind binary votes; each voter may also depend on one other.
 
-    def fit(self, votes: np.ndarray, start: np.ndarray, steps: int = 60) -> np.ndarray:
-        """Posterior probability of the class for each row, from first guesses ``start``."""
-        posterior = start.astype(float)
+    The given labels are a source too, right in ``trust`` of all cases.  They tie the
+    hidden class to toxicity; without them it may settle on another contrast, such as
+    the language.
+    """
+
+    trust = 0.95
+
+    def fit(self, votes: np.ndarray, labels: np.ndarray, steps: int = 60) -> np.ndarray:
+        """Posterior probability of the class for each row."""
+        said = np.where(labels, 1, -1) * np.log(self.trust / (1 - self.trust))
+        posterior = 1 / (1 + np.exp(-said))
         for step in range(steps):
             if step % 20 == 0:
                 self.parents = self._tree(votes, posterior)
             self._estimate(votes, posterior)
-            posterior = self.posterior(votes)
+            posterior = self.posterior(votes, said)
         return posterior
 
     def _estimate(self, votes: np.ndarray, posterior: np.ndarray) -> None:
@@ -129,13 +137,14 @@ class LabelModel:
                 self.rates[j, :, value] = ((own[:, votes[given == value, j]].sum(axis=1) + 0.1)
                                            / (own.sum(axis=1) + 0.2))
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
+    def posterior(self, votes: np.ndarray, said: np.ndarray | float = 0.0) -> np.ndarray:
+        """Class probabilities, given the log-odds ``said`` by other sources."""
         logs = np.tile(np.log(self.prior), (len(votes), 1))
         for j, parent in enumerate(self.parents):
             given = votes[:, parent].astype(int) if parent >= 0 else np.zeros(len(votes), int)
             rate = self.rates[j][:, given].T
             logs += np.log(np.where(votes[:, j:j + 1], rate, 1 - rate))
-        return 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -500, 500)))
+        return 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1] - said, -500, 500)))
 
     @staticmethod
     def _tree(votes: np.ndarray, posterior: np.ndarray) -> list[int]:
@@ -162,22 +171,21 @@ class LabelModel:
 
 
 def _fit_linear(rows: np.ndarray, cols: np.ndarray, labels: np.ndarray, width: int,
-                steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic weights of binary features and the bias, by accelerated gradient descent."""
+                steps: int = 500, rate: float = 0.1) -> tuple[np.ndarray, float]:
+    """Logistic weights of binary features and the bias, by Adam on all rows at once."""
     n = max(len(labels), 1)
-    most = max(int(np.bincount(rows).max()) if len(rows) else 0, 1) + 1
-    rate = 4 * n / (most * n) * 4
-    w, b = np.zeros(width), float(np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3)))
-    w_old, b_old = w.copy(), b
-    for step in range(steps):
-        speed = step / (step + 3)
-        v, c = w + speed * (w - w_old), b + speed * (b - b_old)
-        miss = 1 / (1 + np.exp(-(np.bincount(rows, v[cols], minlength=n) + c))) - labels
-        # The loss is summed by class weight so that rare toxic rows set the terms' weights.
-        w_old, b_old = w, b
-        w = v - rate * (np.bincount(cols, miss[rows], minlength=width) / max(labels.sum(), 1) + 1e-4 * v)
-        b = c - rate * miss.mean()
-    return w, b
+    share = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
+    x = np.zeros(width + 1)
+    x[-1] = np.log(share / (1 - share))
+    mean, square = np.zeros(width + 1), np.zeros(width + 1)
+    for step in range(1, steps + 1):
+        miss = 1 / (1 + np.exp(-(np.bincount(rows, x[cols], minlength=n) + x[-1]))) - labels
+        slope = np.append(np.bincount(cols, miss[rows], minlength=width), miss.sum()) / n
+        slope[:-1] += 1e-5 * x[:-1]
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope ** 2
+        x -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    return x[:-1], float(x[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -201,24 +209,25 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch.column(0), 4 << 20):
+            for first, texts in slices(batch.column(0), 4 << 20):
                 rows, cols = _hits(known, texts)
                 edges = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
+                    batch.column(1).slice(first, len(texts)),
                     pa.ListArray.from_arrays(pa.array(edges), pa.array(cols.astype(np.int32))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * 2),
                                              pa.array(patterns(texts).ravel()))],
-                    names=["terms", "patterns"])
+                    names=["toxic", "terms", "patterns"])
 
-    found = sample.select("_text").mapInArrow(run, "terms array<int>, patterns array<boolean>").collect()
+    found = sample.select("_text", "_toxic").mapInArrow(
+        run, "toxic int, terms array<int>, patterns array<boolean>").collect()
     rows = np.repeat(np.arange(len(found)), [len(r.terms) for r in found])
     cols = np.array([t for r in found for t in r.terms], np.int64)
     votes = np.zeros((len(found), LEXICONS + 2), bool)
     votes[rows, cols % LEXICONS] = True
     if found:
         votes[:, LEXICONS:] = [r.patterns for r in found]
-    guess = np.where(votes[:, :LEXICONS].any(axis=1), 0.9, 0.05)
-    posterior = LabelModel().fit(votes, guess) if len(known) else guess
+    posterior = LabelModel().fit(votes, np.array([r.toxic for r in found], bool))
     weights, bias = _fit_linear(rows, cols, posterior, len(known))
     return known, weights, bias
 
