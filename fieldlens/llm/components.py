@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.session import checkpoint_root
+from fieldlens.session import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour is an aggregate that is joined back, so hubs of any size are safe.  Links
     with a null end are ignored; a node that only links to itself is its own component.
     """
-    checkpoint_root(links.sparkSession)
     named = links.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
     loops = named.where("a = b").select("a").distinct()
-    edges = _oriented(named).checkpoint()
+    edges = cut_lineage(_oriented(named))
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -30,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _oriented(large)
         least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "k")
         small = edges.join(least, F.col("a") == F.col("k"))
-        edges = _oriented(small.select("b", "m").union(least.select("k", "m"))).checkpoint()
+        edges = cut_lineage(_oriented(small.select("b", "m").union(least.select("k", "m"))))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

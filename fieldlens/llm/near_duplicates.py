@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType
 
 from fieldlens.llm.arrays import Texts, mix, shingles, slices, words
 from fieldlens.llm.components import connected_components
-from fieldlens.session import scratch_path
+from fieldlens.session import cut_lineage, scratch_path
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 12, 3
@@ -287,7 +287,7 @@ def _verified_links(docs: DataFrame, groups: DataFrame, weights, threshold: floa
         links = now if links is None else links.union(now)
         # What several blocks of one group have joined may belong together.
         again = dealt.where("blocks > 1").join(now.where("a = b"), F.col("node") == F.col("a"))
-        groups = again.select("node", "component").distinct().checkpoint()
+        groups = cut_lineage(again.select("node", "component").distinct())
         n = groups.count()
         if not n:
             return links

@@ -82,11 +82,12 @@ def best_fit_decreasing(lengths: np.ndarray, width: int) -> list[list[int]]:
     return rows
 
 
-def _wide_blanks(data: np.ndarray) -> list[int]:
-    """First bytes of white-space characters outside ASCII."""
+def _wide_blanks(data: np.ndarray) -> list[tuple[int, int]]:
+    """First byte and size of the white-space characters outside ASCII."""
     lead = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
-    return [i for i in lead.tolist()
-            if data[i:i + (2 if data[i] == 0xC2 else 3)].tobytes().decode("utf-8", "replace").isspace()]
+    sizes = np.where(data[lead] == 0xC2, 2, 3)
+    return [(i, size) for i, size in zip(lead.tolist(), sizes.tolist(), strict=True)
+            if data[i:i + size].tobytes().decode("utf-8", "replace").isspace()]
 
 
 class Tokenizer:
@@ -138,6 +139,26 @@ class Tokenizer:
         self._begins = np.insert(self._begins, at, begins)
         self._counts = np.insert(self._counts, at, counts)
 
+    @staticmethod
+    def _join_wide(begins: np.ndarray, wide: list[tuple[int, int]], white: np.ndarray, edge: np.ndarray) -> None:
+        """Removes the cuts inside and after white space that holds characters beyond ASCII.
+
+        The pattern treats all white space alike, so such a run goes with the next word.
+        """
+        blank = white.copy()
+        for i, size in wide:
+            blank[i:i + size] = True
+        last = 0
+        for i, _ in wide:
+            if i < last:
+                continue
+            first = last = i
+            while first and blank[first - 1] and not edge[first]:
+                first -= 1
+            while last < len(blank) and blank[last] and not (edge[last] and last > i):
+                last += 1
+            begins[first + 1:last + 1] = edge[first + 1:last + 1][:len(begins) - first - 1]
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice, and the offsets of each row in them."""
         data, n = texts.data, len(texts.data)
@@ -155,10 +176,7 @@ class Tokenizer:
         begins[:-1] |= word
         begins[1:] |= white[1:] & ~before & inside
         wide = _wide_blanks(data)
-        for i in wide:
-            # The pattern joins these with ASCII white space beside them: don't cut there.
-            around = np.arange(max(i - 1, 0), min(i + 4, n))
-            begins[around] = edge[around]
+        self._join_wide(begins, wide, white, edge)
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], n)
         hashes, first, inverse = np.unique(Spans(texts).hashes(starts, ends), return_index=True,
@@ -171,7 +189,7 @@ class Tokenizer:
         known[held] = self._hashes[place[held]] == hashes[held]
         if not known.all():
             alone = white[ends - 1]
-            alone[np.searchsorted(starts, wide, "right") - 1] = True
+            alone[np.searchsorted(starts, [i for i, _ in wide], "right") - 1] = True
             new, raw = first[~known], data.tobytes()
             self._learn(hashes[~known], [raw[a:b] for a, b in zip(
                 starts[new].tolist(), ends[new].tolist(), strict=True)], alone[new])

@@ -30,7 +30,8 @@ PATTERN = re.compile(r"""
   | (?P<secret>(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d))
-  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)
+  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})
+        (?:[ .-]?\d{3}[ .-]?\d{4}|(?:[ .-]?\d{2,4}){2,4})(?!\d)
       |(?<![\w(])(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<number>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\d]))
