@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.llm.arrays import FOLDED, Texts, Words, mix, shingles, slices, words
+from fieldlens.llm.arrays import FOLDED, Texts, mix, shingles, slices, words
 
 SHINGLE = 5
 RADIUS = 11
