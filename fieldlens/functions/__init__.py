@@ -1,11 +1,13 @@
 """Column expressions shared by the operators."""
 
 from fieldlens.functions.mathx import (
+    grid_quantile,
     half_up_percent,
     iso_dow,
     log_gamma,
     log_sigmoid,
     probit,
+    quantile_grid,
     sigmoid,
     softplus,
     type7_quantile,
@@ -28,8 +30,8 @@ from fieldlens.functions.text import (
 )
 
 __all__ = [
-    "finite_or_null", "first_matching_rule", "half_up_percent", "iso_dow", "lenient_date",
-    "lenient_double", "lenient_int", "log_gamma", "log_sigmoid", "pad_code", "person_key",
-    "probit", "sigmoid", "softplus", "squish", "strip_url_prefix", "title_key",
+    "finite_or_null", "first_matching_rule", "grid_quantile", "half_up_percent", "iso_dow",
+    "lenient_date", "lenient_double", "lenient_int", "log_gamma", "log_sigmoid", "pad_code", "person_key",
+    "probit", "quantile_grid", "sigmoid", "softplus", "squish", "strip_url_prefix", "title_key",
     "type7_quantile", "utc_date", "whole_word_pattern",
 ]

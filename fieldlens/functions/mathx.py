@@ -105,6 +105,29 @@ def type7_quantile(sorted_values: Column, prob: float | Column) -> Column:
     return F.when(n == 0, F.lit(None).cast("double")).otherwise(x_lo + (h - lo) * (x_hi - x_lo))
 
 
+def quantile_grid(steps: int) -> list[float]:
+    """The levels 0, 1 / steps, ..., 1."""
+    return [i / steps for i in range(steps + 1)]
+
+
+def grid_quantile(grid: Column, n: Column, prob: float | Column) -> Column:
+    """Type-7 quantile of ``n`` values from their (approximate) quantiles at even levels.
+
+    The k-th of n values is the quantile at level (k - 1/2) / n.  So the result is exact
+    while there are fewer than half as many values as levels, and within half a step of
+    the asked level beyond.
+    """
+    steps = F.size(grid) - 1
+    h = (n - 1) * (prob if isinstance(prob, Column) else F.lit(float(prob)))
+    lo = F.floor(h)
+
+    def value(place: Column) -> Column:
+        return F.element_at(grid, (F.round((place + 0.5) / n * steps) + 1).cast("int"))
+
+    low = value(lo)
+    return F.when(n > 0, low + (h - lo) * (value(F.least(lo + 1, n - 1)) - low))
+
+
 def iso_dow(d: Column) -> Column:
     """Day of week, 1 Monday to 7 Sunday."""
     return F.weekday(d) + 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 TIME_PATTERN = r"(?:[ T]+\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(?:Z|[+-]\d{2}:?\d{2})?)?"
 YMD_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})" + TIME_PATTERN + r"$"
 MDY_PATTERN = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})" + TIME_PATTERN + r"$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _make_date(y: Column, m: Column, d: Column) -> Column:
@@ -37,7 +38,9 @@ def finite_or_null(c: Column) -> Column:
 
 def lenient_double(c: Column) -> Column:
     """Trimmed text read as a decimal; unreadable, NaN or infinite is null."""
-    return finite_or_null(F.trim(c).try_cast("double"))
+    text = F.trim(c)
+    # A cast alone would also read "12d" and hexadecimal forms.
+    return F.when(text.rlike(DECIMAL_PATTERN), finite_or_null(text.try_cast("double")))
 
 
 def lenient_int(c: Column) -> Column:

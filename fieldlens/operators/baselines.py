@@ -17,10 +17,7 @@ Pearson dispersion, so overdispersed counts widen them.
 
 Spark does the heavy lifting: the counts are pre-aggregated to one row per
 series and day before they are shuffled, so a series holding a third of all
-events still hands its fit a group no longer than the day span.  Prospective
-runs copy each day only into the blocks of as-of dates whose windows contain
-it, by a generator over the as-of grid rather than a join, and fit a block's
-windows in one task.
+events still hands its fit a group no longer than the day span.
 """
 
 from __future__ import annotations
@@ -40,7 +37,7 @@ YEAR_DAYS = 365.25
 Z90 = 1.6448536269514722  # standard normal 95th percentile: the 90% band
 
 FIT_COLUMNS = ("date date, t int, y long, expected double, baseline double, lo double, "
-               "hi double, shock double, pr_shock_gt0 double, dispersion double, "
+               "hi double, count_lo double, count_hi double, shock double, pr_shock_gt0 double, dispersion double, "
                "converged boolean")
 
 
@@ -67,11 +64,12 @@ def _design(day_number: np.ndarray, dow: np.ndarray, harmonics: int, ramp_spacin
 
 
 def _irls(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, max_iter: int = 60,
-          tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray, bool]:
+          tol: float = 1e-8, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, bool]:
     """Penalised Poisson IRLS: (coefficients, inverse penalised information, converged)."""
     p = np.diag(penalty)
-    beta = np.zeros(x.shape[1])
-    beta[0] = math.log(y.mean() + 0.5)
+    beta = np.zeros(x.shape[1]) if start is None else start
+    if start is None:
+        beta[0] = math.log(y.mean() + 0.5)
 
     def objective(b):
         eta = np.clip(x @ b, -30.0, 30.0)
@@ -104,9 +102,15 @@ def _irls(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, max_iter: int = 60,
 
 def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
             ramp_scale: float = 7.0, ramp_ridge: float = 2.0, shock_days: int = 7,
-            shock_ridge: float = 4.0, effect_ridge: float = 1.0) -> pd.DataFrame:
+            shock_ridge: float = 4.0, effect_ridge: float = 1.0,
+            earlier: dict | None = None) -> pd.DataFrame:
     """Fit one series given as (date, y) rows; one output row per day.
 
+    ``lo`` and ``hi`` bound the expected count, ``count_lo`` and ``count_hi`` the count
+    itself: nine in ten ordinary days lie between them.  ``earlier`` carries the
+    coefficients from one fit to the next of a longer span of the same series, which
+    then takes few steps.
+
     Ridges are prior precisions on the log scale: ``effect_ridge`` for the
     weekday and yearly terms (a sparse series must not send a weekday with
     no events to minus infinity), ``ramp_ridge`` per ramp and
@@ -130,10 +134,17 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
     nothing = np.full(n, np.nan)
     if y.sum() == 0:
         zeros = np.zeros(n)
-        out.update(expected=zeros, baseline=zeros, lo=zeros, hi=zeros, shock=nothing,
+        out.update(expected=zeros, baseline=zeros, lo=zeros, hi=zeros,
+                   count_lo=zeros, count_hi=zeros, shock=nothing,
                    pr_shock_gt0=nothing, dispersion=nothing, converged=np.ones(n, dtype=bool))
         return pd.DataFrame(out)
-    beta, cov, converged = _irls(x, y, penalty)
+    start = None
+    if earlier:
+        start = np.zeros(x.shape[1])
+        start[:len(earlier["beta"])] = earlier["beta"]
+    beta, cov, converged = _irls(x, y, penalty, start=start)
+    if earlier is not None:
+        earlier["beta"] = beta[~shock].copy()
     eta = np.clip(x @ beta, -30.0, 30.0)
     mu = np.exp(eta)
     hat_trace = float(np.sum((x * mu[:, None]) * (x @ cov)))
@@ -143,6 +154,9 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
     base_cov = cov[np.ix_(~shock, ~shock)]
     base_eta = np.clip(base_x @ beta[~shock], -30.0, 30.0)
     se = np.sqrt(np.maximum(np.sum((base_x @ base_cov) * base_x, axis=1), 0.0) * dispersion)
+    # The square root of a count has nearly constant variance, also for small counts.
+    base = np.exp(base_eta)
+    root, spread = np.sqrt(base), Z90 / 2 * np.sqrt(dispersion + base * se ** 2)
     effect, prob = nothing.copy(), nothing.copy()
     idx = np.flatnonzero(shock)
     if idx.size:
@@ -152,7 +166,8 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
         effect[rows] = np.exp(coef)
         prob[rows] = [0.5 * math.erfc(-c / (s * math.sqrt(2.0))) for c, s in zip(coef, sd)]
     out.update(expected=mu, baseline=np.exp(base_eta), lo=np.exp(base_eta - Z90 * se),
-               hi=np.exp(base_eta + Z90 * se), shock=effect, pr_shock_gt0=prob,
+               hi=np.exp(base_eta + Z90 * se), count_lo=np.maximum(root - spread, 0) ** 2,
+               count_hi=(root + spread) ** 2, shock=effect, pr_shock_gt0=prob,
                dispersion=np.full(n, dispersion), converged=np.full(n, converged))
     return pd.DataFrame(out)
 
@@ -199,85 +214,40 @@ def fit_baselines(zip_counts: DataFrame, **params) -> DataFrame:
     return fit_series(zip_counts, ["zip"], {"zip": "string"}, **params)
 
 
-def as_of_windows(zip_counts: DataFrame, end: _dt.date, step_days: int, window_days: int,
-                  min_history: int, start: _dt.date) -> DataFrame:
-    """Each (zip, date, y) copied into every as-of window that holds it.
+def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step_days: int = 7,
+                     min_history: int = 90, report_days: int = 7, **params) -> DataFrame:
+    """One fit per zip and as-of date from all counts up to that date.
 
-    As-of dates run back from ``end`` every ``step_days`` while at least
-    ``min_history`` days of the span precede them; a window holds the
-    ``window_days`` days ending on its as-of date.
-    """
-    last_k = ((end - start).days - (min_history - 1)) // step_days
-    ahead = F.datediff(F.lit(end), F.col("date"))
-    k_max = F.least(F.floor(ahead / step_days), F.lit(last_k)).cast("int")
-    k_min = F.greatest(F.ceil((ahead - (window_days - 1)) / step_days), F.lit(0)).cast("int")
-    ks = F.when(k_min <= k_max, F.sequence(k_min, k_max)).otherwise(F.array().cast("array<int>"))
-    return (zip_counts.select("zip", "date", "y", F.explode(ks).alias("k"))
-            .select("zip", F.date_sub(F.lit(end), F.col("k") * step_days).alias("as_of"),
-                    "date", "y"))
-
-
-def as_of_blocks(zip_counts: DataFrame, end: _dt.date, step_days: int, window_days: int,
-                 min_history: int, start: _dt.date, block: int) -> DataFrame:
-    """Each (zip, date, y) copied into every block of ``block`` consecutive as-of
-    dates whose windows hold it, tagged with the block number.
-
-    As-of date k (counting back from ``end``) falls in block k // block.  A
-    block's rows are the union of its windows, so a day is copied about
-    (window_days + (block - 1) * step_days) / (block * step_days) times on
-    average instead of once per window.
-    """
-    last_k = ((end - start).days - (min_history - 1)) // step_days
-    ahead = F.datediff(F.lit(end), F.col("date"))
-    k_max = F.least(F.floor(ahead / step_days), F.lit(last_k)).cast("int")
-    k_min = F.greatest(F.ceil((ahead - (window_days - 1)) / step_days), F.lit(0)).cast("int")
-    blocks = F.when(k_min <= k_max, F.sequence(F.floor(k_min / block).cast("int"),
-                                               F.floor(k_max / block).cast("int"))
-                    ).otherwise(F.array().cast("array<int>"))
-    return zip_counts.select("zip", "date", "y", F.explode(blocks).alias("block"))
-
-
-def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step_days: int = 28,
-                     window_days: int = 365, min_history: int = 90, report_days: int = 7,
-                     block: int = 12, **params) -> DataFrame:
-    """One fit per zip and as-of date from the counts up to that date only.
-
-    Each fit reports its last ``report_days`` days: the days a run made on
-    that as-of date would act on.  Rows are shuffled once per block of
-    ``block`` as-of dates (keyed by zip and block) rather than once per
-    window; a task then fits the block's windows one after another, each on
-    its own slice of the zip's days.  A group holds at most
-    ``window_days + (block - 1) * step_days`` rows whatever the data size.
+    As-of dates run back from ``end`` every ``step_days`` while at least ``min_history``
+    days precede them.  Each fit reports its last ``report_days`` days: the days a run
+    made on that as-of date would act on.  A task holds one zip's daily counts, one
+    number a day however many cases it has, and fits the dates in order, each from the
+    coefficients of the one before.
     """
-    last_k = ((end - start).days - (min_history - 1)) // step_days
-    rows = as_of_blocks(zip_counts, end, step_days, window_days, min_history, start, block)
     schema = _schema(["zip", "as_of"], {"zip": "string", "as_of": "date"})
-    epoch = _dt.date(1970, 1, 1)
+    runs = max(((end - start).days - (min_history - 1)) // step_days + 1, 0)
+    as_of_dates = [end - _dt.timedelta(days=k * step_days) for k in reversed(range(runs))]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(pdf["block"].iloc[0])
-        zip_code = pdf["zip"].iloc[0]
-        # Convert the dates once per block; every window is a slice of them.
+        pdf = pdf.sort_values("date")
         dates = np.asarray(pdf["date"], dtype="datetime64[D]")
         series = pd.DataFrame({"date": dates, "y": pdf["y"].to_numpy()})
-        days = dates.astype(np.int64)
-        outs = []
-        for k in range(b * block, min((b + 1) * block, last_k + 1)):
-            as_of = end - _dt.timedelta(days=k * step_days)
-            hi = (as_of - epoch).days
-            keep = (days > hi - window_days) & (days <= hi)
-            if not keep.any():
+        outs, earlier = [], {}
+        for as_of in as_of_dates:
+            n = int(np.searchsorted(dates, np.datetime64(as_of), "right"))
+            if not n:
                 continue
-            fitted = fit_one(series.loc[keep], **params).iloc[-report_days:]
+            fitted = fit_one(series.iloc[:n], earlier=earlier, **params).iloc[-report_days:]
             fitted.insert(0, "as_of", as_of)
-            fitted.insert(0, "zip", zip_code)
+            fitted.insert(0, "zip", pdf["zip"].iloc[0])
             outs.append(fitted)
         if not outs:
             return pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
         return pd.concat(outs, ignore_index=True)
 
-    return (rows.repartition(fit_partitions(rows.sparkSession), "zip", "block")
-            .groupBy("zip", "block").applyInPandas(run, schema)
+    return (zip_counts.select("zip", "date", "y")
+            .repartition(fit_partitions(zip_counts.sparkSession), "zip")
+            .groupBy("zip").applyInPandas(run, schema)
             .withColumn("dow", iso_dow(F.col("date")).cast("int")))
 
 
@@ -293,8 +263,8 @@ def run_alerts(runs: DataFrame, cut: float = ALERT_PROBABILITY) -> DataFrame:
     probability that the day's shock is positive, ``peak_date`` the day
     holding it (the later day on a tie) and ``peak_shock`` its multiplier;
     ``observed`` and ``baseline`` sum the counts and the shock-free
-    expectations; ``days_above_band`` counts days whose count exceeds the
-    upper band.  ``alert_class``: 'High excess' when the probability reaches
+    expectations; ``days_above_band`` counts days above the upper band for
+    ordinary counts.  ``alert_class``: 'High excess' when the probability reaches
     ``cut`` and some day is above the band, 'Any excess' when only the
     probability reaches it, else 'Watch' (a run with no shock estimate, such
     as an all-zero window, is 'Watch').  One grouped aggregate with map-side
@@ -305,7 +275,7 @@ def run_alerts(runs: DataFrame, cut: float = ALERT_PROBABILITY) -> DataFrame:
     per = runs.groupBy("zip", "as_of").agg(
         F.max("pr_shock_gt0").alias("max_pr_shock_gt0"), peak.alias("_peak"),
         F.sum("y").cast("long").alias("observed"), F.sum("baseline").alias("baseline"),
-        F.count_if(F.col("y") > F.col("hi")).cast("long").alias("days_above_band"))
+        F.count_if(F.col("y") > F.col("count_hi")).cast("long").alias("days_above_band"))
     reached = F.coalesce(F.col("max_pr_shock_gt0") >= cut, F.lit(False))
     klass = (F.when(reached & (F.col("days_above_band") > 0), "High excess")
              .when(reached, "Any excess").otherwise("Watch"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.operators.ranking import dense_positions, prefix_sums
-from fieldlens.operators.sizing import broadcast_if_small
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -50,7 +49,7 @@ def kernel_density(scored: DataFrame, grid_step: float = 0.01, grid_max: float =
     steps = int(round(grid_max / grid_step))
     grid = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_i")
     z = (F.col("g") - F.col("score")) / F.col("bw")
-    return (counts.join(broadcast_if_small(bw), keys)
+    return (counts.join(bw, keys)
             .select(*keys, "score", "c", "n", "bw", grid)
             .withColumn("g", F.round(F.col("_i") * grid_step, 10))
             .groupBy(*keys, "g", "bw", "n")
@@ -65,7 +64,7 @@ def density_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
     rng = kept.groupBy("model_id").agg(F.min("score").alias("_min"), F.max("score").alias("_max"))
     w = F.when(F.col("_max") > F.col("_min"), (F.col("_max") - F.col("_min")) / bins).otherwise(1.0)
     counts = kept.groupBy("model_id", "group", "score").agg(F.count("*").alias("c"))
-    binned = (counts.join(broadcast_if_small(rng), "model_id").withColumn("w", w)
+    binned = (counts.join(rng, "model_id").withColumn("w", w)
               .withColumn("bin", F.least(F.lit(bins), F.floor((F.col("score") - F.col("_min"))
                                                              / F.col("w")).cast("int") + 1)))
     per = binned.groupBy("model_id", "group", "bin", "_min", "w").agg(F.sum("c").alias("count"))
@@ -96,7 +95,7 @@ def cumulative_histogram(scored: DataFrame, step: int = 100, bins: int = 30,
     sizes = kept.groupBy("model_id").agg(F.count("*").alias("n"))
     last_block = F.ceil(F.col("n") / step).cast("long")
     first = blocks.groupBy("model_id", "bin").agg(F.min("block").alias("_first"))
-    dense = (first.join(broadcast_if_small(sizes), "model_id")
+    dense = (first.join(sizes, "model_id")
              .select("model_id", "bin", "n",
                      F.explode(F.sequence(F.col("_first"), last_block)).alias("block")))
     filled = (dense.join(blocks, ["model_id", "bin", "block"], "left")

@@ -16,9 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.functions import probit, softplus, type7_quantile
+from fieldlens.functions import probit, softplus, grid_quantile, quantile_grid
 from fieldlens.operators.ranking import prefix_sums
-from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
 from fieldlens.session import cut_lineage
 
 ALL_GROUP = "all"
@@ -68,7 +67,7 @@ def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
     counts = score_counts(scored)
     totals = (counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
               .filter((F.col("P") > 0) & (F.col("N") > 0)))
-    kept = counts.join(broadcast_if_small(totals), keys)
+    kept = counts.join(totals, keys)
     cum = prefix_sums(kept, keys, "score", ["pos", "neg"], buckets, with_next=True)
     threshold = F.when(F.col("next_score").isNull(), F.lit(POS_INF)).otherwise(
         (F.col("score") + F.col("next_score")) / 2.0)
@@ -83,12 +82,13 @@ def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
 def smooth_roc(roc: DataFrame) -> DataFrame:
     """Binormal line per curve: OLS of probit(specificity) on probit(sensitivity)
     over interior points; null coefficients with fewer than two distinct x."""
-    inner = roc.filter((F.col("sensitivity") > 0) & (F.col("sensitivity") < 1)
-                       & (F.col("specificity") > 0) & (F.col("specificity") < 1))
-    xy = inner.select("model_id", "group", probit(F.col("sensitivity")).alias("x"),
-                      probit(F.col("specificity")).alias("y"))
+    inner = ((F.col("sensitivity") > 0) & (F.col("sensitivity") < 1)
+             & (F.col("specificity") > 0) & (F.col("specificity") < 1))
+    # A curve without such points keeps its row, with n = 0.
+    xy = roc.select("model_id", "group", F.when(inner, probit(F.col("sensitivity"))).alias("x"),
+                    F.when(inner, probit(F.col("specificity"))).alias("y"))
     fit = xy.groupBy("model_id", "group").agg(
-        F.count("*").alias("n"), F.covar_pop("x", "y").alias("_c"), F.var_pop("x").alias("_v"),
+        F.count("x").alias("n"), F.covar_pop("x", "y").alias("_c"), F.var_pop("x").alias("_v"),
         F.avg("x").alias("_mx"), F.avg("y").alias("_my"), F.min("x").alias("_lo"),
         F.max("x").alias("_hi"))
     slope = F.when(F.col("_hi") > F.col("_lo"), F.col("_c") / F.col("_v"))
@@ -125,12 +125,18 @@ def equalize_thresholds(scored: DataFrame, anchor: str = "male", cut: float = 0.
     sensitivity at ``cut``; a tie takes the higher threshold."""
     roc = roc_curve(scored, buckets)
     anchor_curves = roc.filter(F.col("group") == anchor).select("model_id").distinct()
-    target = (operating_points(scored, default=cut).filter(F.col("group") == anchor)
-              .select("model_id", F.col("sensitivity").alias("target_tpr"))
+    points = operating_points(scored, default=cut)
+    target = (points.filter(F.col("group") == anchor)
+              .select("model_id", F.col("sensitivity").alias("target_tpr"), F.col("tp").alias("_tp"),
+                      (F.col("tp") + F.col("fn")).alias("_p"))
               .join(anchor_curves, "model_id", "left_semi"))
+    positives = points.select("model_id", "group", (F.col("tp") + F.col("fn")).alias("_own"))
     finite = roc.filter((F.col("group") != ALL_GROUP) & (F.abs(F.col("threshold")) != POS_INF))
-    cand = finite.join(broadcast_if_small(target), "model_id")
-    rank = F.struct(F.abs(F.col("sensitivity") - F.col("target_tpr")), -F.col("threshold"))
+    cand = finite.join(positives, ["model_id", "group"]).join(target, "model_id")
+    # Rates are compared as fractions of counts: rounding must not decide a tie.
+    hits = F.round(F.col("sensitivity") * F.col("_own")).cast("decimal(19,0)")
+    gap = F.abs(hits * F.col("_p") - F.col("_tp").cast("decimal(19,0)") * F.col("_own"))
+    rank = F.struct(gap, -F.col("threshold"))
     best = cand.groupBy("model_id", "group", "target_tpr").agg(
         F.min_by(F.struct("threshold", "sensitivity", "specificity"), rank).alias("b"))
     return best.select("model_id", "group", "target_tpr", F.col("b.threshold").alias("threshold"),
@@ -174,7 +180,7 @@ def _rank_levels(rows: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     values = rows.groupBy(*keys, "x").agg(F.count("*").alias("c"))
     cum = prefix_sums(values, keys, "x", ["c"], buckets)
     sizes = values.groupBy(*keys).agg(F.sum("c").alias("n"))
-    ranked = (cum.join(broadcast_if_small(sizes), keys)
+    ranked = (cum.join(sizes, keys)
               .withColumn("_before", F.col("cum_c") - F.col("c")))
     mean_rank = F.col("_before") + (F.col("c") + 1) / 2.0
     levels = ranked.withColumn("u", F.when(F.col("n") == 1, F.lit(0.5)).otherwise(
@@ -199,8 +205,8 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
     order_stats = ranked.select(
         "model_id", F.col("group").alias("g"), "x",
         F.explode(F.sequence(F.col("_before") + 1, F.col("cum_c"))).alias("pos"))
-    others = bounded_broadcast(sizes.select("model_id", F.col("group").alias("g"),
-                                            F.col("n").alias("n_g")))
+    others = sizes.select("model_id", F.col("group").alias("g"),
+                                            F.col("n").alias("n_g"))
     h = (F.col("n_g") - 1) * F.col("u")
     asks = (levels.select("model_id", "group", "x", "u").join(others, "model_id")
             .withColumn("_h", h).withColumn("_lo", F.floor(F.col("_h")).cast("long"))
@@ -221,33 +227,23 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
 
 
 def feature_repair_approx(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
-                          grid: int = 1000, accuracy: int = 100_000,
-                          exact_max: int = 1001, buckets: int = 64) -> DataFrame:
+                          grid: int = 1000, accuracy: int = 100_000, buckets: int = 64) -> DataFrame:
     """The same repair with each group's quantile function from a bounded summary.
 
-    Levels u are exact mean ranks from bucketed running sums over distinct
-    values (no group is gathered).  Each group's quantile function is a
-    sorted array read with the type-7 rule: its sorted values when it has
-    at most ``exact_max`` rows, else ``grid + 1`` approximate quantiles at
-    levels 0, 1/grid, ..., 1 (rank error about 1/accuracy), so the per-model
-    broadcast holds at most max(exact_max, grid + 1) values per group, however
-    many rows a group has.  The median over groups is taken once per
-    distinct value and joined back to the rows.
+    Levels u are exact mean ranks from bucketed running sums over distinct values (no
+    group is gathered).  Each group's quantile function is read from ``grid + 1``
+    approximate quantiles, whatever the group's size.  The median over groups is taken
+    once per distinct value and joined back to the rows.
     """
     rows = _first_feature(scored)
     keys = ["model_id", "group"]
     levels, sizes = _rank_levels(rows, buckets)
-    small = sizes.filter(F.col("n") <= exact_max).select(*keys)
-    exact = (rows.join(bounded_broadcast(small), keys, "left_semi").groupBy(*keys)
-             .agg(F.array_sort(F.collect_list("x")).alias("qs")))
-    probs = [i / grid for i in range(grid + 1)]
-    approx = (rows.join(bounded_broadcast(small), keys, "left_anti").groupBy(*keys)
-              .agg(F.percentile_approx("x", probs, accuracy).alias("qs")))
-    per_model = exact.unionByName(approx).groupBy("model_id").agg(
-        F.collect_list(F.struct("group", "qs")).alias("all_qs"))
-    m = _median(F.transform("all_qs", lambda g: type7_quantile(g["qs"], F.col("u"))))
-    medians = (levels.select(*keys, "x", "u").join(bounded_broadcast(per_model), "model_id")
-               .select(*keys, "x", m.alias("m")))
+    curves = rows.groupBy(*keys).agg(
+        F.percentile_approx("x", quantile_grid(grid), accuracy).alias("qs"), F.count("*").alias("n"))
+    per_model = curves.groupBy("model_id").agg(F.collect_list(F.struct("qs", "n")).alias("all_qs"))
+    m = _median(F.transform("all_qs", lambda g: grid_quantile(g["qs"], g["n"], F.col("u"))))
+    medians = levels.select(*keys, "x", "u").join(per_model, "model_id").select(
+        *keys, "x", m.alias("m"))
     return _repair_levels(rows.join(medians, keys + ["x"]), lams)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions import first_matching_rule, person_key, squish, strip_url_prefix
 from fieldlens.operators.ranking import sorted_positions
-from fieldlens.operators.sizing import bounded_broadcast, broadcast_if_small
 from fieldlens.session import cut_lineage
 
 # Default ego of the works-based network.
@@ -114,9 +113,9 @@ def works_listing(works: DataFrame, egos: DataFrame) -> DataFrame:
     the result, the same as over the whole table.
     """
     ids = (works.select("id", F.explode("authorships.author.id").alias("author_id"))
-           .join(bounded_broadcast(egos), F.col("author_id") == F.col("ego"), "left_semi")
+           .join(F.broadcast(egos), F.col("author_id") == F.col("ego"), "left_semi")
            .select("id").distinct())
-    return works.join(broadcast_if_small(ids), "id", "left_semi")
+    return works.join(ids, "id", "left_semi")
 
 
 def ego_scope(flat: DataFrame, mentions: DataFrame, egos: DataFrame | None) -> DataFrame:
@@ -128,7 +127,7 @@ def ego_scope(flat: DataFrame, mentions: DataFrame, egos: DataFrame | None) -> D
     if egos is None:
         return included.select(F.lit("").alias("ego"), "work_id")
     listing = (mentions.select("work_id", "author_id")
-               .join(bounded_broadcast(egos), F.col("author_id") == F.col("ego"))
+               .join(F.broadcast(egos), F.col("author_id") == F.col("ego"))
                .select("ego", "work_id").distinct())
     return listing.join(included, "work_id", "left_semi")
 
@@ -178,7 +177,7 @@ def _chunked(membership: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFra
     big = (sizes.filter(F.col("n") > chunk_rows)
            .select("ego", "work_id",
                    F.ceil(F.col("n") / F.lit(chunk_rows)).cast("int").alias("chunks")))
-    tagged = (membership.join(broadcast_if_small(big), ["ego", "work_id"], "left")
+    tagged = (membership.join(big, ["ego", "work_id"], "left")
               .withColumn("chunks", F.coalesce(F.col("chunks"), F.lit(1))))
     left = tagged.withColumn("chunk", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int"))
     right = tagged.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -339,7 +338,7 @@ def text_network(pubs: DataFrame, ego_keys: Sequence[str] = DEFAULT_TEXT_EGO_KEY
                  k: int = 20) -> dict[str, DataFrame]:
     """The text-based network among the ``k`` most frequent co-authors."""
     sm = text_mentions(pubs, ego_keys)
-    members = bounded_broadcast(top_members(sm, k))
+    members = F.broadcast(top_members(sm, k))
     membership = restrict_to_members(sm, members)
     links = link_weights(membership)
     names = canonical_names(sm.join(members.select("ego", "key"), ["ego", "key"], "left_semi"),

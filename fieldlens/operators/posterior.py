@@ -20,8 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.functions import iso_dow, log_gamma, sigmoid
-from fieldlens.operators.sizing import broadcast_if_small
+from fieldlens.functions import grid_quantile, iso_dow, log_gamma, quantile_grid, sigmoid
 from fieldlens.sources.schemas import DRAW_ARRAYS, DRAW_SCALARS
 
 SEASON_PERIOD = 365.0
@@ -142,9 +141,9 @@ def observed_counts(terms: DataFrame, zip_counts: DataFrame, draws: DataFrame) -
     """Terms with y, the zip's count on the day (0 if none).  Only the zips
     of the fits are kept from the count table before the join."""
     wanted = draws.select(F.col("series").alias("zip")).distinct()
-    counts = zip_counts.join(broadcast_if_small(wanted), "zip", "left_semi")
+    counts = zip_counts.join(wanted, "zip", "left_semi")
     obs = counts.select(F.col("zip").alias("series"), "date", F.col("y").alias("_y"))
-    return (terms.join(broadcast_if_small(obs), ["series", "date"], "left")
+    return (terms.join(obs, ["series", "date"], "left")
             .withColumn("y", F.coalesce(F.col("_y"), F.lit(0)).cast("double")).drop("_y"))
 
 
@@ -214,30 +213,23 @@ def long_draws(draws: DataFrame) -> DataFrame:
 
 
 def summarize(draws: DataFrame, exact: bool = True, accuracy: int = 10_000,
-              exact_max: int = 10_000) -> DataFrame:
+              grid: int = 200) -> DataFrame:
     """Mean and 5% / 95% quantiles of every parameter element per fit.
 
-    ``exact`` uses Spark's exact percentile (linear between order statistics)
-    for every fit.  Otherwise fits with more than ``exact_max`` draws use
-    ``percentile_approx``, whose memory per group is bounded however many
-    draws there are; smaller fits keep the exact percentile, since an
-    approximate quantile of a few draws is one of the draws themselves.
+    ``exact`` uses Spark's exact percentile (linear between order statistics).
+    Otherwise quantiles are read from ``grid + 1`` approximate ones, whose memory per
+    group is bounded however many draws there are.
     """
-    long = long_draws(draws)
-    exact_q = F.percentile("value", F.array(F.lit(0.05), F.lit(0.95)))
-
-    def agg(df, q):
-        out = df.groupBy("fit_id", "variable").agg(F.avg("value").alias("mean"), q.alias("_q"))
-        return out.select("fit_id", "variable", "mean", F.col("_q")[0].alias("q5"),
-                          F.col("_q")[1].alias("q95"))
-
+    groups = long_draws(draws).groupBy("fit_id", "variable")
     if exact:
-        return agg(long, exact_q)
-    sizes = draws.groupBy("fit_id").agg(F.count("*").alias("n"))
-    large = broadcast_if_small(sizes.filter(F.col("n") > exact_max).select("fit_id"))
-    approx_q = F.percentile_approx("value", [0.05, 0.95], accuracy)
-    return (agg(long.join(large, "fit_id", "left_anti"), exact_q)
-            .unionByName(agg(long.join(large, "fit_id", "left_semi"), approx_q)))
+        out = groups.agg(F.avg("value").alias("mean"),
+                         F.percentile("value", F.array(F.lit(0.05), F.lit(0.95))).alias("_q"))
+        low, high = F.col("_q")[0], F.col("_q")[1]
+    else:
+        out = groups.agg(F.avg("value").alias("mean"), F.count("value").alias("_n"),
+                         F.percentile_approx("value", quantile_grid(grid), accuracy).alias("_q"))
+        low, high = (grid_quantile(F.col("_q"), F.col("_n"), p) for p in (0.05, 0.95))
+    return out.select("fit_id", "variable", "mean", low.alias("q5"), high.alias("q95"))
 
 
 def exceedance(draws: DataFrame, window_days: int = 7, cuts=(1.10, 1.25)) -> DataFrame:
@@ -260,6 +252,6 @@ def exceedance(draws: DataFrame, window_days: int = 7, cuts=(1.10, 1.25)) -> Dat
 
     ramps = draws.withColumn("_d", d).groupBy("fit_id").agg(
         *[share_above(c).alias(n) for c, n in zip(cuts, names)])
-    return (per_day.join(broadcast_if_small(ramps), "fit_id")
+    return (per_day.join(ramps, "fit_id")
             .select("fit_id", "date", "pr_gt0", "pr_gt1", "pr_gt2", "max_gt0_last7",
                     "max_gt2_last7", *names))

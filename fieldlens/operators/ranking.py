@@ -4,7 +4,7 @@ A running sum over a key's rows in value order is usually a window
 partitioned by the key.  With few keys (a handful of models or groups, one
 of them holding a third of all rows) that window runs in a few tasks.  Here
 each key's values are cut into range buckets at approximate quantile edges
-(one small aggregate, broadcast), every bucket is summed, the bucket totals
+(one small aggregate), every bucket is summed, the bucket totals
 are turned into offsets (a window over at most ``buckets`` rows per key),
 and the running sum inside a bucket is a window partitioned by key and
 bucket.  Equal values always fall into the same bucket, so the result is
@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import (BROADCAST_MAX_ROWS, broadcast_if_small,
-                                        broadcast_with_count)
 from fieldlens.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
@@ -39,7 +37,6 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
     keys = list(keys)
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("_edges"))
-    edges, n_keys = broadcast_with_count(edges)
     value = F.col(order)
     tagged = (df.join(edges, keys)
               .withColumn("_b", F.size(F.filter("_edges", lambda e: e < value)))
@@ -54,9 +51,6 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
         F.lead("_bmin").over(following).alias("_next_bucket_min"))
     inside = Window.partitionBy(*keys, "_b").orderBy(order)
-    # At most ``buckets`` offset rows per key: the key count bounds this side.
-    if n_keys * buckets <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
     out = tagged.join(offsets, keys + ["_b"])
     out = out.withColumns({f"cum_{w}": F.col(f"_o_{w}") + F.sum(w).over(inside) for w in weights})
     if with_next:
@@ -86,7 +80,7 @@ def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     index inside the partition, the frame is checkpointed so those indexes
     stay fixed, and a row's global position is the row count of the earlier
     partitions (a table of one row per partition) plus its own index.  A
-    key's first global position (one row per key, size-checked broadcast)
+    key's first global position (one row per key)
     turns that into the position within the key.  ``order`` must make rows
     of a key unique (end it with an id) for the positions to be stable.
     """
@@ -101,6 +95,6 @@ def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     placed = (tagged.join(F.broadcast(offsets), "_pid")
               .withColumn("_g", F.col("_off") + local))
     first = placed.groupBy(*keys).agg(F.min("_g").alias("_first"))
-    return (placed.join(broadcast_if_small(first), keys)
+    return (placed.join(first, keys)
             .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
             .drop("_pid", "_mid", "_off", "_g", "_first"))

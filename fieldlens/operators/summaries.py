@@ -16,7 +16,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.operators.sizing import broadcast_if_small
 
 DEFAULT_ORIGIN = _dt.date(2022, 7, 20)
 
@@ -175,6 +174,6 @@ def track_changes(summary: DataFrame, origin: _dt.date = DEFAULT_ORIGIN,
     cp = select_changepoint(summary, origin).select(
         "series", "id", F.col("date_mean").alias("cp_mean"), F.col("date_lo").alias("cp_lo"),
         F.col("date_hi").alias("cp_hi"))
-    return (packed.join(broadcast_if_small(as_of), ["series", "id"], "left")
+    return (packed.join(as_of, ["series", "id"], "left")
             .join(cp, ["series", "id"], "left")
             .select("series", "id", "as_of", "dates", "multiplier", "cp_mean", "cp_lo", "cp_hi"))

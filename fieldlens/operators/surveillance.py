@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions import lenient_date, lenient_double, pad_code, utc_date
-from fieldlens.operators.sizing import broadcast_if_small
 
 DATE_COLUMNS = ["end_date", "anchor_date", "first_detection_date",
                 "first_excess_gt0_90_date_last7", "first_excess_gt2_80_date_last7",
@@ -96,7 +95,7 @@ def zip_dimension(regions: DataFrame) -> DataFrame:
 
 def enrich_regions(panel: DataFrame, dim: DataFrame) -> DataFrame:
     """Left join of city and county by zip; unmatched zips keep null attributes."""
-    return panel.join(broadcast_if_small(dim.select("zip", "major_city", "county")), "zip", "left")
+    return panel.join(dim.select("zip", "major_city", "county"), "zip", "left")
 
 
 def build_panel(raw_signals: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
@@ -114,7 +113,7 @@ def drawable_zips(shapes: DataFrame) -> DataFrame:
 
 def coverage_by_date(panel: DataFrame, drawable: DataFrame) -> DataFrame:
     """Per model and run date: panel rows, and rows whose zip has a boundary."""
-    flagged = panel.join(broadcast_if_small(drawable.withColumn("_shape", F.lit(True))), "zip",
+    flagged = panel.join(drawable.withColumn("_shape", F.lit(True)), "zip",
                          "left")
     return (flagged.groupBy("model_id", "end_date")
             .agg(F.count("*").alias("rows"), F.count("_shape").alias("mapped")))
@@ -122,7 +121,7 @@ def coverage_by_date(panel: DataFrame, drawable: DataFrame) -> DataFrame:
 
 def unmatched_zips(panel: DataFrame, drawable: DataFrame) -> DataFrame:
     return (panel.select("zip").distinct()
-            .join(broadcast_if_small(drawable), "zip", "left_anti"))
+            .join(drawable, "zip", "left_anti"))
 
 
 def probe_days(panel: DataFrame, start: _dt.date, end: _dt.date,
@@ -181,7 +180,7 @@ def recent_county_cases(events: DataFrame, dim: DataFrame, run_days: DataFrame,
     ``days`` days ending each run date, for the (county, end_date) pairs asked.
 
     Events are first cut to the run window (a pushed-down timestamp range),
-    mapped to their county through the broadcast zip dimension, reduced to
+    mapped to their county through the zip dimension, reduced to
     distinct (county, event_id, day) and fanned out to the ``days`` run dates
     each onset counts for.  The distinct count is exact: a case with onsets
     on two days in one window still counts once.
@@ -189,17 +188,17 @@ def recent_county_cases(events: DataFrame, dim: DataFrame, run_days: DataFrame,
     bounds = run_days.agg(F.min("end_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return run_days.select("county", "end_date", F.lit(0).cast("long").alias("cases")).limit(0)
-    lo = _dt.datetime.combine(bounds["lo"] - _dt.timedelta(days=days - 1), _dt.time())
-    hi = _dt.datetime.combine(bounds["hi"] + _dt.timedelta(days=1), _dt.time())
+    lo = _dt.datetime.combine(bounds["lo"] - _dt.timedelta(days=days - 1), _dt.time(), _dt.UTC)
+    hi = _dt.datetime.combine(bounds["hi"] + _dt.timedelta(days=1), _dt.time(), _dt.UTC)
     cut = events.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
                         & F.col("zip").isNotNull())
-    zips = broadcast_if_small(dim.filter(F.col("county").isNotNull()).select("zip", "county"))
+    zips = dim.filter(F.col("county").isNotNull()).select("zip", "county")
     onsets = (cut.select(pad_code(F.col("zip"), 5).alias("zip"), "event_id",
                          utc_date(F.col("event_ts")).alias("day"))
               .join(zips, "zip").select("county", "event_id", "day").distinct())
     fanned = (onsets.withColumn("end_date", F.explode(F.sequence(
         F.col("day"), F.date_add(F.col("day"), days - 1))))
-        .join(broadcast_if_small(run_days.select("county", "end_date").distinct()),
+        .join(run_days.select("county", "end_date").distinct(),
               ["county", "end_date"], "left_semi"))
     return (fanned.select("county", "end_date", "event_id").distinct()
             .groupBy("county", "end_date").agg(F.count("*").alias("cases")))
@@ -208,7 +207,7 @@ def recent_county_cases(events: DataFrame, dim: DataFrame, run_days: DataFrame,
 def county_rollup(panel: DataFrame, dim: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
     with_geo = (panel.filter(F.col("county").isNotNull()).select("model_id", "end_date", "county",
                                                                  "zip", "score")
-                .join(broadcast_if_small(dim.select("zip", "lat", "lng")), "zip", "left"))
+                .join(dim.select("zip", "lat", "lng"), "zip", "left"))
     agg = (with_geo.groupBy("model_id", "end_date", "county")
            .agg(F.count("*").alias("zips"), F.avg("score").alias("mean_score"),
                 F.avg("lat").alias("lat"), F.avg("lng").alias("lng")))

@@ -34,24 +34,22 @@ def fit_baselines(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return bl.fit_baselines(cnt.zip_daily(_counts(spark, data_dir)), **params)
 
 
-def prospective_runs(spark: SparkSession, data_dir: str, step_days: int = 28,
-                     window_days: int = 365, **params) -> DataFrame:
+def prospective_runs(spark: SparkSession, data_dir: str, step_days: int = 7,
+                     **params) -> DataFrame:
     """Baseline fits for every zip and as-of date, each from counts up to that date."""
     return bl.prospective_runs(cnt.zip_daily(_counts(spark, data_dir)), cnt.SPAN_START,
-                               cnt.SPAN_END, step_days=step_days, window_days=window_days,
-                               **params)
+                               cnt.SPAN_END, step_days=step_days, **params)
 
 
-def baseline_alerts(spark: SparkSession, data_dir: str, step_days: int = 28,
-                    window_days: int = 365, **params) -> DataFrame:
+def baseline_alerts(spark: SparkSession, data_dir: str, step_days: int = 7,
+                    **params) -> DataFrame:
     """The signal of every prospective run per zip and as-of date, with city and county.
 
     Turns the baseline fits into the alert view a surveillance panel shows:
     the largest recent shock probability, its day and multiplier, observed
     against baseline counts and an alert class.
     """
-    runs = prospective_runs(spark, data_dir, step_days=step_days, window_days=window_days,
-                            **params)
+    runs = prospective_runs(spark, data_dir, step_days=step_days, **params)
     dim = sv.zip_dimension(read_table(spark, data_dir, "regions"))
     return sv.enrich_regions(bl.run_alerts(runs), dim).select(
         "zip", "as_of", "max_pr_shock_gt0", "peak_date", "peak_shock", "observed", "baseline",

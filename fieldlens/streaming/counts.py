@@ -67,6 +67,11 @@ def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFra
     return None if df is None else df.filter(F.col("batch") < batch_id)
 
 
+def _utc_day(moment: _dt.datetime) -> _dt.date:
+    """UTC date of a timestamp that Spark handed over in the local time zone."""
+    return moment.astimezone(_dt.UTC).date()
+
+
 class DailyCountWriter:
     """The ``foreachBatch`` step; ``root`` is a shared folder owned by this stream."""
 
@@ -107,8 +112,8 @@ class DailyCountWriter:
         if top is not None:
             # Days wholly before the new watermark are closed: no row for them
             # can be on time any more.
-            closed_to = (top - self.delay).date()
-            closed_from = None if watermark is None else watermark.date()
+            closed_to = _utc_day(top - self.delay)
+            closed_from = None if watermark is None else _utc_day(watermark)
             incs = _before(spark, self.root, "increments", batch_id + 1)
             if incs is not None:
                 newly = incs.filter(F.col("date") < F.lit(closed_to))

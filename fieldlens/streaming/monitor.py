@@ -1,12 +1,12 @@
 """Rolling monitoring KPIs maintained as daily model rows arrive.
 
 A stateful ``applyInPandasWithState`` step keyed by series keeps that
-series' recent days (deduplicated, in date order).  When rows arrive, the
+series' days (deduplicated, in date order).  When rows arrive, the
 KPIs of every day whose frames they touch are recomputed and emitted in
 date order with a version number; the result is the emitted rows resolved
-per (series, date), the latest version winning.  Rows may arrive out of
-date order; a row older than the kept history (``keep_days`` before the
-newest day) is counted in ``late_rows`` of the state and otherwise ignored.
+per (series, date), the latest version winning.  Rows may arrive in any date
+order, however late: the state keeps every day of a series, which adds one
+short row a day.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from fieldlens.sources.schemas import MONITOR_DAILY
 FIELDS = ["anomaly_prob", "drift", "gap", "observed", "latent"]
 OUTPUT = "series string, date date, composite double, level string, trend_shift double, " \
          "dispersion double, version long"
-STATE = "days string, version long, late_rows long"
+STATE = "days string, version long"
 
 
 def _frame_mean(values: np.ndarray, lo: int, hi: int) -> float:
@@ -36,15 +36,20 @@ def _frame_mean(values: np.ndarray, lo: int, hi: int) -> float:
     return float(part.mean()) if part.size else float("nan")
 
 
-def kpi_rows(days: pd.DataFrame, profile: str, frame: int = 7, history: int = 21) -> pd.DataFrame:
-    """KPIs of every day of one series (days sorted by date), as the batch job defines them."""
+def kpi_rows(days: pd.DataFrame, profile: str, frame: int = 7, history: int = 21,
+             rows: np.ndarray | None = None) -> pd.DataFrame:
+    """KPIs of one series' days (sorted by date), as the batch job defines them.
+
+    ``rows`` picks the positions to compute; all by default.
+    """
+    rows = np.arange(len(days)) if rows is None else rows
     cuts, limit = mon.profile(profile)
     watch, warning, action = cuts
     a, d, g = (days[c].to_numpy(dtype=float) for c in ("anomaly_prob", "drift", "gap"))
     obs, lat = days["observed"].to_numpy(dtype=float), days["latent"].to_numpy(dtype=float)
     resid = np.abs(obs - lat)
     out = []
-    for i in range(len(days)):
+    for i in rows.tolist():
         a7, d7, g7 = (_frame_mean(v, i - frame + 1, i + 1) for v in (a, d, g))
         m7 = _frame_mean(obs, i - frame + 1, i + 1)
         m21 = _frame_mean(obs, i - frame - history + 1, i - frame + 1)
@@ -60,55 +65,46 @@ def kpi_rows(days: pd.DataFrame, profile: str, frame: int = 7, history: int = 21
         out.append((comp, level, None if np.isnan(trend) else trend,
                     None if np.isnan(disp) else disp))
     res = pd.DataFrame(out, columns=["composite", "level", "trend_shift", "dispersion"])
-    res.insert(0, "date", days["date"].to_numpy())
+    res.insert(0, "date", days["date"].to_numpy()[rows])
     return res
 
 
-def _update(profile: str, keep_days: int, frame: int, history: int):
+def _update(profile: str, frame: int, history: int):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (series,) = key
-        if state.exists:
-            days_json, version, late = state.get
-            known = pd.DataFrame(json.loads(days_json), columns=["date"] + FIELDS)
-            known["date"] = pd.to_datetime(known["date"]).dt.date
-        else:
-            known, version, late = pd.DataFrame(columns=["date"] + FIELDS), 0, 0
+        days_json, version = state.get if state.exists else ("[]", 0)
+        known = pd.DataFrame(json.loads(days_json), columns=["date"] + FIELDS)
+        known["date"] = pd.to_datetime(known["date"]).dt.date
         incoming = pd.concat(list(batches), ignore_index=True)[["date"] + FIELDS]
-        newest_known = known["date"].max() if len(known) else None
-        if newest_known is not None:
-            too_old = incoming["date"] < newest_known - pd.Timedelta(days=keep_days)
-            late += int(too_old.sum())
-            incoming = incoming[~too_old]
         fresh = incoming[~incoming["date"].isin(set(known["date"]))].drop_duplicates("date")
         if fresh.empty:
-            state.update((days_json if state.exists else "[]", version, late))
+            state.update((days_json, version))
             return
         parts = [known, fresh] if len(known) else [fresh]
         merged = (pd.concat(parts, ignore_index=True).sort_values("date")
                   .reset_index(drop=True))
         for c in FIELDS:
             merged[c] = pd.to_numeric(merged[c], errors="coerce").astype(float)
-        kpis = kpi_rows(merged, profile, frame, history)
-        first_changed = fresh["date"].min()
-        emit = kpis[kpis["date"] >= first_changed].copy()
+        # A new day changes its own frames and those of the rows that look back to it.
+        new = np.flatnonzero(merged["date"].isin(set(fresh["date"])))
+        changed = np.unique(new[:, None] + np.arange(frame + history))
+        emit = kpi_rows(merged, profile, frame, history, changed[changed < len(merged)])
         version += 1
         emit.insert(0, "series", series)
         emit["version"] = version
-        newest = merged["date"].max()
-        kept = merged[merged["date"] >= newest - pd.Timedelta(days=keep_days)]
         records = [[str(r[0])] + [None if pd.isna(v) else float(v) for v in r[1:]]
-                   for r in kept[["date"] + FIELDS].itertuples(index=False, name=None)]
-        state.update((json.dumps(records), version, late))
+                   for r in merged[["date"] + FIELDS].itertuples(index=False, name=None)]
+        state.update((json.dumps(records), version))
         yield emit
     return update
 
 
-def monitor_stream(stream: DataFrame, profile: str = mon.DEFAULT_PROFILE, keep_days: int = 400,
+def monitor_stream(stream: DataFrame, profile: str = mon.DEFAULT_PROFILE,
                    frame: int = 7, history: int = 21) -> DataFrame:
     """The stateful KPI stream; one input row per (series, date) copy."""
     rows = stream.select("series", "date", *[finite_or_null(F.col(c)).alias(c) for c in FIELDS])
     return rows.groupBy("series").applyInPandasWithState(
-        _update(profile, keep_days, frame, history), OUTPUT, STATE, "append",
+        _update(profile, frame, history), OUTPUT, STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 

@@ -61,27 +61,12 @@ def test_sparse_and_empty_series(spark):
     assert (e.expected == 0).all() and len(e) == len(dates)
 
 
-def test_windows_match_brute_force(spark):
-    pdf = _planted()[["zip", "date", "y"]]
-    step, window, min_history = 30, 90, 45
-    got = {(r.as_of, r.date) for r in bl.as_of_windows(
-        _frame(spark, pdf), END, step, window, min_history, START).collect()}
-    want = set()
-    as_of = END
-    while (as_of - START).days + 1 >= min_history:
-        for d in pdf.date:
-            if as_of - dt.timedelta(days=window - 1) <= d <= as_of:
-                want.add((as_of, d))
-        as_of -= dt.timedelta(days=step)
-    assert got == want
-
-
 def test_prospective_runs_use_no_later_counts(spark):
     pdf = _planted()
     changed = pdf.copy()
     cut = dt.date(2023, 6, 30)
     changed.loc[changed.date > cut, "y"] *= 5
-    kw = dict(start=START, end=END, step_days=31, window_days=200, min_history=60)
+    kw = dict(start=START, end=END, step_days=31, min_history=60)
     a = bl.prospective_runs(_frame(spark, pdf), **kw).filter(F.col("as_of") <= cut).toPandas()
     b = bl.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") <= cut).toPandas()
     a, b = (x.sort_values(["as_of", "date"]).reset_index(drop=True) for x in (a, b))
@@ -92,18 +77,37 @@ def test_prospective_runs_use_no_later_counts(spark):
     assert later.agg(F.max("expected")).first()[0] > a.expected.max() * 2
 
 
-def test_prospective_blocks_equal_one_group_per_window(spark):
+def test_prospective_runs_equal_separate_fits(spark):
+    # Each run starts from the coefficients of the one before; that must not show.
     pdf = _planted()[["zip", "date", "y"]]
-    kw = dict(step_days=31, window_days=200, min_history=60)
-    frame = _frame(spark, pdf)
-    windows = bl.as_of_windows(frame, END, start=START, **kw)
-    one = bl.fit_series(windows, ["zip", "as_of"], {"zip": "string", "as_of": "date"},
-                        keep_last=7).toPandas()
-    for block in (1, 4, 50):
-        got = bl.prospective_runs(frame, START, END, block=block, **kw).toPandas()
-        a, b = (x.sort_values(["zip", "as_of", "date"]).reset_index(drop=True)[one.columns]
-                for x in (got, one))
-        pd.testing.assert_frame_equal(a, b, check_dtype=False)
+    got = bl.prospective_runs(_frame(spark, pdf), START, END, step_days=60, min_history=60).toPandas()
+    for (code, as_of), run in got.groupby(["zip", "as_of"]):
+        own = pdf[(pdf.zip == code) & (pdf.date <= as_of)]
+        alone = bl.fit_one(own[["date", "y"]].reset_index(drop=True)).iloc[-7:]
+        np.testing.assert_allclose(run.sort_values("date").expected, alone.expected, rtol=1e-4)
+
+
+def test_prospective_runs_use_old_counts(spark):
+    pdf = _planted()[["zip", "date", "y"]]
+    changed = pdf.copy()
+    changed.loc[changed.date < END - dt.timedelta(days=366), "y"] *= 4
+    last = [bl.prospective_runs(_frame(spark, x), END - dt.timedelta(days=89), END).toPandas()
+            for x in (pdf, changed)]
+    assert len(last[0]) == len(last[1]) > 0
+    assert not np.allclose(last[0].sort_values(["zip", "date"]).expected,
+                           last[1].sort_values(["zip", "date"]).expected, rtol=1e-4)
+
+
+def test_counts_band_holds_ordinary_days():
+    rng = np.random.default_rng(3)
+    days = pd.date_range(START, periods=900).date
+    for mean in (0.5, 3, 40):
+        y = rng.negative_binomial(5, 5 / (5 + mean), len(days))
+        y[-3] += 8 * (mean + 2)  # a made-up outbreak
+        fit = bl.fit_one(pd.DataFrame({"date": days, "y": y}))
+        above = (fit.y > fit.count_hi).iloc[:-7]
+        assert 0.01 < above.mean() < 0.09
+        assert fit.y.iloc[-3] > fit.count_hi.iloc[-3]
 
 
 def _alerts_brute_force(pdf, cut=0.9):
@@ -112,7 +116,7 @@ def _alerts_brute_force(pdf, cut=0.9):
         probs = g.pr_shock_gt0.dropna()
         top = probs.max() if len(probs) else None
         peak = g[g.pr_shock_gt0 == top].sort_values("date").iloc[-1] if top is not None else None
-        above = int((g.y > g.hi).sum())
+        above = int((g.y > g.count_hi).sum())
         reached = top is not None and top >= cut
         klass = "High excess" if reached and above else ("Any excess" if reached else "Watch")
         out[(z, a)] = (top, None if peak is None else peak.date, None if peak is None else peak.shock,
@@ -135,7 +139,7 @@ def test_run_alerts_match_brute_force(spark):
         ("00003", a2, d[1], 2, 1.0, 3.0, 1.0, 0.91),
         ("00004", a2, d[2], 2, 1.5, 3.0, 1.2, 0.97),
     ]
-    schema = ("zip string, as_of date, date date, y long, baseline double, hi double, "
+    schema = ("zip string, as_of date, date date, y long, baseline double, count_hi double, "
               "shock double, pr_shock_gt0 double")
     df = spark.createDataFrame(rows, schema)
     got = {(r.zip, r.as_of): (r.max_pr_shock_gt0, r.peak_date, r.peak_shock, r.observed,

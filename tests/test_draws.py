@@ -148,7 +148,7 @@ def test_approx_summaries_many_draws(spark, sf001):
     one = spark.read.parquet(f"{sf001}/posterior_draws.parquet").limit(1).drop("draw", "m0")
     many = (one.crossJoin(spark.range(3000).select(F.col("id").cast("int").alias("draw")))
             .withColumn("m0", F.randn(7) * F.lit(2.0)))
-    approx = {r.variable: r for r in post.summarize(many, exact=False, exact_max=100).collect()}
+    approx = {r.variable: r for r in post.summarize(many, exact=False).collect()}
     vals = np.sort([r.m0 for r in many.select("m0").collect()])
     r = approx["m0"]
     assert np.quantile(vals, 0.04) <= r.q5 <= np.quantile(vals, 0.06)
@@ -171,3 +171,17 @@ def test_empty_ramps_and_seasons(spark, odd_dir):
     assert tc.filter(F.col("total_change").isNull()).count() == 0
     lr = plans.log_rate_by_draw(spark, odd_dir)
     assert lr.filter(F.col("log_rate").isNull()).count() == 0
+
+
+def test_grid_quantiles_of_any_number_of_values(spark):
+    from fieldlens.functions import grid_quantile, quantile_grid
+
+    for n in (1, 2, 6, 40, 99, 1000):
+        values = [float(i * i % 101 + i) for i in range(n)]
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        table = df.agg(F.percentile_approx("v", quantile_grid(200), 10_000).alias("q"), F.count("*").alias("n"))
+        for p in (0.05, 0.5, 0.95):
+            got = table.select(grid_quantile(F.col("q"), F.col("n"), p)).first()[0]
+            if n < 100:
+                assert got == pytest.approx(np.quantile(values, p))
+            assert np.quantile(values, max(p - 0.01, 0)) - 1e-9 <= got <= np.quantile(values, p + 0.01) + 1e-9

@@ -93,7 +93,7 @@ def test_repair_exact_and_approx(spark):
     df = _scored(spark, rows)
     exact = {(r.row_id, r.lam): r for r in fair.feature_repair(df, buckets=4).collect()}
     approx = {(r.row_id, r.lam): r for r in
-              fair.feature_repair_approx(df, exact_max=50).collect()}
+              fair.feature_repair_approx(df).collect()}
     vals = {}
     for rid, m, g, _, _, _, f in rows:
         vals.setdefault((m, g), []).append(f[0])
@@ -116,7 +116,7 @@ def test_repair_approx_with_whole_summaries_is_exact(spark):
     df = _scored(spark, _random_rows(600, seed=5))
     exact = {(r.row_id, r.lam): r.repaired for r in fair.feature_repair(df, buckets=3).collect()}
     whole = {(r.row_id, r.lam): r.repaired
-             for r in fair.feature_repair_approx(df, exact_max=10**6, buckets=5).collect()}
+             for r in fair.feature_repair_approx(df, grid=2000, buckets=5).collect()}
     assert set(whole) == set(exact)
     for key, v in exact.items():
         assert whole[key] == pytest.approx(v, abs=1e-9)
@@ -187,3 +187,23 @@ def test_odd_rows(spark, odd_dir):
     assert roc.filter(F.col("sensitivity").isNull() | F.col("specificity").isNull()).count() == 0
     hist = plans.cumulative_histogram(spark, odd_dir)
     assert hist.filter(F.col("count") <= 0).count() == 0
+
+
+def test_perfectly_separated_curve_keeps_its_row(spark):
+    rows = [(i, "m", "a", i % 2, float(i % 2)) for i in range(6)]
+    df = spark.createDataFrame(rows, "row_id long, model_id string, group string, label int, score double")
+    got = [tuple(r) for r in fair.smooth_roc(fair.roc_curve(df)).collect()]
+    assert sorted(got) == [("m", "_all", 0, None, None), ("m", "a", 0, None, None)] or (
+        len(got) == 2 and all(r[2:] == (0, None, None) for r in got))
+
+
+def test_equal_distance_takes_the_higher_threshold(spark):
+    # The anchor's rate is 1/2; the group's rates are 3/10 and 7/10 around it.
+    rows = [("male", 1, 0.6), ("male", 1, 0.1), ("male", 0, 0.2), ("female", 0, 0.05)]
+    rows += [("female", 1, 0.9)] * 3 + [("female", 1, 0.4)] * 4 + [("female", 1, 0.2)] * 3
+    df = spark.createDataFrame([(i, "m", *r) for i, r in enumerate(rows)],
+                               "row_id long, model_id string, group string, label int, score double")
+    got = {r.group: r for r in fair.equalize_thresholds(df).collect()}
+    roc = {r.threshold: r.sensitivity for r in fair.roc_curve(df).collect() if r.group == "female"}
+    near = [t for t, s in roc.items() if abs(abs(s - 0.5) - 0.2) < 1e-9]
+    assert len(near) == 2 and got["female"].threshold == max(near)

@@ -1,7 +1,9 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -123,3 +125,36 @@ def test_monitor_stream_equals_batch(spark, odd_dir):
 def test_stream_jobs_against_sql(spark, sf001, name):
     got = getattr(streams, name)(spark, sf001)
     assert assert_same(got, sf001, getattr(streams, name.upper() + "_SQL")) > 0
+
+
+def test_monitor_stream_takes_rows_of_any_age(spark, tmp_path):
+    # Made-up days over 600 days; two old ones arrive last.
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(600)]
+    rows = [("s", d, 10.0 + i % 7, 9.0, 5.0, 15.0, (i % 10) / 10, (i % 8) / 8, 0.02)
+            for i, d in enumerate(days)]
+    schema = ("series string, date date, observed double, latent double, low double, high double, "
+              "anomaly_prob double, drift double, gap double")
+    late = {20, 90}
+    for k, part in enumerate(([r for i, r in enumerate(rows) if i not in late], [rows[i] for i in late])):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
+    root = f"{tmp_path}/out"
+    for k in (0, 1):  # the second run restarts from the stored state
+        source = f"{tmp_path}/feed"
+        spark.read.parquet(f"{tmp_path}/in/{k}").write.mode("append").parquet(source)
+        monitor.start_monitor(spark, source, root).awaitTermination()
+    got = monitor.current_kpis(spark, root).toPandas().sort_values("date").reset_index(drop=True)
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+    want = monitor.kpi_rows(frame, "balanced")
+    for name in ("composite", "trend_shift", "dispersion"):
+        np.testing.assert_allclose(got[name].astype(float), want[name].astype(float))
+
+
+def test_utc_days_do_not_follow_the_local_zone(monkeypatch):
+    moment = dt.datetime(2024, 5, 1, 20, tzinfo=dt.UTC)
+    for zone in ("Asia/Tokyo", "America/New_York", "UTC"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        local = dt.datetime.fromtimestamp(moment.timestamp())
+        assert counts._utc_day(local) == dt.date(2024, 5, 1)
+    monkeypatch.undo()
+    time.tzset()
