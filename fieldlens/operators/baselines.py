@@ -142,7 +142,8 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
     if earlier:
         start = np.zeros(x.shape[1])
         start[:len(earlier["beta"])] = earlier["beta"]
-    beta, cov, converged = _irls(x, y, penalty, start=start)
+    # Newton steps near the optimum square their error, so a small last step is enough.
+    beta, cov, converged = _irls(x, y, penalty, tol=1e-8 if start is None else 1e-4, start=start)
     if earlier is not None:
         earlier["beta"] = beta[~shock].copy()
     eta = np.clip(x @ beta, -30.0, 30.0)
