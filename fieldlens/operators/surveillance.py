@@ -218,6 +218,21 @@ def county_rollup(panel: DataFrame, dim: DataFrame, events: DataFrame, days: int
                     risk_level(F.col("mean_score")).alias("level")))
 
 
+def panel_domains(panel: DataFrame, preferred_zip: str) -> DataFrame:
+    """Run dates and zips of each model to choose from, with the ones to open on.
+
+    The first date is the default, and the preferred zip if the model has it, else the
+    zip of its first row by date and zip.
+    """
+    rows = panel.filter(F.col("end_date").isNotNull())
+    first = F.min(F.struct("end_date", "zip"))["zip"]
+    return rows.groupBy("model_id").agg(
+        F.sort_array(F.collect_set("end_date")).alias("dates"),
+        F.min("end_date").alias("default_date"), F.sort_array(F.collect_set("zip")).alias("zips"),
+        F.when(F.bool_or(F.col("zip") == preferred_zip), F.lit(preferred_zip)).otherwise(first)
+        .alias("default_zip"))
+
+
 def top_areas(panel: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` highest-scoring zips per model and run date (score desc, zip asc)."""
     w = Window.partitionBy("model_id", "end_date").orderBy(F.desc("score"), F.asc("zip"))

@@ -66,6 +66,18 @@ def whole_graph_links(spark: SparkSession, data_dir: str, min_shared: int = 4) -
     return n["links"].select("source", "target", "weight")
 
 
+def whole_graph_nodes(spark: SparkSession, data_dir: str, min_shared: int = 4) -> DataFrame:
+    """Every member of the whole co-authorship graph, with or without links: degrees,
+    rank, citations, active years and research area."""
+    n = net.works_network(spark, _works(spark, data_dir), None, min_shared)
+    profiles = net.member_profiles(n["membership"], n["flat"])
+    years = (F.when(F.col("first_year") == F.col("last_year"), F.col("first_year").cast("string"))
+             .otherwise(F.concat("first_year", F.lit("-"), "last_year")))
+    return net.works_nodes(n).join(profiles, ["ego", "key"]).select(
+        "key", "name", "papers", "degree", "weighted_degree", "radius_score", "rank", "total_cites",
+        "first_year", "last_year", F.coalesce(years, F.lit("n.d.")).alias("years"), "area")
+
+
 def multi_ego_links(spark: SparkSession, data_dir: str, egos: Sequence[str] = DEFAULT_EGOS,
                     min_shared: int = 4) -> DataFrame:
     """The ego networks of many egos in one plan, tagged with the ego."""

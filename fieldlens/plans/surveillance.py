@@ -31,6 +31,11 @@ def surveillance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel(spark, data_dir)["panel"].select(PANEL_COLUMNS)
 
 
+def panel_domains(spark: SparkSession, data_dir: str, preferred_zip: str = "84020") -> DataFrame:
+    """What a dashboard offers to choose from in each model's panel, and its defaults."""
+    return sv.panel_domains(_panel(spark, data_dir)["panel"], preferred_zip)
+
+
 def _drawable(spark, data_dir):
     return sv.drawable_zips(read_table(spark, data_dir, "zip_shapes"))
 
@@ -146,6 +151,12 @@ shaped AS (SELECT DISTINCT {_pad('zip')} AS zip FROM zip_shapes
 SURVEILLANCE_PANEL_SQL = "WITH " + PANEL_CTE + f"""
 SELECT {', '.join(PANEL_COLUMNS)} FROM panel"""
 
+PANEL_DOMAINS_SQL = "WITH " + PANEL_CTE + """
+SELECT model_id, list_sort(list(DISTINCT end_date)) AS dates, min(end_date) AS default_date,
+       list_sort(list(DISTINCT zip)) AS zips,
+       CASE WHEN bool_or(zip = '84020') THEN '84020' ELSE arg_min(zip, (end_date, zip)) END AS default_zip
+FROM panel WHERE end_date IS NOT NULL GROUP BY model_id"""
+
 SURVEILLANCE_COVERAGE_SQL = "WITH " + PANEL_CTE + """
 SELECT model_id, end_date, count(*) AS rows, count(s.zip) AS mapped
 FROM panel p LEFT JOIN shaped s ON s.zip = p.zip GROUP BY model_id, end_date"""

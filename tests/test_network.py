@@ -159,3 +159,20 @@ def test_whole_graph_nodes_ranked_like_windows(spark, sf001):
     windowed = net.build_nodes(n["members"], names, n["links"], one_graph=False)
     assert sorted(nodes.collect()) == sorted(windowed.collect())
     assert nodes.count() > 0
+
+
+def test_whole_graph_nodes_agree_with_links(spark, sf001):
+    nodes = {r.key: r for r in plans.whole_graph_nodes(spark, sf001).collect()}
+    links = plans.whole_graph_links(spark, sf001).collect()
+    degree, weight = {}, {}
+    for link in links:
+        for key in (link.source, link.target):
+            degree[key] = degree.get(key, 0) + 1
+            weight[key] = weight.get(key, 0) + link.weight
+    assert degree.keys() <= nodes.keys()
+    assert sorted(r["rank"] for r in nodes.values()) == list(range(1, len(nodes) + 1))
+    for key, r in nodes.items():
+        assert r.papers >= 4 and r.radius_score == r.papers + r.weighted_degree
+        assert (r.degree, r.weighted_degree) == (degree.get(key, 0), weight.get(key, 0))
+        assert r.years == ("n.d." if r.first_year is None else str(r.first_year)
+                           if r.first_year == r.last_year else f"{r.first_year}-{r.last_year}")

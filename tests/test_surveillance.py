@@ -103,3 +103,22 @@ def test_signal_csv_first_existing_candidate(spark, tmp_path):
     assert [(r.line_no, r.model_id, r.zip) for r in got] == [(7, "m1", "841")]
     empty = read_signals_csv(spark, [str(tmp_path / "missing.csv")])
     assert empty.count() == 0 and empty.schema == SIGNALS
+
+
+def test_panel_domains(spark, sf001):
+    rows = [("m", "10002", "2024-06-02"), ("m", "10001", "2024-06-02"), ("m", "10003", "2024-06-05"),
+            ("m", "10000", None), ("n", "84020", "2024-06-03"), ("n", "00001", "2024-06-01")]
+    panel = spark.createDataFrame(rows, "model_id string, zip string, d string").selectExpr(
+        "model_id", "zip", "to_date(d) AS end_date")
+    got = {r.model_id: (len(r.dates), str(r.default_date), r.zips, r.default_zip)
+           for r in sv.panel_domains(panel, "84020").collect()}
+    assert got == {"m": (2, "2024-06-02", ["10001", "10002", "10003"], "10001"),
+                   "n": (2, "2024-06-01", ["00001", "84020"], "84020")}
+    assert assert_same(plans.panel_domains(spark, sf001), sf001, plans.PANEL_DOMAINS_SQL) > 0
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["12", " 12.5 ", "1e3", "-.5", "12d", "0x1p3", "NaN", "1f", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(lenient_double(F.col("t"))).collect()]
+    assert got == [12.0, 12.5, 1000.0, -0.5] + [None] * 6
