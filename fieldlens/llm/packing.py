@@ -235,8 +235,11 @@ def pack_window(ids: np.ndarray, edges: np.ndarray, docs: pa.Array, width: int,
     edges32 = np.concatenate([[0], last]).astype(np.int32)
     lens = np.insert(offset + taken, last - held, 0).astype(np.int32)
     width_edges = np.arange(len(rows) + 1, dtype=np.int64) * width * 4
-    binary = lambda x: pa.Array.from_buffers(pa.large_binary(), len(rows), [
-        None, pa.py_buffer(width_edges), pa.py_buffer(x)]).cast(pa.binary())
+
+    def binary(table: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [
+            None, pa.py_buffer(width_edges), pa.py_buffer(table)]).cast(pa.binary())
+
     return pa.RecordBatch.from_arrays([
         pa.ListArray.from_arrays(pa.array(edges32), docs.take(pa.array(owner[order]))),
         pa.ListArray.from_arrays(pa.array(edges32), pa.array(part[order].astype(np.int32))),

@@ -110,7 +110,7 @@ def test_components_join_chains_and_stars(spark):
     assert got == {**dict.fromkeys(range(31), 0), **{100 + i: 100 for i in range(50)}, 200: 200}
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []
     for base in range(25):
@@ -128,7 +128,9 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert weights.min() >= 1 and weights.max() <= 2
 
     def similarity(a, b):
-        rare = lambda s: 1 + np.log(max(counts[s] / len(texts), 1 / len(texts))) / np.log(1 / len(texts))  # noqa
+        def rare(s):
+            return 1 + np.log(counts[s] / len(texts)) / np.log(1 / len(texts))
+
         return (sum(n * rare(s) for s, n in (a & b).items()) / sum(n * rare(s) for s, n in (a | b).items()))
 
     owner = list(range(len(texts)))
