@@ -171,6 +171,24 @@ def top_raw(pubs: DataFrame, k: int = 9) -> DataFrame:
     return ranked_top(typed, order, k).select("pubid", "title", "cites", "year", "rank")
 
 
+def record_labels(pubs: DataFrame, link: str, longest: int = 44) -> DataFrame:
+    """Label, short title and profile link of every distinct record.
+
+    Titles of more than ``longest`` characters end in "..." in ``short_title``.  ``link``
+    holds ``{pubid}`` where the record's id goes.  Differing copies resolve to one of them.
+    """
+    one = pubs.groupBy("pubid").agg(F.min(F.struct("title", "year")).alias("p")).select(
+        "pubid", "p.title", lenient_int(F.col("p.year")).alias("year"))
+    title, year = F.col("title"), F.col("year")
+    cut = F.concat(F.substring(title, 1, longest - 3), F.lit("..."))
+    return one.select(
+        "pubid", "year",
+        F.when(year.isNull(), title).otherwise(
+            F.concat(title, F.lit(" ("), year.cast("string"), F.lit(")"))).alias("label"),
+        F.when(F.length(title) > longest, cut).otherwise(title).alias("short_title"),
+        F.replace(F.lit(link), F.lit("{pubid}"), F.col("pubid")).alias("link"))
+
+
 def featured_by_theme(curated: DataFrame) -> DataFrame:
     """Rank within theme by weight, cites, year, pubid; the overall first is featured."""
     order = [F.desc("weight"), F.desc("cites"), F.desc("year"), F.asc("pubid")]

@@ -84,6 +84,13 @@ def zip_daily(counts: DataFrame) -> DataFrame:
     return counts.groupBy("zip", "date").agg(F.sum("y").alias("y"))
 
 
+def counted_days(resolved: DataFrame, start: _dt.date = SPAN_START,
+                 end: _dt.date = SPAN_END) -> DataFrame:
+    """(zip, date, y) for the days of the span on which a zip has events; no zero days."""
+    return (resolved.where(F.col("day").between(F.lit(start), F.lit(end)))
+            .groupBy("zip", F.col("day").alias("date")).agg(F.count("*").alias("y")))
+
+
 def fitted_vs_observed(fitted: DataFrame, zip_counts: DataFrame) -> DataFrame:
     """Each fitted day beside the observed count of its zip and date (null outside
     the counted span or for a zip without events)."""

@@ -10,6 +10,9 @@ date filter, as a dashboard slicing its row array would.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ PROFILES = {
     "sensitive": ((0.56, 0.68, 0.80), 0.06),
 }
 DEFAULT_PROFILE = "balanced"
+# Whose false-positive-rate gap a review looks at.
+FOCUSES = ("all", "female", "male", "age_lt_65", "age_65_plus")
 
 # Dashboard text by level: action, review horizon and runbook.
 LEVEL_TEXT = {
@@ -140,6 +145,72 @@ def alert_feed(daily: DataFrame, profile_name: str = DEFAULT_PROFILE, window_row
                     F.when(gap_reason, GAP_REASON).otherwise(PLAIN_REASON).alias("reason")))
 
 
+def calendar_months(day: Column) -> Column:
+    """The month of ``day`` as an array of one date range."""
+    return F.array(F.struct(F.trunc(day, "month").alias("start"), F.last_day(day).alias("end")))
+
+
+def given_ranges(day: Column, ranges: Sequence[tuple[dt.date, dt.date]]) -> Column:
+    """Those of ``ranges``, first and last day included, that hold ``day``."""
+    pairs = F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("end")) for a, b in ranges])
+    return F.filter(pairs, lambda r: (day >= r["start"]) & (day <= r["end"]))
+
+
+def focus_gap(focus: str) -> Column:
+    """The day's gap for a focus: the overall gap, or one subgroup's distance from the
+    mean false positive rate of the day's subgroups (null if it is absent)."""
+    if focus == "all":
+        return F.col("gap")
+    rates = F.filter(F.transform(F.map_values("subgroup"), lambda m: finite_or_null(m["fpr"])),
+                     lambda x: x.isNotNull())
+    mean = F.try_divide(F.aggregate(rates, F.lit(0.0), lambda a, x: a + x), F.size(rates))
+    return F.abs(finite_or_null(F.try_element_at("subgroup", F.lit(focus))["fpr"]) - mean)
+
+
+def review(daily: DataFrame, ranges: Column, frame: int = 7, history: int = 21) -> DataFrame:
+    """Latest KPIs and alert count of every series and date range, for each risk profile
+    and subgroup focus.
+
+    ``ranges`` gives each row's date ranges as an array of ``start`` and ``end``.  Rows
+    outside a range count for none of its figures.  Rows are aggregated once; profiles and
+    focuses only multiply the result.
+    """
+    newest = Window.partitionBy("series", "start_date", "end_date").orderBy(F.desc("date"))
+    rows = (daily.withColumn("_r", F.explode(ranges))
+            .withColumns({"start_date": F.col("_r.start"), "end_date": F.col("_r.end")})
+            .withColumns({f"_gap_{f}": focus_gap(f) for f in FOCUSES})
+            .withColumn("_age", F.row_number().over(newest))
+            .where(F.col("_age") <= frame + history))
+
+    def latest(column: str) -> Column:
+        return F.avg(F.when(F.col("_age") <= frame, F.col(column)))
+
+    def alerts(name: str, focus: str) -> Column:
+        cuts, limit = profile(name)
+        own = composite_risk(F.col("anomaly_prob"), F.col("drift"), F.col(f"_gap_{focus}"), limit)
+        return F.count_if(own >= cuts[0])
+
+    pairs = [(name, focus) for name in PROFILES for focus in FOCUSES]
+    before = F.coalesce(F.avg(F.when(F.col("_age") > frame, F.col("observed"))), F.lit(0.0))
+    kpis = rows.groupBy("series", "start_date", "end_date").agg(
+        latest("anomaly_prob").alias("anomaly7"), latest("drift").alias("drift7"),
+        (100.0 * (latest("observed") / F.greatest(F.lit(1.0), before) - 1.0)).alias("trend_shift"),
+        *[latest(f"_gap_{f}").alias(f"_gap7_{f}") for f in FOCUSES],
+        *[alerts(*p).alias("_alerts_" + "_".join(p)) for p in pairs])
+
+    def view(name: str, focus: str) -> Column:
+        cuts, limit = profile(name)
+        gap7 = F.col(f"_gap7_{focus}")
+        risk = composite_risk(F.col("anomaly7"), F.col("drift7"), gap7, limit)
+        return F.struct(F.lit(name).alias("profile"), F.lit(focus).alias("focus"), gap7.alias("gap7"),
+                        risk.alias("composite"), risk_level(risk, cuts).alias("level"),
+                        F.col(f"_alerts_{name}_{focus}").alias("alerts"))
+
+    return kpis.withColumn("v", F.explode(F.array(*[view(*p) for p in pairs]))).select(
+        "series", "start_date", "end_date", "v.profile", "v.focus", "anomaly7", "drift7", "v.gap7",
+        "v.composite", "v.level", "trend_shift", "v.alerts")
+
+
 def _by_level(level: Column, index: int) -> Column:
     expr = None
     for name, texts in LEVEL_TEXT.items():

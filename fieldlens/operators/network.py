@@ -243,6 +243,36 @@ def build_nodes(members: DataFrame, names: DataFrame, links: DataFrame,
                          "radius_score", "rank")
 
 
+# ---------------------------------------------------------------- distances
+
+def collaboration_steps(membership: DataFrame, ego: str) -> DataFrame:
+    """(key, steps) for everyone whom a chain of shared works links to ``ego``.
+
+    A breadth-first search that alternates between people and their works, so no pairs
+    are formed; it takes one turn for each step of the longest distance.
+    """
+    newest = cut_lineage(membership.where(F.col("key") == ego).select(
+        "key", F.lit(0).alias("steps")).distinct())
+    reached, steps = newest, 0
+    while not newest.isEmpty():
+        steps += 1
+        works = membership.join(newest, "key", "left_semi").select("work_id").distinct()
+        people = membership.join(works, "work_id", "left_semi").select("key").distinct()
+        newest = cut_lineage(people.join(reached, "key", "left_anti").withColumn("steps", F.lit(steps)))
+        reached = reached.union(newest)
+    return reached
+
+
+def bridges(membership: DataFrame, steps: DataFrame,
+            chunk_rows: int = PAIR_CHUNK_ROWS) -> DataFrame:
+    """(key, bridges): distinct people that share a work with the key and are one step nearer."""
+    placed = membership.join(steps, "key").withColumn("ego", F.lit(""))
+    far, near = _chunked(placed, chunk_rows)
+    near = near.select("work_id", "chunk", F.col("key").alias("other"), (F.col("steps") + 1).alias("steps"))
+    return (far.join(near, ["work_id", "chunk", "steps"]).select("key", "other").distinct()
+            .groupBy("key").agg(F.count("*").alias("bridges")))
+
+
 # ---------------------------------------------------------------- node profiles
 
 def member_profiles(membership: DataFrame, flat: DataFrame, k: int = 8,

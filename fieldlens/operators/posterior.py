@@ -93,8 +93,10 @@ def _season(t: Column, period: float) -> Column:
     return F.when(k_max == 0, F.lit(0.0)).otherwise(F.aggregate(ks, F.lit(0.0), term))
 
 
-def daily_terms(draws: DataFrame, period: float = SEASON_PERIOD) -> DataFrame:
-    """(fit_id, series, draw, t, date, dow, log_rate, shock, pi) for every day of each draw.
+def daily_terms(draws: DataFrame, period: float = SEASON_PERIOD,
+                last: int | None = None) -> DataFrame:
+    """(fit_id, series, draw, t, date, dow, log_rate, shock, pi) for every day of each draw,
+    or for its ``last`` days only.
 
     The day index is zipped with the per-day arrays (shocks and AR(1) state)
     before the explode, so a day row carries only its own values and the
@@ -105,6 +107,8 @@ def daily_terms(draws: DataFrame, period: float = SEASON_PERIOD) -> DataFrame:
              "d", "tau", "s", "gamma", "eta", "a_cos", "b_sin"]
     zipped = F.arrays_zip(F.sequence(F.lit(1), F.col("T")).alias("t"),
                           F.col("kappa_raw").alias("kappa"), F.col("z").alias("z"))
+    if last:
+        zipped = F.slice(zipped, F.greatest(F.lit(1), F.col("T") - (last - 1)), F.lit(last))
     days = (arr.select(*small, F.explode(zipped).alias("e"))
             .select(*small, "e.t", "e.kappa", "e.z").filter(F.col("t").isNotNull()))
     t = F.col("t").cast("double")
@@ -147,11 +151,35 @@ def observed_counts(terms: DataFrame, zip_counts: DataFrame, draws: DataFrame) -
             .withColumn("y", F.coalesce(F.col("_y"), F.lit(0)).cast("double")).drop("_y"))
 
 
-def zinb_loglik(draws: DataFrame, zip_counts: DataFrame) -> DataFrame:
-    """Sum over days of the ZINB log-likelihood of each draw against observed counts."""
+def pointwise_loglik(draws: DataFrame, zip_counts: DataFrame) -> DataFrame:
+    """(fit_id, draw, t, ll): ZINB log-likelihood of every day under every draw."""
     terms = observed_counts(daily_terms(draws), zip_counts, draws)
     ll = zinb_log_pmf(F.col("y"), F.col("log_rate"), 1.0 / F.col("inv_phi"), F.col("pi"))
-    return terms.groupBy("fit_id", "draw").agg(F.sum(ll).alias("loglik"))
+    return terms.select("fit_id", "draw", "t", ll.alias("ll"))
+
+
+def zinb_loglik(draws: DataFrame, zip_counts: DataFrame) -> DataFrame:
+    """Sum over days of the ZINB log-likelihood of each draw against observed counts."""
+    return pointwise_loglik(draws, zip_counts).groupBy("fit_id", "draw").agg(
+        F.sum("ll").alias("loglik"))
+
+
+def waic(pointwise: DataFrame) -> DataFrame:
+    """Widely applicable information criterion of every fit, with its standard error.
+
+    ``pointwise`` has one row ``(fit_id, draw, t, ll)`` per day and draw.  Likelihoods are
+    averaged relative to the day's best draw, so none of them underflows to zero for all.
+    """
+    best = F.max("ll").over(Window.partitionBy("fit_id", "t"))
+    days = pointwise.withColumn("best", best).groupBy("fit_id", "t").agg(
+        (F.max("best") + F.log(F.avg(F.exp(F.col("ll") - F.col("best"))))).alias("lpd"),
+        F.coalesce(F.var_samp("ll"), F.lit(0.0)).alias("p"))
+    fits = days.groupBy("fit_id").agg(
+        F.count("*").cast("int").alias("days"), F.sum("lpd").alias("lppd"),
+        F.sum("p").alias("p_waic"), F.var_samp(F.col("lpd") - F.col("p")).alias("v"))
+    return fits.select("fit_id", "days", "lppd", "p_waic",
+                       (-2.0 * (F.col("lppd") - F.col("p_waic"))).alias("waic"),
+                       (2.0 * F.sqrt(F.col("days") * F.col("v"))).alias("se"))
 
 
 def _normal(x: Column, mean: float | Column = 0.0, sd: float | Column = 1.0) -> Column:
@@ -232,15 +260,54 @@ def summarize(draws: DataFrame, exact: bool = True, accuracy: int = 10_000,
     return out.select("fit_id", "variable", "mean", low.alias("q5"), high.alias("q95"))
 
 
-def exceedance(draws: DataFrame, window_days: int = 7, cuts=(1.10, 1.25)) -> DataFrame:
-    """Share of draws with excess expected cases above 0, 1 and 2 per fit and day,
-    seven-day maxima, and the share of draws with a ramp multiplier above each cut."""
-    terms = daily_terms(draws)
+def excess_shares(terms: DataFrame) -> DataFrame:
+    """Share of draws with excess expected cases above 0, 1 and 2, per fit and day."""
     expected = (1.0 - F.col("pi")) * F.exp("log_rate")
     base = (1.0 - F.col("pi")) * F.exp(F.col("log_rate") - F.col("shock"))
-    excess = expected - base
-    per_day = terms.withColumn("_x", excess).groupBy("fit_id", "t", "date").agg(
+    return terms.withColumn("_x", expected - base).groupBy("fit_id", "t", "date").agg(
         *[F.avg((F.col("_x") > v).cast("double")).alias(f"pr_gt{v}") for v in (0, 1, 2)])
+
+
+def fit_signals(draws: DataFrame, window_days: int = 7) -> DataFrame:
+    """One signal row per fit: excess probabilities of its last days, first days above the
+    alert cut-offs, ramp probabilities and the dates of a supported ramp.
+
+    A ramp is dated if at least 90% of draws have one that multiplies the rate by more than
+    1.10.  Each of them gives the location of its first such ramp; the mean is the date of
+    the ramp's half height, and ``ln(9)`` widths earlier it stood at a tenth.
+    """
+    c = F.col
+    recent = excess_shares(daily_terms(draws, last=window_days)).groupBy("fit_id").agg(
+        *[F.max_by(f"pr_gt{v}", "t").alias(f"latest_pr_excess_gt{v}") for v in (0, 1, 2)],
+        *[F.max(f"pr_gt{v}").alias(f"max_pr_excess_gt{v}_last7") for v in (0, 1, 2)],
+        F.min(F.when(c("pr_gt0") >= 0.9, c("date"))).alias("first_excess_gt0_90_date_last7"),
+        F.min(F.when(c("pr_gt2") >= 0.8, c("date"))).alias("first_excess_gt2_80_date_last7"))
+
+    ramps = F.arrays_zip(c("d").alias("d"), c("tau").alias("tau"), c("s").alias("s"))
+    # Locations are in ascending order, so the first ramp left is the earliest.
+    first = F.get(F.filter(ramps, lambda r: F.exp(r["d"]) > 1.10), F.lit(0))
+
+    def dated(day: Column) -> Column:
+        found = F.date_add("start_date", (F.bround(day) - 1).cast("int"))
+        return F.when(c("max_pr_rate_mult_gt_1_10") >= 0.9, found)
+
+    ramped = draw_arrays(draws).withColumn("ramp", first).groupBy("fit_id").agg(
+        F.min("series").alias("zip"), F.min("start_date").alias("start_date"),
+        F.min("as_of").alias("end_date"),
+        F.avg(c("ramp").isNotNull().cast("double")).alias("max_pr_rate_mult_gt_1_10"),
+        F.avg(F.exists("d", lambda x: F.exp(x) > 1.25).cast("double")).alias(
+            "max_pr_rate_mult_gt_1_25"),
+        F.avg("ramp.tau").alias("half"),
+        F.avg(c("ramp.tau") - c("ramp.s") * math.log(9)).alias("tenth"))
+    return ramped.join(recent, "fit_id").withColumns({
+        "earliest_supported_ramp_10_date": dated(c("tenth")),
+        "earliest_supported_ramp_50_date": dated(c("half"))}).drop("start_date", "half", "tenth")
+
+
+def exceedance(draws: DataFrame, window_days: int = 7, cuts=(1.10, 1.25)) -> DataFrame:
+    """Share of draws with excess expected cases above 0, 1 and 2 per fit and day,
+    seven-day maxima, and the share of draws with a ramp multiplier above each cut."""
+    per_day = excess_shares(daily_terms(draws))
     w = Window.partitionBy("fit_id").orderBy("t").rowsBetween(-(window_days - 1), 0)
     per_day = (per_day.withColumn("max_gt0_last7", F.max("pr_gt0").over(w))
                .withColumn("max_gt2_last7", F.max("pr_gt2").over(w)))

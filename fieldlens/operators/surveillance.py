@@ -105,6 +105,26 @@ def build_panel(raw_signals: DataFrame, regions: DataFrame) -> dict[str, DataFra
     return {"panel": panel, "quarantine": quarantined}
 
 
+def outbreak_timeliness(panel: DataFrame) -> DataFrame:
+    """Per model, zip and labelled outbreak: when it was first on alert, and how many days
+    before its anchor date (negative: after it).
+
+    The anchor date comes from the latest run that has one.  Either date may be missing,
+    and then so is the lead.
+    """
+    alert = F.col("alert_class") != ALERT_DEFAULT
+    anchored = F.when(F.col("anchor_date").isNotNull(), F.struct("end_date", "anchor_date"))
+    return (panel.where(F.trim("outbreak_id") != "").groupBy("model_id", "zip", "outbreak_id")
+            .agg(F.min("county").alias("county"), F.max(anchored)["anchor_date"].alias("anchor_date"),
+                 F.min(F.when(alert, F.col("end_date"))).alias("first_alert"),
+                 F.count("*").alias("runs"), F.count_if(alert).alias("alert_runs"),
+                 F.max("score").alias("peak_score"),
+                 F.min_by("end_date", F.struct(-F.col("score"), F.col("end_date"))).alias("peak_date"))
+            .select("model_id", "zip", "outbreak_id", "county", "anchor_date", "first_alert",
+                    F.datediff("anchor_date", "first_alert").alias("lead_days"), "runs", "alert_runs",
+                    "peak_score", "peak_date"))
+
+
 def drawable_zips(shapes: DataFrame) -> DataFrame:
     """Distinct zips with a Polygon or MultiPolygon boundary."""
     return (shapes.filter(F.col("geom_type").isin(*DRAWABLE_TYPES))

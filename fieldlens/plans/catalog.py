@@ -47,6 +47,12 @@ def catalog_featured_by_theme(spark: SparkSession, data_dir: str, current_year:
     return cat.featured_by_theme(catalog_curate(spark, data_dir, current_year, k))
 
 
+def record_labels(spark: SparkSession, data_dir: str,
+                  link: str = "https://profile.example.org/view/{pubid}") -> DataFrame:
+    """Display label, shortened title and profile link of every publication record."""
+    return cat.record_labels(_pubs(spark, data_dir), link)
+
+
 def write_catalog(spark: SparkSession, data_dir: str, out_dir: str, current_year: int = 2026,
                   k: int = 120) -> None:
     """Write the curated catalogue with its theme and funnel counts beside it."""
@@ -59,6 +65,17 @@ def write_catalog(spark: SparkSession, data_dir: str, out_dir: str, current_year
 
 # ---------------------------------------------------------------- DuckDB oracles
 
+RECORD_LABELS_SQL = """
+WITH one AS (SELECT pubid, min({'t': coalesce(title, ''), 'title': title, 'year': year}) AS p
+             FROM publications GROUP BY pubid),
+r AS (SELECT pubid, p.title AS title,
+             CASE WHEN regexp_matches(trim(p.year), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+                  THEN CAST(trunc(CAST(trim(p.year) AS DOUBLE)) AS INTEGER) END AS year FROM one)
+SELECT pubid, year, title || coalesce(' (' || year || ')', '') AS label,
+       CASE WHEN length(title) > 44 THEN substr(title, 1, 41) || '...' ELSE title END AS short_title,
+       'https://profile.example.org/view/' || pubid AS link
+FROM r"""
+
 def _theme_case(text: str) -> str:
     parts = []
     for label, kws in cat.THEME_RULES:

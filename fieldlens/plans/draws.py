@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fieldlens.operators import counts as cnt
 from fieldlens.operators import posterior as post
+from fieldlens.operators import surveillance as sv
 from fieldlens.plans.series import COUNTS_CTE
 from fieldlens.sources import read_table
 
@@ -17,7 +19,7 @@ def _draws(spark: SparkSession, data_dir: str) -> DataFrame:
 def _zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = cnt.resolved_events(read_table(spark, data_dir, "case_events"),
                                  cnt.COUNT_COLUMNS)["events"]
-    return cnt.zip_daily(cnt.daily_counts(events))
+    return cnt.counted_days(events)
 
 
 def log_rate_by_draw(spark: SparkSession, data_dir: str, period: float = 365.0) -> DataFrame:
@@ -61,6 +63,23 @@ def exceedance_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return post.exceedance(_draws(spark, data_dir))
 
 
+def fit_waic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected predictive accuracy of every fit, for comparing fits."""
+    return post.waic(post.pointwise_loglik(_draws(spark, data_dir), _zip_counts(spark, data_dir)))
+
+
+def surveillance_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal row a surveillance panel shows for every fit, with the zip's first detection."""
+    signals = sv.score_panel(post.fit_signals(_draws(spark, data_dir)))
+    so_far = Window.partitionBy("zip").orderBy("end_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    detected = F.when(F.col("alert_class") != sv.ALERT_DEFAULT, F.col("end_date"))
+    return signals.withColumn("first_detection_date", F.min(detected).over(so_far)).select(
+        "fit_id", "zip", "end_date", *sv.PROBABILITY_COLUMNS, "first_excess_gt0_90_date_last7",
+        "first_excess_gt2_80_date_last7", "earliest_supported_ramp_10_date",
+        "earliest_supported_ramp_50_date", "score", "alert_class", "first_detection_date")
+
+
 # ---------------------------------------------------------------- DuckDB oracles
 
 _D = "(SELECT DISTINCT ON (fit_id, draw) * FROM posterior_draws ORDER BY fit_id, draw)"
@@ -131,15 +150,15 @@ SELECT fit_id, draw, CAST(t AS INTEGER) AS t, z FROM z"""
 _LOGLIK = _DAY_TERMS + ", " + COUNTS_CTE + """,
 obs AS (SELECT zip AS series, date, sum(y) AS y FROM counts GROUP BY zip, date),
 pt AS (
-  SELECT r.fit_id, r.draw, r.pi, r.phi, r.log_rate, coalesce(obs.y, 0) AS y,
+  SELECT r.fit_id, r.draw, r.t, r.pi, r.phi, r.log_rate, coalesce(obs.y, 0) AS y,
          r.phi * (ln(r.phi) - ln(r.phi + exp(r.log_rate))) AS log_p0
   FROM rates r LEFT JOIN obs USING (series, date)),
-ll AS (
-  SELECT fit_id, draw, sum(CASE WHEN y = 0 THEN ln(pi + (1 - pi) * exp(log_p0))
-                                ELSE ln(1 - pi) + lgamma(y + phi) - lgamma(phi) - lgamma(y + 1)
-                                     + log_p0 + y * (log_rate - ln(phi + exp(log_rate))) END)
-           AS loglik
-  FROM pt GROUP BY fit_id, draw)
+pw AS (
+  SELECT fit_id, draw, t, CASE WHEN y = 0 THEN ln(pi + (1 - pi) * exp(log_p0))
+                               ELSE ln(1 - pi) + lgamma(y + phi) - lgamma(phi) - lgamma(y + 1)
+                                    + log_p0 + y * (log_rate - ln(phi + exp(log_rate))) END AS ll
+  FROM pt),
+ll AS (SELECT fit_id, draw, sum(ll) AS loglik FROM pw GROUP BY fit_id, draw)
 """
 
 ZINB_LOGLIK_SQL = "WITH RECURSIVE " + _LOGLIK + "SELECT fit_id, draw, loglik FROM ll"
@@ -188,3 +207,45 @@ SELECT day.fit_id, day.date, pr_gt0, pr_gt1, pr_gt2,
 FROM day JOIN ramps USING (fit_id)
 WINDOW w AS (PARTITION BY day.fit_id ORDER BY day.date
              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+FIT_WAIC_SQL = "WITH RECURSIVE " + _LOGLIK + """,
+per_day AS (SELECT fit_id, t, max(ll) + ln(avg(exp(ll - top))) AS lpd, coalesce(var_samp(ll), 0) AS p
+         FROM (SELECT *, max(ll) OVER (PARTITION BY fit_id, t) AS top FROM pw) GROUP BY fit_id, t)
+SELECT fit_id, CAST(count(*) AS INTEGER) AS days, sum(lpd) AS lppd, sum(p) AS p_waic,
+       -2 * (sum(lpd) - sum(p)) AS waic, 2 * sqrt(count(*) * var_samp(lpd - p)) AS se
+FROM per_day GROUP BY fit_id"""
+
+SURVEILLANCE_FEED_SQL = "WITH RECURSIVE " + _DAY_TERMS + """,
+ex AS (SELECT r.fit_id, r.draw, r.date,
+              (1 - pi) * exp(log_rate) - (1 - pi) * exp(log_rate - shock) AS excess
+       FROM rates r JOIN (SELECT DISTINCT fit_id, as_of FROM d) USING (fit_id) WHERE r.date > as_of - 7),
+day AS (SELECT fit_id, date, avg(CAST(excess > 0 AS DOUBLE)) AS p0, avg(CAST(excess > 1 AS DOUBLE)) AS p1,
+               avg(CAST(excess > 2 AS DOUBLE)) AS p2 FROM ex GROUP BY fit_id, date),
+recent AS (SELECT fit_id, arg_max(p0, date) AS l0, arg_max(p1, date) AS l1, arg_max(p2, date) AS l2,
+                  max(p0) AS m0, max(p1) AS m1, max(p2) AS m2, min(date) FILTER (p0 >= 0.9) AS f0,
+                  min(date) FILTER (p2 >= 0.8) AS f2 FROM day GROUP BY fit_id),
+j AS (SELECT fit_id, draw, n_days, su, log_s, d_raw, "lambda", hs_tau,
+             unnest(range(1, len(d_raw) + 1)) AS j FROM d),
+jumps AS (SELECT fit_id, draw, 1 + (n_days - 1) * su[j] AS tau, exp(log_s[j]) AS s,
+                 exp(d_raw[j] * "lambda"[j] * hs_tau) AS mult FROM j),
+firsts AS (SELECT fit_id, draw, min(tau) AS half, arg_min(tau - s * ln(9), tau) AS tenth
+           FROM jumps WHERE mult > 1.10 GROUP BY fit_id, draw),
+high AS (SELECT DISTINCT fit_id, draw, true AS high FROM jumps WHERE mult > 1.25),
+ramps AS (SELECT fit_id, series AS zip, min(start_date) AS start_date, as_of AS end_date,
+                 count(half) / count(*) AS r10, count(high) / count(*) AS r25,
+                 round_even(avg(half), 0) AS half, round_even(avg(tenth), 0) AS tenth
+          FROM d LEFT JOIN firsts USING (fit_id, draw) LEFT JOIN high USING (fit_id, draw)
+          GROUP BY fit_id, series, as_of),
+feed AS (SELECT *, greatest(m2, r10, l2) AS score,
+                CASE WHEN m2 >= 0.8 THEN 'High excess' WHEN r10 >= 0.9 THEN 'Supported ramp'
+                     WHEN m0 >= 0.9 THEN 'Any excess' ELSE 'Watch' END AS alert_class
+         FROM ramps JOIN recent USING (fit_id))
+SELECT fit_id, zip, end_date, l0 AS latest_pr_excess_gt0, l1 AS latest_pr_excess_gt1,
+       l2 AS latest_pr_excess_gt2, m0 AS max_pr_excess_gt0_last7, m1 AS max_pr_excess_gt1_last7,
+       m2 AS max_pr_excess_gt2_last7, r10 AS max_pr_rate_mult_gt_1_10, r25 AS max_pr_rate_mult_gt_1_25,
+       f0 AS first_excess_gt0_90_date_last7, f2 AS first_excess_gt2_80_date_last7,
+       CASE WHEN r10 >= 0.9 THEN start_date + CAST(tenth - 1 AS INTEGER) END AS earliest_supported_ramp_10_date,
+       CASE WHEN r10 >= 0.9 THEN start_date + CAST(half - 1 AS INTEGER) END AS earliest_supported_ramp_50_date,
+       score, alert_class, (SELECT min(end_date) FROM feed g WHERE g.zip = feed.zip
+         AND g.end_date <= feed.end_date AND g.alert_class <> 'Watch') AS first_detection_date
+FROM feed"""

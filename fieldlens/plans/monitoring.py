@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.operators import monitoring as mon
 from fieldlens.sources import read_table
@@ -40,6 +44,15 @@ def monitor_report(spark: SparkSession, data_dir: str,
     return mon.monitor_report(mon.rolling_kpis(_daily(spark, data_dir), profile), profile)
 
 
+def monitor_review(spark: SparkSession, data_dir: str,
+                   ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Review of every series for date ranges (default: calendar months), by risk profile and
+    subgroup focus."""
+    day = F.col("date")
+    chosen = mon.given_ranges(day, ranges) if ranges else mon.calendar_months(day)
+    return mon.review(_daily(spark, data_dir), chosen)
+
+
 def write_monitoring(spark: SparkSession, data_dir: str, out_dir: str,
                      profile: str = mon.DEFAULT_PROFILE) -> None:
     """Write the report, the alert feed and the subgroup table."""
@@ -132,6 +145,35 @@ SELECT series, date, composite, level, {_text_case(1)} AS review,
        trend_shift, dispersion, {_text_case(0)} AS action, {_text_case(2)} AS runbook
 FROM kpis QUALIFY row_number() OVER (PARTITION BY series ORDER BY date DESC) = 1"""
 
+_PROFILE_ROWS = ", ".join(f"('{name}', {', '.join(map(str, cuts))}, {limit})"
+                          for name, (cuts, limit) in mon.PROFILES.items())
+
+# Calendar months, every risk profile and every subgroup focus.
+MONITOR_REVIEW_SQL = "WITH " + GAPS_CTE + f""",
+p(profile, watch, warning, action, lim) AS (VALUES {_PROFILE_ROWS}),
+f(focus) AS (VALUES {", ".join(f"('{x}')" for x in mon.FOCUSES)}),
+r AS (SELECT d.*, CAST(date_trunc('month', date) AS DATE) AS start_date, last_day(date) AS end_date,
+             row_number() OVER (PARTITION BY series, date_trunc('month', date) ORDER BY date DESC) AS age
+      FROM d),
+x AS (SELECT r.*, focus, CASE WHEN focus = 'all' THEN r.gap ELSE abs(g.fpr - g.mean_fpr) END AS fgap
+      FROM r CROSS JOIN f LEFT JOIN gaps g
+      ON g.series = r.series AND g.date = r.date AND g.subgroup = focus),
+a AS (SELECT series, start_date, end_date, profile, focus, watch, warning, action, lim,
+             avg(anomaly_prob) FILTER (age <= 7) AS anomaly7, avg(drift) FILTER (age <= 7) AS drift7,
+             avg(fgap) FILTER (age <= 7) AS gap7,
+             100 * (avg(observed) FILTER (age <= 7) / greatest(1.0, coalesce(
+                 avg(observed) FILTER (age BETWEEN 8 AND 28), 0)) - 1) AS trend_shift,
+             count(*) FILTER (age <= 28 AND fgap IS NOT NULL AND
+                 0.5 * anomaly_prob + 0.35 * drift + 0.15 * least(1.0, fgap / lim) >= watch) AS alerts
+      FROM x CROSS JOIN p GROUP BY ALL),
+c AS (SELECT *, CASE WHEN gap7 IS NOT NULL THEN
+             0.5 * anomaly7 + 0.35 * drift7 + 0.15 * least(1.0, gap7 / lim) END AS composite FROM a)
+SELECT series, start_date, end_date, profile, focus, anomaly7, drift7, gap7, composite,
+       CASE WHEN composite IS NULL THEN NULL WHEN composite >= action THEN 'Action'
+            WHEN composite >= warning THEN 'Warning' WHEN composite >= watch THEN 'Watch'
+            ELSE 'Normal' END AS level, trend_shift, alerts
+FROM c"""
+
 SUBGROUP_DAILY_METRICS_SQL = """
 WITH s AS (SELECT * FROM scored WHERE "group" IS NOT NULL AND label IS NOT NULL
            AND score IS NOT NULL)

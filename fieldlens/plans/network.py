@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators import network as net
+from fieldlens.session import cut_lineage
 from fieldlens.sources import read_table
 from fieldlens.sources.writers import write_json
 
@@ -95,6 +96,21 @@ def author_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(counts, "key").select("key", "name", "mentions", "works")
 
 
+def collaboration_distance(spark: SparkSession, data_dir: str,
+                           ego: str = net.DEFAULT_EGO) -> DataFrame:
+    """Co-authorship steps from every person to the ego, and how many people lead nearer."""
+    dw = net.distinct_works(_works(spark, data_dir))
+    included = net.flatten_works(dw).where("included").select("work_id")
+    mentions = net.valid_mentions(net.explode_authorships(dw))
+    membership = cut_lineage(mentions.select("work_id", "key").distinct()
+                             .join(included, "work_id", "left_semi"))
+    steps = net.collaboration_steps(membership, ego)
+    names = author_canonical_names(spark, data_dir).select("key", "name")
+    return (membership.select("key").distinct().join(names, "key", "left").join(steps, "key", "left")
+            .join(net.bridges(membership, steps), "key", "left")
+            .select("key", "name", "steps", F.coalesce("bridges", F.lit(0)).alias("bridges")))
+
+
 def network_run_counts(spark: SparkSession, data_dir: str, ego: str = net.DEFAULT_EGO,
                        min_shared: int = 4) -> DataFrame:
     """Funnel counts of one ego network build."""

@@ -36,6 +36,11 @@ def panel_domains(spark: SparkSession, data_dir: str, preferred_zip: str = "8402
     return sv.panel_domains(_panel(spark, data_dir)["panel"], preferred_zip)
 
 
+def outbreak_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each labelled outbreak was first on alert, per model and zip."""
+    return sv.outbreak_timeliness(_panel(spark, data_dir)["panel"])
+
+
 def _drawable(spark, data_dir):
     return sv.drawable_zips(read_table(spark, data_dir, "zip_shapes"))
 
@@ -124,6 +129,7 @@ def _num(c: str) -> str:
 PANEL_CTE = f"""
 typed AS (
   SELECT line_no, model_id, {_pad('zip')} AS zip, {_date('end_date')} AS end_date, outbreak_id,
+         {_date('anchor_date')} AS anchor_date,
          {_date('first_detection_date')} AS first_detection_date,
          {_num('max_pr_excess_gt2_last7')} AS max_pr_excess_gt2_last7,
          {_num('max_pr_rate_mult_gt_1_10')} AS max_pr_rate_mult_gt_1_10,
@@ -134,7 +140,7 @@ latest AS (SELECT * FROM typed WHERE end_date IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY model_id, zip, end_date
                                       ORDER BY line_no DESC) = 1),
 panel AS (
-  SELECT l.model_id, l.zip, l.end_date, l.outbreak_id, l.first_detection_date,
+  SELECT l.model_id, l.zip, l.end_date, l.outbreak_id, l.anchor_date, l.first_detection_date,
          greatest(coalesce(max_pr_excess_gt2_last7, 0), coalesce(max_pr_rate_mult_gt_1_10, 0),
                   coalesce(latest_pr_excess_gt2, 0)) AS score,
          CASE WHEN max_pr_excess_gt2_last7 >= 0.8 THEN 'High excess'
@@ -157,6 +163,18 @@ SELECT model_id, list_sort(list(DISTINCT end_date)) AS dates, min(end_date) AS d
        CASE WHEN bool_or(zip = '84020') THEN '84020' ELSE arg_min(zip, (end_date, zip)) END AS default_zip
 FROM panel WHERE end_date IS NOT NULL GROUP BY model_id"""
 
+OUTBREAK_TIMELINESS_SQL = "WITH " + PANEL_CTE + """,
+o AS (SELECT model_id, zip, outbreak_id, any_value(county) AS county,
+             arg_max(anchor_date, end_date) FILTER (anchor_date IS NOT NULL) AS anchor_date,
+             min(end_date) FILTER (alert_class <> 'Watch') AS first_alert, count(*) AS runs,
+             count(*) FILTER (alert_class <> 'Watch') AS alert_runs, max(score) AS peak_score
+      FROM panel WHERE trim(outbreak_id) <> '' GROUP BY model_id, zip, outbreak_id)
+SELECT model_id, zip, outbreak_id, county, anchor_date, first_alert,
+       CAST(anchor_date - first_alert AS INTEGER) AS lead_days, runs, alert_runs, peak_score,
+       (SELECT min(end_date) FROM panel p WHERE p.model_id = o.model_id AND p.zip = o.zip
+        AND p.outbreak_id = o.outbreak_id AND p.score = o.peak_score) AS peak_date
+FROM o"""
+
 SURVEILLANCE_COVERAGE_SQL = "WITH " + PANEL_CTE + """
 SELECT model_id, end_date, count(*) AS rows, count(s.zip) AS mapped
 FROM panel p LEFT JOIN shaped s ON s.zip = p.zip GROUP BY model_id, end_date"""

@@ -38,7 +38,7 @@ def test_single_weight_scales_flat(spark):
 
 @pytest.mark.parametrize("name", ["catalog_themes", "catalog_curate", "catalog_theme_counts",
                                   "catalog_funnel_counts", "catalog_top_raw",
-                                  "catalog_featured_by_theme"])
+                                  "catalog_featured_by_theme", "record_labels"])
 def test_against_sql(spark, sf001, name):
     query = getattr(plans, name)
     assert assert_same(query(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL")) > 0
@@ -50,3 +50,22 @@ def test_odd_rows(spark, odd_dir):
     assert curated.select("pubid").distinct().count() == curated.count()
     featured = plans.catalog_featured_by_theme(spark, odd_dir)
     assert featured.filter("featured").count() == (1 if curated.count() else 0)
+
+
+def test_record_labels(spark):
+    long = "\u00e9" * 45
+    pubs = spark.createDataFrame(
+        [("p1", "Rural care", "2021.0"), ("p1", "Rural care", "2021.0"), ("p2", long, "n/a"),
+         ("p3", None, "2020"), ("p4", "x" * 44, None)], "pubid string, title string, year string")
+    got = {r.pubid: tuple(r)[1:] for r in cat.record_labels(pubs, "/view/{pubid}").collect()}
+    assert got == {"p1": (2021, "Rural care (2021)", "Rural care", "/view/p1"),
+                   "p2": (None, long, "\u00e9" * 41 + "...", "/view/p2"),
+                   "p3": (2020, None, None, "/view/p3"), "p4": (None, "x" * 44, "x" * 44, "/view/p4")}
+
+
+def test_written_catalog_reads_back(spark, sf001, tmp_path):
+    plans.write_catalog(spark, sf001, str(tmp_path / "out"))
+    written = spark.read.json(str(tmp_path / "out" / "catalog"))
+    want = plans.catalog_curate(spark, sf001)
+    assert sorted(written.select(want.columns).collect()) == sorted(
+        want.withColumns({c: F.col(c).cast("long") for c in ("year", "cites", "rank")}).collect())

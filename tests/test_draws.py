@@ -158,7 +158,7 @@ def test_approx_summaries_many_draws(spark, sf001):
 
 @pytest.mark.parametrize("name", ["total_change", "summarize_draws", "log_rate_by_draw",
                                   "ar1_state", "zinb_loglik", "log_posterior",
-                                  "exceedance_signals"])
+                                  "exceedance_signals", "surveillance_feed", "fit_waic"])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_against_sql(spark, request, folder, name):
     data = request.getfixturevalue(folder)
@@ -185,3 +185,14 @@ def test_grid_quantiles_of_any_number_of_values(spark):
             if n < 100:
                 assert got == pytest.approx(np.quantile(values, p))
             assert np.quantile(values, max(p - 0.01, 0)) - 1e-9 <= got <= np.quantile(values, p + 0.01) + 1e-9
+
+
+def test_waic(spark):
+    # Two days and draws; one day; likelihoods too small for a double.
+    rows = ([(1, 1, 1, -1.0), (1, 2, 1, -1.0), (1, 1, 2, -2.0), (1, 2, 2, -3.0)]
+            + [(2, 1, 1, -4.0)] + [(3, d, t, -2000.0 * t) for d in (1, 2) for t in (1, 2)])
+    got = {r.fit_id: r for r in post.waic(spark.createDataFrame(
+        rows, "fit_id long, draw int, t int, ll double")).collect()}
+    assert (got[1].lppd, got[1].p_waic, got[1].waic) == pytest.approx((-3.379885, 0.5, 7.759770))
+    assert (got[2].days, got[2].p_waic, got[2].se) == (1, 0.0, None)
+    assert (got[3].lppd, got[3].p_waic) == (-6000.0, 0.0)

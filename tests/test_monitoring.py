@@ -57,7 +57,8 @@ def test_alert_feed_window(spark):
 
 
 @pytest.mark.parametrize("name", ["monitor_kpis", "subgroup_gaps", "subgroup_status",
-                                  "alert_feed", "monitor_report", "subgroup_daily_metrics"])
+                                  "alert_feed", "monitor_report", "subgroup_daily_metrics",
+                                  "monitor_review"])
 def test_against_sql(spark, sf001, name):
     query = getattr(plans, name)
     assert assert_same(query(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL")) > 0
@@ -69,3 +70,31 @@ def test_odd_rows(spark, odd_dir):
     report = plans.monitor_report(spark, odd_dir)
     assert report.count() == kpis.select("series").distinct().count()
     assert report.filter(F.col("level").isNotNull() & F.col("action").isNull()).count() == 0
+
+
+def test_review_starts_anew_in_every_range(spark):
+    rows = [(1, 0.9, 0.9, 0.1, None), (2, 0.1, 0.2, 0.0, {"female": 0.3, "male": 0.1}),
+            (3, 0.3, 0.4, 0.0, {"female": 0.1, "male": 0.1})]
+    ranges = [(dt.date(2024, 3, 2), dt.date(2024, 3, 3)), (dt.date(2024, 3, 1), dt.date(2024, 3, 1)),
+              (dt.date(2024, 5, 1), dt.date(2024, 5, 9))]
+    daily = mon.clean_daily(_daily(spark, rows))
+    got = {(r.start_date.day, r["profile"], r.focus): r
+           for r in mon.review(daily, mon.given_ranges(F.col("date"), ranges)).collect()}
+    assert len(got) == 2 * len(mon.PROFILES) * len(mon.FOCUSES)
+    late = got[2, "balanced", "female"]
+    assert (late.anomaly7, late.drift7, late.gap7) == pytest.approx((0.2, 0.3, 0.05))
+    assert late.composite == pytest.approx(0.5 * 0.2 + 0.35 * 0.3 + 0.15 * 0.05 / 0.072)
+    assert (late.level, late.alerts) == ("Normal", 0)
+    assert got[2, "balanced", "age_lt_65"].composite is None
+    early = got[1, "sensitive", "all"]
+    assert (early.level, early.alerts) == ("Action", 1)
+
+
+def test_written_monitoring_reads_back(spark, sf001, tmp_path):
+    plans.write_monitoring(spark, sf001, str(tmp_path / "out"))
+    for folder, query in (("report", plans.monitor_report), ("alerts", plans.alert_feed),
+                          ("subgroups", plans.subgroup_status)):
+        written = spark.read.json(str(tmp_path / "out" / folder))
+        want = query(spark, sf001)
+        assert set(written.columns) == set(want.columns)
+        assert sorted(r.series for r in written.collect()) == sorted(r.series for r in want.collect())

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +178,44 @@ def test_whole_graph_nodes_agree_with_links(spark, sf001):
         assert (r.degree, r.weighted_degree) == (degree.get(key, 0), weight.get(key, 0))
         assert r.years == ("n.d." if r.first_year is None else str(r.first_year)
                            if r.first_year == r.last_year else f"{r.first_year}-{r.last_year}")
+
+
+def _distances(spark, works, ego):
+    mentions = net.valid_mentions(net.explode_authorships(works))
+    membership = mentions.select("work_id", "key").distinct()
+    steps = net.collaboration_steps(membership, ego)
+    near = {r.key: r.bridges for r in net.bridges(membership, steps, chunk_rows=3).collect()}
+    return {r.key: (r.steps, near.get(r.key, 0)) for r in steps.collect()}
+
+
+def test_collaboration_distance(spark):
+    works = _works(spark, [["E", "A", "B"], ["A", "C"], ["B", "C"], ["D", "F"]])
+    assert _distances(spark, works, "E") == {"E": (0, 0), "A": (1, 1), "B": (1, 1), "C": (2, 2)}
+    assert _distances(spark, works, "nobody") == {}
+
+
+def test_collaboration_distance_matches_a_plain_search(spark):
+    rng = random.Random(5)
+    lists = [rng.sample([f"P{i}" for i in range(40)], rng.choice([1, 2, 2, 3, 6])) for _ in range(35)]
+    linked = {}
+    for people in lists:
+        for a in people:
+            linked.setdefault(a, set()).update(set(people) - {a})
+    ego = lists[0][0]
+    steps, queue = {ego: 0}, [ego]
+    for a in queue:
+        for b in sorted(linked[a] - set(steps)):
+            steps[b] = steps[a] + 1
+            queue.append(b)
+    want = {a: (n, sum(steps[b] == n - 1 for b in linked[a])) for a, n in steps.items()}
+    assert max(steps.values()) > 2
+    assert _distances(spark, _works(spark, lists), ego) == want
+
+
+def test_written_network_reads_back(spark, sf001, tmp_path):
+    plans.write_network(spark, sf001, str(tmp_path / "out"))
+    links = spark.read.json(str(tmp_path / "out" / "links")).select("source", "target", "weight")
+    assert sorted(links.collect()) == sorted(plans.coauthor_links(spark, sf001).collect())
+    nodes = spark.read.json(str(tmp_path / "out" / "nodes")).select("key", "papers")
+    assert sorted(nodes.collect()) == sorted(
+        plans.coauthor_nodes(spark, sf001).select("key", "papers").collect())

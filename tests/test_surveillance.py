@@ -74,7 +74,8 @@ def test_as_of_three_branches(spark):
 @pytest.mark.parametrize("name", ["surveillance_panel", "surveillance_coverage",
                                   "unmatched_zips", "signals_as_of", "county_rollup",
                                   "top_risk_areas", "region_profiles",
-                                  "zip_boundaries_projected", "zip_points_projected"])
+                                  "zip_boundaries_projected", "zip_points_projected",
+                                  "outbreak_timeliness"])
 def test_against_sql(spark, sf001, name):
     query = getattr(plans, name)
     assert assert_same(query(spark, sf001), sf001, getattr(plans, name.upper() + "_SQL")) >= 0
@@ -122,3 +123,34 @@ def test_only_decimal_text_is_a_number(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(lenient_double(F.col("t"))).collect()]
     assert got == [12.0, 12.5, 1000.0, -0.5] + [None] * 6
+
+
+def test_outbreak_timeliness(spark):
+    def run(day, outbreak="o1", anchor="2024-07-10", any_excess="0.1"):
+        return {"model_id": "m", "zip": "1234", "end_date": day, "outbreak_id": outbreak,
+                "anchor_date": anchor, "max_pr_excess_gt0_last7": any_excess}
+
+    signals = _signals(spark, [
+        run("2024-07-01"), run("2024-07-04", any_excess="0.95"), run("2024-07-05", anchor="soon"),
+        run("2024-07-06", outbreak=" "), run("2024-07-07", outbreak=None),
+        run("2024-07-08", outbreak="o2", anchor=None)])
+    panel = sv.build_panel(signals, _regions(spark))["panel"]
+    got = {r.outbreak_id: r for r in sv.outbreak_timeliness(panel).collect()}
+    assert set(got) == {"o1", "o2"}
+    first = got["o1"]
+    assert (first.county, first.anchor_date, first.first_alert) == (
+        "Kent", dt.date(2024, 7, 10), dt.date(2024, 7, 4))
+    assert (first.lead_days, first.runs, first.alert_runs, first.peak_date) == (
+        6, 3, 1, dt.date(2024, 7, 1))
+    assert (got["o2"].anchor_date, got["o2"].first_alert, got["o2"].lead_days) == (None, None, None)
+
+
+def test_written_panel_reads_back(spark, sf001, tmp_path):
+    plans.write_surveillance(spark, sf001, str(tmp_path / "out"))
+    written = spark.read.json(str(tmp_path / "out" / "panel"))
+    keys = ["model_id", "end_date", "score", "alert_class"]
+    want = plans.surveillance_panel(spark, sf001).select(keys)
+    assert sorted(written.select("model_id", F.col("end_date").cast("date"), "score", "alert_class")
+                  .collect()) == sorted(want.collect())
+    folders = {p.name for p in (tmp_path / "out" / "panel").iterdir() if p.is_dir()}
+    assert folders == {f"end_date={r.end_date}" for r in want.select("end_date").distinct().collect()}
