@@ -62,21 +62,28 @@ def daily_counts(resolved: DataFrame, start: _dt.date = SPAN_START,
     in ``resolved``), 0 if none.
 
     Events are counted per (zip, syndrome, day) with a map-side partial
-    count, each key's in-span days are collected into one map (at most one
-    entry per day of the span, whatever the event volume), and the calendar
-    is generated per key from that map: one pass, no self-join.
+    count, and each key's in-span days are collected in order (at most one
+    entry per day of the span, whatever the event volume).  Every counted day
+    then brings the zero days up to the next one: no self-join, no lookups.
     """
     in_span = (F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))
     per_day = resolved.groupBy("zip", "syndrome", "day").agg(F.count("*").alias("y"))
-    per_key = per_day.groupBy("zip", "syndrome").agg(F.map_from_entries(
+    per_key = per_day.groupBy("zip", "syndrome").agg(F.array_sort(
         F.collect_list(F.when(in_span, F.struct("day", "y")))).alias("_days"))
-    return (per_key.select("zip", "syndrome", "_days",
-                           F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    # The days before the first counted one hang on an entry of their own.
+    before = F.struct(F.date_sub(F.lit(start), 1).alias("day"), F.lit(0).cast("long").alias("y"))
+    after = F.array(F.date_add(F.lit(end), 1))
+    runs = F.arrays_zip(F.concat(F.array(before), "_days").alias("d"),
+                        F.concat(F.col("_days.day"), after).alias("next"))
+    day = F.col("r.d.day")
+    return (per_key.select("zip", "syndrome", F.explode(runs).alias("r"))
+            .select("zip", "syndrome", day.alias("_first"), F.col("r.d.y").alias("_y"),
+                    F.explode(F.sequence(day, F.date_sub("r.next", 1))).alias("date"))
+            .where(F.col("date") >= F.lit(start))
             .select("zip", "syndrome", "date",
                     (F.datediff("date", F.lit(start)) + 1).cast("int").alias("t"),
                     iso_dow(F.col("date")).cast("int").alias("dow"),
-                    F.coalesce(F.try_element_at("_days", F.col("date")), F.lit(0))
-                    .cast("long").alias("y")))
+                    F.when(F.col("date") == F.col("_first"), F.col("_y")).otherwise(0).alias("y")))
 
 
 def zip_daily(counts: DataFrame) -> DataFrame:
