@@ -77,8 +77,7 @@ def density_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
         (F.col("count") / (F.sum("count").over(n_group) * F.col("w"))).alias("density"))
 
 
-def cumulative_histogram(scored: DataFrame, step: int = 100, bins: int = 30,
-                         buckets: int = 64) -> DataFrame:
+def cumulative_histogram(scored: DataFrame, step: int = 100, bins: int = 30) -> DataFrame:
     """Bin counts among each model's first k rows in row_id order, for k = step,
     2 step, ... and the model's row count; bins of width 1/bins on [0, 1].
 
@@ -87,7 +86,7 @@ def cumulative_histogram(scored: DataFrame, step: int = 100, bins: int = 30,
     many tasks.
     """
     kept = scored.filter(F.col("score").isNotNull()).select("model_id", "row_id", "score")
-    pos = dense_positions(kept, ["model_id"], "row_id", buckets)
+    pos = dense_positions(kept, ["model_id"], "row_id")
     binned = pos.select("model_id", F.ceil(F.col("position") / step).cast("long").alias("block"),
                         F.least(F.lit(bins), F.floor(F.col("score") * bins).cast("int") + 1)
                         .alias("bin"))
@@ -100,7 +99,7 @@ def cumulative_histogram(scored: DataFrame, step: int = 100, bins: int = 30,
                      F.explode(F.sequence(F.col("_first"), last_block)).alias("block")))
     filled = (dense.join(blocks, ["model_id", "bin", "block"], "left")
               .withColumn("c", F.coalesce(F.col("c"), F.lit(0)).cast("long")))
-    cum = prefix_sums(filled, ["model_id", "bin"], "block", ["c"], buckets)
+    cum = prefix_sums(filled, ["model_id", "bin"], "block", ["c"])
     k = F.least(F.col("block") * step, F.col("n")).cast("long")
     return cum.select("model_id", k.alias("k"), "bin", F.col("cum_c").alias("count"),
                       (F.col("cum_c") / (k / float(bins))).alias("density"))

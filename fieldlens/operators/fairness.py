@@ -60,7 +60,7 @@ def score_counts(scored: DataFrame) -> DataFrame:
     return per.filter(F.col("group").isNotNull()).unionByName(overall)
 
 
-def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def roc_curve(scored: DataFrame) -> DataFrame:
     """Sensitivity and specificity per curve at -inf, every midpoint between
     adjacent distinct scores, and +inf.  Curves lacking either class are left out."""
     keys = ["model_id", "group"]
@@ -68,7 +68,7 @@ def roc_curve(scored: DataFrame, buckets: int = 64) -> DataFrame:
     totals = (counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
               .filter((F.col("P") > 0) & (F.col("N") > 0)))
     kept = counts.join(totals, keys)
-    cum = prefix_sums(kept, keys, "score", ["pos", "neg"], buckets, with_next=True)
+    cum = prefix_sums(kept, keys, "score", ["pos", "neg"], with_next=True)
     threshold = F.when(F.col("next_score").isNull(), F.lit(POS_INF)).otherwise(
         (F.col("score") + F.col("next_score")) / 2.0)
     points = cum.select(*keys, threshold.alias("threshold"),
@@ -119,11 +119,10 @@ def operating_points(scored: DataFrame, cutoffs: Mapping[str, float] | None = No
         F.try_divide(F.col("tn"), F.col("tn") + F.col("fp")).alias("specificity"))
 
 
-def equalize_thresholds(scored: DataFrame, anchor: str = "male", cut: float = 0.5,
-                        buckets: int = 64) -> DataFrame:
+def equalize_thresholds(scored: DataFrame, anchor: str = "male", cut: float = 0.5) -> DataFrame:
     """Per group, the finite ROC threshold whose sensitivity is nearest the anchor's
     sensitivity at ``cut``; a tie takes the higher threshold."""
-    roc = roc_curve(scored, buckets)
+    roc = roc_curve(scored)
     anchor_curves = roc.filter(F.col("group") == anchor).select("model_id").distinct()
     points = operating_points(scored, default=cut)
     target = (points.filter(F.col("group") == anchor)
@@ -169,16 +168,16 @@ def _repair_levels(rows: DataFrame, lams: Sequence[float]) -> DataFrame:
     return out.select("row_id", "lam", "group", "x", repaired.alias("repaired"))
 
 
-def _rank_levels(rows: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+def _rank_levels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct value's level u = (mean rank - 1) / (n - 1) within its group.
 
     Rows are reduced to counts per distinct (model, group, x) and ranked with
-    bucketed running sums, so a large group is ranked by many tasks.  Returns
+    distributed running sums, so a large group is ranked by many tasks.  Returns
     (levels with model_id, group, x, c, cum_c, _before, n, u; sizes with n).
     """
     keys = ["model_id", "group"]
     values = rows.groupBy(*keys, "x").agg(F.count("*").alias("c"))
-    cum = prefix_sums(values, keys, "x", ["c"], buckets)
+    cum = prefix_sums(values, keys, "x", ["c"])
     sizes = values.groupBy(*keys).agg(F.sum("c").alias("n"))
     ranked = (cum.join(sizes, keys)
               .withColumn("_before", F.col("cum_c") - F.col("c")))
@@ -188,8 +187,7 @@ def _rank_levels(rows: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     return levels, sizes
 
 
-def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
-                   buckets: int = 64) -> DataFrame:
+def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS) -> DataFrame:
     """Repair of the first feature toward the cross-group median quantile function.
 
     Exact: ranks come from running counts over each group's distinct values;
@@ -199,7 +197,7 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
     """
     rows = _first_feature(scored)
     keys = ["model_id", "group"]
-    levels, sizes = _rank_levels(rows, buckets)
+    levels, sizes = _rank_levels(rows)
     ranked = levels
     # Order statistics: position i of group g holds its i-th smallest value.
     order_stats = ranked.select(
@@ -227,17 +225,17 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
 
 
 def feature_repair_approx(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS,
-                          grid: int = 1000, accuracy: int = 100_000, buckets: int = 64) -> DataFrame:
+                          grid: int = 1000, accuracy: int = 100_000) -> DataFrame:
     """The same repair with each group's quantile function from a bounded summary.
 
-    Levels u are exact mean ranks from bucketed running sums over distinct values (no
+    Levels u are exact mean ranks from distributed running sums over distinct values (no
     group is gathered).  Each group's quantile function is read from ``grid + 1``
     approximate quantiles, whatever the group's size.  The median over groups is taken
     once per distinct value and joined back to the rows.
     """
     rows = _first_feature(scored)
     keys = ["model_id", "group"]
-    levels, sizes = _rank_levels(rows, buckets)
+    levels, sizes = _rank_levels(rows)
     curves = rows.groupBy(*keys).agg(
         F.percentile_approx("x", quantile_grid(grid), accuracy).alias("qs"), F.count("*").alias("n"))
     per_model = curves.groupBy("model_id").agg(F.collect_list(F.struct("qs", "n")).alias("all_qs"))

@@ -3,12 +3,12 @@
 A running sum over a key's rows in value order is usually a window
 partitioned by the key.  With few keys (a handful of models or groups, one
 of them holding a third of all rows) that window runs in a few tasks.  Here
-each key's values are cut into range buckets at approximate quantile edges
-(one small aggregate), every bucket is summed, the bucket totals
-are turned into offsets (a window over at most ``buckets`` rows per key),
-and the running sum inside a bucket is a window partitioned by key and
-bucket.  Equal values always fall into the same bucket, so the result is
-exact, ties included.
+all rows are range-partitioned by key and value, every partition is summed
+per key, and the running sum of these totals (one row per key and partition)
+gives the offsets of the sums inside each partition.  The number of
+partitions follows the shuffle settings, so it grows with the cluster and
+the data.  Equal values always fall into the same partition, so the result
+is exact, ties included.
 """
 
 from __future__ import annotations
@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.session import cut_lineage
 
-DEFAULT_BUCKETS = 64
-
 
 def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str],
-                buckets: int = DEFAULT_BUCKETS, with_next: bool = False,
-                accuracy: int = 10_000) -> DataFrame:
+                with_next: bool = False, partitions: int | None = None) -> DataFrame:
     """Adds ``cum_<w>`` for each weight: the sum of ``w`` over the key's rows
     whose ``order`` value is at most this row's (ties included).
 
@@ -35,12 +32,10 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
     distinct values.
     """
     keys = list(keys)
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("_edges"))
-    value = F.col(order)
-    tagged = (df.join(edges, keys)
-              .withColumn("_b", F.size(F.filter("_edges", lambda e: e < value)))
-              .drop("_edges"))
+    count = [partitions] if partitions else []
+    # Written once, since the partition numbers must not change between uses.
+    tagged = cut_lineage(df.repartitionByRange(*count, *keys, order)
+                         .withColumn("_b", F.spark_partition_id()))
     totals = tagged.groupBy(*keys, "_b").agg(
         *[F.sum(w).alias(f"_t_{w}") for w in weights], F.min(order).alias("_bmin"))
     before = (Window.partitionBy(*keys).orderBy("_b")
@@ -49,24 +44,23 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
     offsets = totals.select(
         *keys, "_b",
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
-        F.lead("_bmin").over(following).alias("_next_bucket_min"))
+        F.lead("_bmin").over(following).alias("_next_min"))
     inside = Window.partitionBy(*keys, "_b").orderBy(order)
     out = tagged.join(offsets, keys + ["_b"])
     out = out.withColumns({f"cum_{w}": F.col(f"_o_{w}") + F.sum(w).over(inside) for w in weights})
     if with_next:
         out = out.withColumn(f"next_{order}", F.coalesce(F.lead(order).over(inside),
-                                                         F.col("_next_bucket_min")))
-    return out.drop("_b", "_next_bucket_min", *[f"_o_{w}" for w in weights])
+                                                         F.col("_next_min")))
+    return out.drop("_b", "_next_min", *[f"_o_{w}" for w in weights])
 
 
-def dense_positions(df: DataFrame, keys: Sequence[str], order: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def dense_positions(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Adds ``position``: 1-based rank of each row in ``order`` within its key.
 
     ``order`` must be unique within a key (an id); the ranks then run 1..n.
     """
     one = df.withColumn("_one", F.lit(1).cast("long"))
-    return prefix_sums(one, keys, order, ["_one"], buckets).withColumnRenamed(
+    return prefix_sums(one, keys, order, ["_one"]).withColumnRenamed(
         "cum__one", "position").drop("_one")
 
 

@@ -46,11 +46,11 @@ def test_prefix_sums_match_plain_window(spark):
     rng = random.Random(3)
     rows = [(rng.choice("pq"), rng.randint(0, 50), rng.randint(1, 5)) for _ in range(600)]
     df = spark.createDataFrame(rows, "k string, v int, w int")
-    got = prefix_sums(df, ["k"], "v", ["w"], buckets=4, with_next=False)
+    got = prefix_sums(df, ["k"], "v", ["w"], partitions=4, with_next=False)
     want = df.withColumn("cum_w", F.sum("w").over(Window.partitionBy("k").orderBy("v")))
     assert sorted(got.select("k", "v", "w", "cum_w").collect()) == sorted(want.collect())
     distinct = df.select("k", "v").distinct().withColumn("w", F.lit(1))
-    nxt = prefix_sums(distinct, ["k"], "v", ["w"], buckets=4, with_next=True)
+    nxt = prefix_sums(distinct, ["k"], "v", ["w"], partitions=4, with_next=True)
     want_next = distinct.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("v")))
     assert (sorted((r.k, r.v, r.next_v) for r in nxt.collect())
             == sorted((r.k, r.v, r.n) for r in want_next.collect()))
@@ -67,7 +67,7 @@ def test_roc_laws(spark, sf001):
 
 def test_smooth_roc_matches_numpy(spark):
     df = _scored(spark, _random_rows(800))
-    roc = fair.roc_curve(df, buckets=4).toPandas()
+    roc = fair.roc_curve(df).toPandas()
     sm = {(r.model_id, r.group): r for r in fair.smooth_roc(fair.roc_curve(df)).collect()}
     nd = NormalDist()
     for key, g in roc.groupby(["model_id", "group"]):
@@ -91,7 +91,7 @@ def _q7(a, v):
 def test_repair_exact_and_approx(spark):
     rows = _random_rows(900, seed=11)
     df = _scored(spark, rows)
-    exact = {(r.row_id, r.lam): r for r in fair.feature_repair(df, buckets=4).collect()}
+    exact = {(r.row_id, r.lam): r for r in fair.feature_repair(df).collect()}
     approx = {(r.row_id, r.lam): r for r in
               fair.feature_repair_approx(df).collect()}
     vals = {}
@@ -114,9 +114,9 @@ def test_repair_exact_and_approx(spark):
 
 def test_repair_approx_with_whole_summaries_is_exact(spark):
     df = _scored(spark, _random_rows(600, seed=5))
-    exact = {(r.row_id, r.lam): r.repaired for r in fair.feature_repair(df, buckets=3).collect()}
+    exact = {(r.row_id, r.lam): r.repaired for r in fair.feature_repair(df).collect()}
     whole = {(r.row_id, r.lam): r.repaired
-             for r in fair.feature_repair_approx(df, grid=2000, buckets=5).collect()}
+             for r in fair.feature_repair_approx(df, grid=2000).collect()}
     assert set(whole) == set(exact)
     for key, v in exact.items():
         assert whole[key] == pytest.approx(v, abs=1e-9)
