@@ -8,9 +8,9 @@ that relation.  The steps:
 2. Improved consistent weighted sampling (Ioffe 2010) draws ``BANDS * BAND_ROWS``
    samples of each document; two documents agree in a sample with a probability equal
    to their similarity.  Documents with the same shingles collapse to one.
-3. Documents that agree in a whole band and in most samples are linked to one of two
-   leaders of that band, so a band links as many pairs as it has documents.  The
-   components of these links are groups that hold the candidates.
+3. All documents that agree in a whole band are compared by their samples.  Those that
+   agree in most of them, directly or through others, form a cell.  The components of
+   all cells are groups that hold the candidates.
 4. Inside each group the exact similarity decides, whatever the sampling estimated.
    Groups beyond ``BLOCK`` documents are cut into blocks; representatives of what each
    block joined meet again until one block holds them.
@@ -21,11 +21,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from fieldlens.llm.arrays import Texts, mix, shingles, slices, words
 from fieldlens.llm.components import connected_components
@@ -41,6 +39,8 @@ ESTIMATE = 0.6
 FREQUENCY_CELLS = 1 << 18
 #: Documents of a group that are compared in one task.
 BLOCK = 500
+#: Documents of a band whose samples are compared in one task; a sample takes two bytes.
+SAMPLE_BLOCK = 4096
 
 _random = np.random.default_rng(20100613)
 _VARIATES = 1 << 16
@@ -167,29 +167,81 @@ def _sign(docs: DataFrame, weights) -> DataFrame:
     return docs.select("_id", "_text").mapInArrow(run, schema)
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal samples."""
-    if not len(a):
-        return pd.Series([], dtype=float)
-    one, two = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (a, b))
-    return pd.Series((one == two).mean(axis=1))
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by ``block``, cut so that no block goes on in the next, and their blocks."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        blocks = batch["block"].to_numpy()
+        if rest and blocks[-1] == rest[0]["block"][0].as_py():
+            rest.append(batch)
+            continue
+        last = int(np.searchsorted(blocks, blocks[-1]))
+        done = [*rest, batch.slice(0, last)]
+        if sum(map(len, done)):
+            held = pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+            yield held, held["block"].to_numpy()
+        rest = [batch.slice(last)]
+    if rest:
+        held = pa.Table.from_batches(rest).combine_chunks().to_batches()[0]
+        yield held, held["block"].to_numpy()
+
+
+def _edges(blocks: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end."""
+    return np.append(np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])), len(blocks))
+
+
+def sample_heads(samples: np.ndarray) -> np.ndarray:
+    """For each row the first row that it agrees with in most samples, directly or through others."""
+    heads, rest = np.arange(len(samples)), np.arange(len(samples))
+    least = ESTIMATE * samples.shape[1]
+    while len(rest) > 1:
+        first, rest = rest[0], rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            near = np.count_nonzero(samples[rest] == samples[reached.pop()], axis=1) >= least
+            if near.any():
+                heads[rest[near]] = first
+                reached.extend(rest[near])
+                rest = rest[~near]
+    return heads
+
 
+def _candidate_cells(texts: DataFrame) -> DataFrame:
+    """Rows ``(cell, node, head)``: documents that may be near duplicates share a cell.
 
-def _candidate_groups(texts: DataFrame) -> DataFrame:
-    """Groups ``(node, component)`` of documents that may be near duplicates."""
-    buckets = texts.select("rep", F.explode("bands").alias("band"))
-    order = F.xxhash64("rep", "band")
-    leaders = buckets.groupBy("band").agg(
-        F.count("*").alias("n"), F.min_by("rep", order).alias("one"),
-        F.max_by("rep", order).alias("two")).where("n > 1").select(
-            "band", F.explode(F.array("one", "two")).alias("leader"))
-    pairs = buckets.join(leaders, "band").where("rep <> leader").select(
-        F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
-    samples = texts.select("rep", "samples")
-    near = (pairs.join(samples.toDF("a", "s"), "a").join(samples.toDF("b", "t"), "b")
-            .where(_agreement("s", "t") >= ESTIMATE))
-    return connected_components(near.select("a", "b"))
+    A band with more than ``SAMPLE_BLOCK`` documents is cut into parts, and every two
+    parts meet.
+    """
+    id_type = texts.schema["rep"].dataType.simpleString()
+    buckets = texts.select("rep", "samples", F.explode("bands").alias("band"))
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    parts = F.when(F.col("n") > SAMPLE_BLOCK, F.ceil(2 * F.col("n") / SAMPLE_BLOCK)).otherwise(F.lit(1))
+    dealt = buckets.join(sizes, "band").withColumn("parts", parts.cast("long")).withColumn(
+        "i", F.pmod(F.xxhash64("rep"), "parts")).withColumn(
+        "j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where(
+        "parts = 1 OR i <> j").select(
+        "rep", "samples", F.xxhash64("band", F.least("i", "j"), F.greatest("i", "j")).alias("block"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, blocks in _whole_blocks(batches):
+            samples = np.frombuffer(b"".join(batch["samples"].to_pylist()), np.uint16).reshape(len(batch), -1)
+            edges = _edges(blocks)
+            heads = np.concatenate([a + sample_heads(samples[a:b]) for a, b in
+                                    zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)])
+            at = np.flatnonzero(np.bincount(heads, minlength=len(heads))[heads] > 1)
+            cells = mix(blocks[at].view(np.uint64) + mix(heads[at].astype(np.uint64)
+                                                         - edges[np.searchsorted(edges, at, "right") - 1]
+                                                         .astype(np.uint64)))
+            ids = batch["rep"]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(cells.view(np.int64)), ids.take(pa.array(at)), ids.take(pa.array(heads[at]))],
+                names=["cell", "node", "head"])
+
+    return (dealt.repartition("block").sortWithinPartitions("block")
+            .mapInArrow(run, f"cell long, node {id_type}, head {id_type}"))
 
 
 def group_representatives(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray,
@@ -238,7 +290,7 @@ def _verify(members: DataFrame, weights, threshold: float) -> DataFrame:
             rows.append(r + first)
         keys, values, rows = map(np.concatenate, (keys, values, rows))
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        edges = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1)).tolist() + [len(groups)]
+        edges = _edges(groups).tolist()
         reps = np.empty(len(groups), np.int64)
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             lo, hi = starts[a], starts[b] if b < len(starts) else len(keys)
@@ -248,24 +300,14 @@ def _verify(members: DataFrame, weights, threshold: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([ids, ids.take(pa.array(reps))], names=["_id", "rep"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in batches:
-            # The last group may go on in the next batch.
-            held = pa.Table.from_batches([*rest, batch]).combine_chunks()
-            groups = held["block"].to_numpy()
-            last = int(np.searchsorted(groups, groups[-1]))
-            if last:
-                yield judge(held.slice(0, last).combine_chunks().to_batches()[0], groups[:last])
-            rest = held.slice(last).to_batches()
-        if rest:
-            held = pa.Table.from_batches(rest).combine_chunks()
-            yield judge(held.to_batches()[0], held["block"].to_numpy())
+        for batch, blocks in _whole_blocks(batches):
+            yield judge(batch, blocks)
 
     return (members.select("_id", "_text", "block").repartition("block")
             .sortWithinPartitions("block").mapInArrow(run, f"_id {id_type}, rep {id_type}"))
 
 
-def _verified_links(docs: DataFrame, groups: DataFrame, weights, threshold: float) -> DataFrame:
+def _verified_links(docs: DataFrame, cells: DataFrame, weights, threshold: float) -> DataFrame:
     """Links ``(a, b)`` from documents to the representatives of their classes."""
     spark = docs.sparkSession
 
@@ -275,6 +317,7 @@ def _verified_links(docs: DataFrame, groups: DataFrame, weights, threshold: floa
         _verify(texts, weights, threshold).write.parquet(path)
         return spark.read.parquet(path).toDF("a", "b")
 
+    groups = connected_components(cells.where("node <> head").select("node", "head").distinct())
     links, turn, left = None, 0, float("inf")
     while True:
         sizes = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
@@ -324,8 +367,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed.groupBy("f1", "f2").agg(F.min("_id").alias("rep"), F.first("bands").alias("bands"),
                                    F.first("samples").alias("samples")).write.parquet(distinct)
     texts = spark.read.parquet(distinct)
-    groups = _candidate_groups(texts)
-    links = _verified_links(docs, groups, weights, threshold)
+    found = scratch_path(spark, "candidate-cells")
+    _candidate_cells(texts).write.parquet(found)
+    links = _verified_links(docs, spark.read.parquet(found), weights, threshold)
     classes = connected_components(links)
     owners = (texts.select("f1", "f2", "rep")
               .join(classes, F.col("rep") == F.col("node"), "left")

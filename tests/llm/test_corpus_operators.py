@@ -152,6 +152,23 @@ def test_large_groups_meet_across_blocks(spark, monkeypatch):
     assert {r.class_id for r in got} == {0}
 
 
+@pytest.mark.parametrize("most", [4096, 16])
+def test_all_pairs_of_a_band_are_compared(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "SAMPLE_BLOCK", most)
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(40):
+        one = rng.integers(0, 1 << 16, 36, np.uint16)
+        two = np.where(np.arange(36) < 7, one + 1, one).astype(np.uint16)
+        rows += [(2 * i, [7], one.tobytes()), (2 * i + 1, [7], two.tobytes())]
+    cells = near_duplicates._candidate_cells(spark.createDataFrame(
+        rows, "rep long, bands array<long>, samples binary")).collect()
+    together = defaultdict(set)
+    for r in cells:
+        together[r.cell].add(r.node)
+    assert {frozenset(x) for x in together.values()} == {frozenset((2 * i, 2 * i + 1)) for i in range(40)}
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = sorted(tuple(r) for r in near_duplicates.near_duplicate_classes(odd).collect())
     classes = {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4, 7: 7, 8: 8, 9: 9, 10: 10, 11: 10, 12: 12}
