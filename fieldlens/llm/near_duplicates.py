@@ -13,7 +13,9 @@ that relation.  The steps:
    all cells are groups that hold the candidates.
 4. Inside each group the exact similarity decides, whatever the sampling estimated.
    Groups beyond ``BLOCK`` documents are cut into blocks; representatives of what each
-   block joined meet again until one block holds them.
+   block joined meet again until one block holds them.  As similarity is not transitive,
+   every document of a cell that still has several classes is then compared with those
+   of the other classes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.arrays import Texts, mix, shingles, slices, words
@@ -318,6 +320,8 @@ def _verified_links(docs: DataFrame, cells: DataFrame, weights, threshold: float
         return spark.read.parquet(path).toDF("a", "b")
 
     groups = connected_components(cells.where("node <> head").select("node", "head").distinct())
+    large = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")).where(
+        F.col("n") > BLOCK), "component").select("node")
     links, turn, left = None, 0, float("inf")
     while True:
         sizes = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
@@ -332,21 +336,37 @@ def _verified_links(docs: DataFrame, cells: DataFrame, weights, threshold: float
         again = dealt.where("blocks > 1").join(now.where("a = b"), F.col("node") == F.col("a"))
         groups = cut_lineage(again.select("node", "component").distinct())
         n = groups.count()
-        if not n:
+        if turn == 0 and not n:
             return links
-        if n > 0.9 * left:
-            return links.union(verify(_block_pairs(groups)))
+        if not n or n > 0.9 * left:
+            break
         left, turn = n, turn + 1
+    # A document may be similar to others than the representative of their class.
+    classes = connected_components(links).withColumnRenamed("component", "class")
+    split = cut_lineage(cells.select("cell", "node").join(large, "node").join(classes, "node"))
+    return links.union(verify(_split_cells(split)))
 
 
-def _block_pairs(groups: DataFrame) -> DataFrame:
-    """Every two half blocks of a group together: for what random blocks no longer join."""
-    sizes = groups.groupBy("component").agg(F.ceil(2 * F.count("*") / BLOCK).alias("halves"))
-    sized = groups.join(sizes, "component").withColumn(
-        "i", F.pmod(F.xxhash64("node"), F.col("halves")))
-    return sized.select("node", "component", "i", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("halves") - 1)).alias("j")).select(
-        "node", F.xxhash64("component", F.least("i", "j"), F.greatest("i", "j")).alias("block"))
+def _split_cells(members: DataFrame) -> DataFrame:
+    """Blocks ``(node, block)`` in which all documents ``(cell, node, class)`` of a cell meet
+    those of its other classes.
+
+    Cells beyond ``BLOCK`` documents are cut into parts in the order of their classes, and
+    every two parts meet unless one class fills both.
+    """
+    sizes = members.groupBy("cell").agg(F.count("*").alias("n"), F.min("class").alias("lo"),
+                                        F.max("class").alias("hi")).where("lo <> hi")
+    mixed = members.join(sizes.select("cell", "n"), "cell")
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("class", "node")) - 1
+    placed = mixed.where(F.col("n") > BLOCK).select(
+        "cell", "node", "class", F.floor(place / (BLOCK // 2)).alias("part"))
+    parts = placed.groupBy("cell", "part").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
+    pairs = parts.join(parts.toDF("cell", "other", "l", "h"), "cell").where(
+        (F.col("part") < F.col("other")) & (F.least("lo", "l") < F.greatest("hi", "h"))).select(
+        "cell", F.xxhash64("cell", "part", "other").alias("block"),
+        F.explode(F.array("part", "other")).alias("part"))
+    return mixed.where(F.col("n") <= BLOCK).select("node", F.col("cell").alias("block")).union(
+        placed.join(pairs, ["cell", "part"]).select("node", "block"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

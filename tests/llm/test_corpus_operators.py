@@ -152,6 +152,15 @@ def test_large_groups_meet_across_blocks(spark, monkeypatch):
     assert {r.class_id for r in got} == {0}
 
 
+def test_a_long_chain_of_revisions_is_one_class(spark):
+    # Made-up revisions: each drops words at the start and adds some at the end.
+    n = near_duplicates.BLOCK + 200
+    words = prose(random.Random(8), 200 + 4 * n).split()
+    texts = [(i, " ".join(words[4 * i:4 * i + 200])) for i in range(n)]
+    got = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.class_id for r in got} == {0} and len(got) == n
+
+
 @pytest.mark.parametrize("most", [4096, 16])
 def test_all_pairs_of_a_band_are_compared(spark, monkeypatch, most):
     monkeypatch.setattr(near_duplicates, "SAMPLE_BLOCK", most)
