@@ -5,7 +5,8 @@ fingerprints (Charikar 2002) of item and window differ in few bits if most of th
 words agree.  An index over ``RADIUS + 1`` blocks of the fingerprint finds all items
 within ``RADIUS`` bits, since two such fingerprints agree in at least one block.  The
 weighted similarity of five-word shingles then decides.  Windows without any shingle of
-the benchmark have similarity zero, so no fingerprints are made for them.
+the benchmark have similarity zero, so no fingerprints are made for them.  A document
+shorter than an item is one window, compared with every longer item that shares a shingle.
 """
 
 from __future__ import annotations
@@ -113,6 +114,12 @@ class Benchmark:
         self.maybe = np.zeros(_FILTER, bool)
         self.maybe[self._cells(self.known)] = True
         lengths, prints = np.array(lengths, int), np.array(prints, np.uint64)
+        self.lengths = lengths
+        # The items of every shingle, sorted by shingle.
+        held = np.fromiter((k for own in self.shingles for k in own), np.uint64)
+        order = np.argsort(held, kind="stable")
+        self.held = held[order]
+        self.holders = np.repeat(np.arange(len(lengths)), [len(own) for own in self.shingles])[order]
         self.by_length = {int(size): (np.flatnonzero(lengths == size),
                                       HammingIndex(prints[lengths == size]))
                           for size in np.unique(lengths)}
@@ -133,6 +140,18 @@ class Benchmark:
         total = self.totals[item] + sum(self.weights.get(k, 2.0) for k in other)
         return common / (total - common)
 
+    def longer_items(self, text: np.ndarray, size: int) -> Iterator[tuple[int, float]]:
+        """Similarity of a whole text of ``size`` words with the longer items that share a shingle."""
+        own = np.unique(text)
+        weights = np.array([self.weights.get(k, 2.0) for k in own.tolist()])
+        low, high = np.searchsorted(self.held, own), np.searchsorted(self.held, own, "right")
+        holders = np.concatenate([self.holders[a:b] for a, b in zip(low, high, strict=True)])
+        longer = self.lengths[holders] > size
+        items, at = np.unique(holders[longer], return_inverse=True)
+        common = np.bincount(at, np.repeat(weights, high - low)[longer], len(items))
+        for item, shared in zip(items.tolist(), common.tolist(), strict=True):
+            yield item, shared / (self.totals[item] + float(weights.sum()) - shared)
+
     def matches(self, texts: Texts, threshold: float) -> list[tuple[int, int, float]]:
         """Best similarity of every ``(row, item)`` at or above ``threshold``."""
         found = words(texts, FOLDED)
@@ -154,6 +173,12 @@ class Benchmark:
         marks = np.cumsum(marks)
         rows = found.rows[near]
         best: dict[tuple[int, int], float] = {}
+        lengths = np.diff(edges)
+        for row in np.unique(owner[lengths[owner] < reach]).tolist():
+            a, b = np.searchsorted(at, edges[row:row + 2])
+            for item, value in self.longer_items(keys[a:b], int(lengths[row])):
+                if value >= threshold:
+                    best[row, item] = value
         for size, (items, index) in self.by_length.items():
             starts = np.arange(max(len(near) - size + 1, 0))
             # Windows of neighbouring words of one row with at least one hit.

@@ -217,6 +217,18 @@ def test_decontamination(spark, odd, empty):
     assert decontamination.contaminated(odd, bench.limit(0)).count() == 0
 
 
+def test_documents_shorter_than_an_item_match_as_a_whole():
+    # Made-up items and documents that miss some of an item's words.
+    rng = random.Random(12)
+    item, other = prose(rng, 100).split(), prose(rng, 100)
+    held = decontamination.Benchmark(pa.table({"id": ["a", "b"], "text": [" ".join(item), other]}))
+    texts = [" ".join(t) for t in (item[:95], item[5:], item[:50] + item[51:], item[:60])]
+    [(_, found)] = arrays.slices(pa.array(texts))
+    got = {(row, item): value for row, item, value in held.matches(found, 0.8)}
+    assert set(got) == {(0, 0), (1, 0), (2, 0)}
+    assert got[0, 0] == pytest.approx(91 / 96)
+
+
 def test_best_fit_decreasing_takes_the_tightest_row():
     rng = np.random.default_rng(4)
     for width in (1, 7, 64, 100):
