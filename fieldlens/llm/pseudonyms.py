@@ -112,15 +112,24 @@ def _digits(text: str, permute, tweak: str, back: bool, keep: int = 0) -> str:
 
 
 def _date(text: str, permute, back: bool) -> str:
-    order = "%Y-%m-%d" if text[4] == "-" else "%d/%m/%Y" if text[2] == "/" else "%d.%m.%Y"
-    try:
-        day = datetime.datetime.strptime(text, order).toordinal() - _FIRST_DAY
-    except ValueError:
+    """A date with slashes is read day first, and month first only if that fails."""
+    orders = ["%Y-%m-%d"] if text[4] == "-" else ["%d/%m/%Y", "%m/%d/%Y"] if text[2] == "/" else ["%d.%m.%Y"]
+    for order in orders:
+        try:
+            day = datetime.datetime.strptime(text, order).toordinal() - _FIRST_DAY
+            break
+        except ValueError:
+            continue
+    else:
         return text
     if not 0 <= day < _DAYS:
         return text
-    day = datetime.date.fromordinal(permute(day, _DAYS, "date", back) + _FIRST_DAY)
-    return day.strftime(order)
+    while True:
+        day = permute(day, _DAYS, "date", back)
+        date = datetime.date.fromordinal(day + _FIRST_DAY)
+        # Month-first dates are permuted among those that cannot be read day first.
+        if order != "%m/%d/%Y" or date.day > 12:
+            return date.strftime(order)
 
 
 def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) -> str:

@@ -426,6 +426,17 @@ def test_pseudonyms_keep_their_format(kind):
         assert pseudonyms.luhn_digit(digits[:-1]) == digits[-1]
 
 
+@pytest.mark.parametrize("date,order", [("03/25/1990", "month"), ("12/31/2001", "month"),
+                                        ("25/03/1990", "day"), ("03/04/1990", "day")])
+def test_dates_with_slashes_go_both_ways(date, order):
+    for key in map(str, range(20)):
+        permute = pseudonyms.Permutation(key)
+        moved = pseudonyms.pseudonym("date", date, permute)
+        first, second, _ = map(int, moved.split("/"))
+        assert moved != date and (first <= 12 < second if order == "month" else second <= 12)
+        assert pseudonyms.pseudonym("date", moved, permute, back=True) == date
+
+
 def test_pseudonymize(spark, odd, odd_texts, empty):
     values = " ".join(PERSONAL.values())
     docs = documents(spark, [(1, f"a {values} b"), (2, values), (3, "31.02.1999 or 999.1.1.1")])
