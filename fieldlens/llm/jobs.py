@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from fieldlens.llm.decontamination import contaminated
 from fieldlens.llm.mixing import cycled_quotas, mix_sources, word_count
 from fieldlens.llm.near_duplicates import near_duplicate_classes
 from fieldlens.llm.packing import pack_tokens
+from fieldlens.llm.pieces import decode_pieces, encode_pieces, id_digests, read_model
 from fieldlens.llm.pseudonyms import pseudonymize
 from fieldlens.llm.quality import quality_verdicts
 from fieldlens.session import scratch_path
@@ -89,3 +92,15 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str,
                             key: str = "replace this key for data you share") -> DataFrame:
     """All documents with personal data replaced by keyed pseudonyms of the same format."""
     return pseudonymize(_table(spark, data_dir, "documents"), key)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of the subword ids of every document and of the text they decode to.
+
+    ``model_path`` is a SentencePiece BPE model on the driver, by default
+    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, model).drop("text")
+    return id_digests(decode_pieces(encoded, model), "doc_id", "piece_ids", "decoded")
