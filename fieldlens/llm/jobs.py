@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fieldlens.llm.packing import pack_tokens
 from fieldlens.llm.pieces import decode_pieces, encode_pieces, id_digests, read_model
 from fieldlens.llm.pseudonyms import pseudonymize
 from fieldlens.llm.quality import quality_verdicts
+from fieldlens.llm.vector_codes import compress_vectors
 from fieldlens.session import scratch_path
 
 
@@ -104,3 +106,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, model).drop("text")
     return id_digests(decode_pieces(encoded, model), "doc_id", "piece_ids", "decoded")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and the error of all of its label."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias(
+            "code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
