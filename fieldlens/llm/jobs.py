@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,10 +91,13 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_chats(_table(spark, data_dir, "conversations"))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str,
-                            key: str = "replace this key for data you share") -> DataFrame:
-    """All documents with personal data replaced by keyed pseudonyms of the same format."""
-    return pseudonymize(_table(spark, data_dir, "documents"), key)
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by keyed pseudonyms of the same format.
+
+    Without a ``key``, a new secret one is drawn, so nobody can map the pseudonyms back and
+    two calls give different ones.
+    """
+    return pseudonymize(_table(spark, data_dir, "documents"), key or secrets.token_hex())
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

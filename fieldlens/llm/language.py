@@ -41,6 +41,7 @@ def ngram_cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     blank = folded == 32
     keep = np.ones(len(folded), bool)
     keep[1:] = ~(blank[1:] & blank[:-1])
+    keep[chars[:-1][chars[:-1] < len(keep)]] = True  # a row does not depend on the one before
     edges = np.concatenate([[0], np.cumsum(keep)])[chars]
     folded = folded[keep]
     cells = np.full((len(folded), len(ORDERS)), len(ORDERS) * CELLS, np.int32)

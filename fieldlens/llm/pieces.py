@@ -22,7 +22,7 @@ from fieldlens.llm.arrays import slices
 #: How models write a space.
 SPACE = "▁"
 #: Texts handled at once.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _NEVER = np.iinfo(np.int32).max
 _BLANK = 32
 

@@ -37,6 +37,8 @@ PATTERN = re.compile(r"""
   | (?P<number>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\d]))
 """, re.VERBOSE)
 
+_MARK = re.compile(r"[\d@]")
+
 
 class Permutation:
     """Keyed permutations of ``range(size)`` by a balanced Feistel network.
@@ -136,8 +138,14 @@ def pseudonym(kind: str, text: str, permute: Permutation, back: bool = False) ->
     """The pseudonym of one value, or with ``back`` the value of a pseudonym.
 
     A value that is not valid in its format (an octet above 255, a 31st of June) is
-    returned as it is.
+    returned as it is.  Digits of another script stay in the script of the first one.
     """
+    if not text.isascii():
+        plain = re.sub(r"\d", lambda digit: str(int(digit[0])), text)
+        first = re.search(r"\d", text)[0]
+        moved = pseudonym(kind, plain, permute, back)
+        zero = ord(first) - int(first)
+        return text if moved == plain else re.sub(r"\d", lambda digit: chr(zero + int(digit[0])), moved)
     if kind == "email":
         local, domain = text.split("@")
         alphabets = ["0123456789" if c.isdigit() else _LETTERS if c.islower()
@@ -179,7 +187,8 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
             new: list[str] = []
             for first, texts in slices(column):
                 # Every kind of value has a digit or an at sign; most texts have neither.
-                marked = ((texts.data >= 48) & (texts.data <= 57)) | (texts.data == 64)
+                # Digits of other scripts are not ASCII.
+                marked = ((texts.data >= 48) & (texts.data <= 57)) | (texts.data == 64) | (texts.data >= 128)
                 at = np.flatnonzero(marked)
                 for row in np.unique(np.searchsorted(texts.offsets, at, "right") - 1).tolist():
                     found = 0
@@ -190,8 +199,9 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
                         found += value != match[0]
                         return value
 
-                    text = PATTERN.sub(swap, texts.data[texts.offsets[row]:texts.offsets[row + 1]]
-                                       .tobytes().decode())
+                    text = texts.data[texts.offsets[row]:texts.offsets[row + 1]].tobytes().decode()
+                    if _MARK.search(text):
+                        text = PATTERN.sub(swap, text)
                     if found:
                         new.append(text)
                         counts[first + row], changed[first + row] = found, True

@@ -437,6 +437,21 @@ def test_dates_with_slashes_go_both_ways(date, order):
         assert pseudonyms.pseudonym("date", moved, permute, back=True) == date
 
 
+@pytest.mark.parametrize("text", ["call +49 ٠٣٠ ١٢٣ ٤٥٦٧ now", "１２３-４５-６７８９", "४१११ ११११ ११११ ११११ 1", "on ٢٠٢١-٠٣-٠٤"])
+def test_digits_of_other_scripts_are_replaced_in_kind(text):
+    # The numbers are made up for the test.
+    permute = pseudonyms.Permutation("key")
+    moved = pseudonyms.PATTERN.sub(lambda m: pseudonyms.pseudonym(m.lastgroup, m[0], permute), text)
+    assert moved != text and len(moved) == len(text)
+    assert [c.isdigit() for c in moved] == [c.isdigit() for c in text]
+
+
+def test_ngrams_do_not_depend_on_the_row_before():
+    alone = language.ngram_cells(next(arrays.slices(pa.array([" hello there"])))[1])
+    after, edges = language.ngram_cells(next(arrays.slices(pa.array(["", "End.", " hello there", ""])))[1])
+    assert after[edges[2]:edges[3]].tolist() == alone[0].tolist()
+
+
 def test_pseudonymize(spark, odd, odd_texts, empty):
     values = " ".join(PERSONAL.values())
     docs = documents(spark, [(1, f"a {values} b"), (2, values), (3, "31.02.1999 or 999.1.1.1")])
