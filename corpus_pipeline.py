@@ -55,7 +55,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         F.sum("size").alias("n")).collect()}
     taken = mix_sources(sized, cycled_quotas(sizes))
     copies = taken.join(sized, "doc_id").select(
-        F.col("doc_id").alias("_taken"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_n"))
+        F.col("doc_id").alias("_taken"), F.round(F.try_divide("taken", "size")).cast("int").alias("_n"))
     used = docs.join(copies.where("_n > 0"), F.col("doc_id") == F.col("_taken"))
     return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n"))).select(docs.columns)
 

@@ -30,20 +30,10 @@ DEFAULT_PROFILE = "balanced"
 # Whose false-positive-rate gap a review looks at.
 FOCUSES = ("all", "female", "male", "age_lt_65", "age_65_plus")
 
-# Dashboard text by level: action, review horizon and runbook.
-LEVEL_TEXT = {
-    "Normal": ("No change needed", "72h",
-               "All measures are in their usual range. Look at the trend again in three days."),
-    "Watch": ("Check the inputs and get ready", "48h",
-              "One measure is drifting. Confirm that the latest counts are complete, and see who "
-              "could take extra shifts if it goes on."),
-    "Warning": ("Add capacity for the coming day", "24h",
-                "Several measures point up. Add staff where cases rise, compare subgroups every "
-                "day, and test whether another cut-off would change the picture."),
-    "Action": ("Call the response lead", "now",
-               "The risk is far above its usual range. Start the response plan, tell those in "
-               "charge, and change no model settings before the next review."),
-}
+# Review horizon by level.
+REVIEW = {"Normal": "72h", "Watch": "48h", "Warning": "24h", "Action": "now"}
+# Means over the frame above these limits are flagged; the gap's limit comes with the profile.
+ANOMALY_LIMIT, DRIFT_LIMIT = 0.8, 0.6
 # Alert reasons: the subgroup gap is over its limit, or it is not.
 GAP_REASON = "error rates differ between subgroups"
 PLAIN_REASON = "unusual counts or drifting inputs"
@@ -211,30 +201,35 @@ def review(daily: DataFrame, ranges: Column, frame: int = 7, history: int = 21)
         "v.composite", "v.level", "trend_shift", "v.alerts")
 
 
-def _by_level(level: Column, index: int) -> Column:
-    expr = None
-    for name, texts in LEVEL_TEXT.items():
-        expr = (F.when(level == name, texts[index]) if expr is None
-                else expr.when(level == name, texts[index]))
-    return expr.otherwise(F.lit(None).cast("string"))
+def _excess(name: str, value: Column, limit: float) -> Column:
+    """How far ``value`` is above its limit, as text; null if it is not."""
+    percent = F.floor(100.0 * (value / limit - 1.0) + 0.5).cast("string")
+    return F.when(value > limit, F.concat(F.lit(f"{name} "), percent, F.lit("% over its limit")))
 
 
 def monitor_report(kpis: DataFrame, profile_name: str = DEFAULT_PROFILE) -> DataFrame:
-    """Each series' KPI row on its latest date, with flags, confidence and text."""
+    """Each series' KPI row on its latest date, with flags, confidence and text.
+
+    ``action`` says when to look again, ``runbook`` which measures are over their limits
+    and by how much.  Both start with the level.
+    """
     _, limit = profile(profile_name)
     latest = Window.partitionBy("series").orderBy(F.desc("date"))
     last = kpis.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
     conf = (F.when(F.col("composite") > 0.86, "High").when(F.col("composite") > 0.7, "Moderate")
             .otherwise("Low"))
+    review = F.create_map(*[F.lit(x) for pair in REVIEW.items() for x in pair])[F.col("level")]
+    measures = [("anomaly", F.col("anomaly7"), ANOMALY_LIMIT), ("drift", F.col("drift7"), DRIFT_LIMIT),
+                ("subgroup gap", F.col("gap7"), limit)]
+    over = F.concat_ws(", ", *[_excess(*m) for m in measures])
     return last.select(
-        "series", "date", "composite", "level",
-        _by_level(F.col("level"), 1).alias("review"),
-        (F.col("drift7") > 0.6).alias("drift_flag"),
-        (F.col("gap7") > limit).alias("gap_flag"),
-        (F.col("anomaly7") > 0.8).alias("anomaly_flag"),
+        "series", "date", "composite", "level", review.alias("review"),
+        *[(value > cut).alias(f"{name.split()[-1]}_flag") for name, value, cut in
+          (measures[1], measures[2], measures[0])],
         conf.alias("confidence"), "trend_shift", "dispersion",
-        _by_level(F.col("level"), 0).alias("action"),
-        _by_level(F.col("level"), 2).alias("runbook"))
+        F.concat("level", F.lit(": next review "), review).alias("action"),
+        F.concat("level", F.lit(": "), F.when(over == "", "no measure over its limit").otherwise(over))
+        .alias("runbook"))
 
 
 def classifier_daily_metrics(scored: DataFrame) -> DataFrame:

@@ -267,9 +267,10 @@ def region_profiles(panel: DataFrame) -> DataFrame:
 
 
 def _frame(lon: Column, lat: Column, box: dict) -> tuple[Column, Column]:
-    x = FRAME_PAD + (lon - box["xmin"]) / (box["xmax"] - box["xmin"]) * (FRAME_W - 2 * FRAME_PAD)
-    y = FRAME_PAD + (box["ymax"] - lat) / (box["ymax"] - box["ymin"]) * (FRAME_H - 2 * FRAME_PAD)
-    return x, y
+    """Drawing coordinates; points that share a latitude or longitude lie in the middle."""
+    right = F.coalesce(F.try_divide(lon - box["xmin"], box["xmax"] - box["xmin"]), F.lit(0.5))
+    down = F.coalesce(F.try_divide(box["ymax"] - lat, box["ymax"] - box["ymin"]), F.lit(0.5))
+    return (FRAME_PAD + right * (FRAME_W - 2 * FRAME_PAD), FRAME_PAD + down * (FRAME_H - 2 * FRAME_PAD))
 
 
 def _bbox(df: DataFrame, lon: str, lat: str) -> dict:

@@ -131,18 +131,19 @@ SELECT series, CAST(rank AS INTEGER) AS rank, date, score, level,
 FROM a WHERE rank <= 8"""
 
 
-def _text_case(index: int) -> str:
-    whens = " ".join(f"WHEN level = '{name}' THEN '{texts[index]}'"
-                     for name, texts in mon.LEVEL_TEXT.items())
-    return f"CASE {whens} END"
-
+_REVIEW = "CASE level " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mon.REVIEW.items()) + " END"
+_OVER = "concat_ws(', ', " + ", ".join(
+    f"CASE WHEN {c} > {cut} THEN '{name} ' || CAST(floor(100.0 * ({c} / {cut} - 1.0) + 0.5) AS BIGINT) "
+    "|| '% over its limit' END" for name, c, cut in (
+        ("anomaly", "anomaly7", 0.8), ("drift", "drift7", 0.6), ("subgroup gap", "gap7", 0.072))) + ")"
 
 MONITOR_REPORT_SQL = "WITH " + KPI_CTE + f"""
-SELECT series, date, composite, level, {_text_case(1)} AS review,
+SELECT series, date, composite, level, {_REVIEW} AS review,
        drift7 > 0.6 AS drift_flag, gap7 > 0.072 AS gap_flag, anomaly7 > 0.8 AS anomaly_flag,
        CASE WHEN composite > 0.86 THEN 'High' WHEN composite > 0.7 THEN 'Moderate' ELSE 'Low' END
          AS confidence,
-       trend_shift, dispersion, {_text_case(0)} AS action, {_text_case(2)} AS runbook
+       trend_shift, dispersion, level || ': next review ' || {_REVIEW} AS action,
+       level || ': ' || coalesce(nullif({_OVER}, ''), 'no measure over its limit') AS runbook
 FROM kpis QUALIFY row_number() OVER (PARTITION BY series ORDER BY date DESC) = 1"""
 
 _PROFILE_ROWS = ", ".join(f"('{name}', {', '.join(map(str, cuts))}, {limit})"

@@ -56,6 +56,17 @@ def test_alert_feed_window(spark):
     assert all(r.reason == mon.GAP_REASON for r in feed)
 
 
+def test_report_names_measures_over_their_limits(spark):
+    rows = [(1, 0.9, 0.3, 0.09, None), (2, 0.9, 0.3, 0.09, None)]
+    row = mon.monitor_report(mon.rolling_kpis(mon.clean_daily(_daily(spark, rows)))).first()
+    # 0.5 * 0.9 + 0.35 * 0.3 + 0.15 = 0.705; 0.9 is 12.5% over 0.8, and 0.09 is 25% over 0.072.
+    assert (row.level, row.review, row.action) == ("Watch", "48h", "Watch: next review 48h")
+    assert row.runbook == "Watch: anomaly 13% over its limit, subgroup gap 25% over its limit"
+    assert (row.anomaly_flag, row.drift_flag, row.gap_flag) == (True, False, True)
+    calm = mon.monitor_report(mon.rolling_kpis(mon.clean_daily(_daily(spark, [(1, 0.1, 0.1, 0.0, None)])))).first()
+    assert calm.runbook == "Normal: no measure over its limit"
+
+
 @pytest.mark.parametrize("name", ["monitor_kpis", "subgroup_gaps", "subgroup_status",
                                   "alert_feed", "monitor_report", "subgroup_daily_metrics",
                                   "monitor_review"])

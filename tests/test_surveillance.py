@@ -154,3 +154,9 @@ def test_written_panel_reads_back(spark, sf001, tmp_path):
                   .collect()) == sorted(want.collect())
     folders = {p.name for p in (tmp_path / "out" / "panel").iterdir() if p.is_dir()}
     assert folders == {f"end_date={r.end_date}" for r in want.select("end_date").distinct().collect()}
+
+
+def test_points_on_one_line_lie_in_the_middle(spark):
+    points = spark.createDataFrame([("1", 40.0, -111.0), ("2", 40.0, -112.0)], "zip string, lat double, lng double")
+    got = {r.zip: (r.x, r.y) for r in sv.project_points(points).collect()}
+    assert got["1"] == (sv.FRAME_W - sv.FRAME_PAD, sv.FRAME_H / 2) and got["2"] == (sv.FRAME_PAD, sv.FRAME_H / 2)
