@@ -1,7 +1,6 @@
 """Expected daily counts from a penalised Poisson regression, fitted per series.
 
-Each series (a zip, or a zip and as-of date for prospective runs) gets a
-log-linear model with
+Each series gets a log-linear model with
 
 * an intercept,
 * six sum-to-zero weekday effects,
@@ -22,7 +21,6 @@ events still hands its fit a group no longer than the day span.
 
 from __future__ import annotations
 
-import datetime as _dt
 import math
 from collections.abc import Sequence
 
@@ -64,12 +62,11 @@ def _design(day_number: np.ndarray, dow: np.ndarray, harmonics: int, ramp_spacin
 
 
 def _irls(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, max_iter: int = 60,
-          tol: float = 1e-8, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, bool]:
+          tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray, bool]:
     """Penalised Poisson IRLS: (coefficients, inverse penalised information, converged)."""
     p = np.diag(penalty)
-    beta = np.zeros(x.shape[1]) if start is None else start
-    if start is None:
-        beta[0] = math.log(y.mean() + 0.5)
+    beta = np.zeros(x.shape[1])
+    beta[0] = math.log(y.mean() + 0.5)
 
     def objective(b):
         eta = np.clip(x @ b, -30.0, 30.0)
@@ -102,14 +99,11 @@ def _irls(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, max_iter: int = 60,
 
 def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
             ramp_scale: float = 7.0, ramp_ridge: float = 2.0, shock_days: int = 7,
-            shock_ridge: float = 4.0, effect_ridge: float = 1.0,
-            earlier: dict | None = None) -> pd.DataFrame:
+            shock_ridge: float = 4.0, effect_ridge: float = 1.0) -> pd.DataFrame:
     """Fit one series given as (date, y) rows; one output row per day.
 
     ``lo`` and ``hi`` bound the expected count, ``count_lo`` and ``count_hi`` the count
-    itself: nine in ten ordinary days lie between them.  ``earlier`` carries the
-    coefficients from one fit to the next of a longer span of the same series, which
-    then takes few steps.
+    itself: nine in ten ordinary days lie between them.
 
     Ridges are prior precisions on the log scale: ``effect_ridge`` for the
     weekday and yearly terms (a sparse series must not send a weekday with
@@ -138,14 +132,7 @@ def fit_one(days: pd.DataFrame, harmonics: int = 2, ramp_spacing: int = 28,
                    count_lo=zeros, count_hi=zeros, shock=nothing,
                    pr_shock_gt0=nothing, dispersion=nothing, converged=np.ones(n, dtype=bool))
         return pd.DataFrame(out)
-    start = None
-    if earlier:
-        start = np.zeros(x.shape[1])
-        start[:len(earlier["beta"])] = earlier["beta"]
-    # Newton steps near the optimum square their error, so a small last step is enough.
-    beta, cov, converged = _irls(x, y, penalty, tol=1e-8 if start is None else 1e-4, start=start)
-    if earlier is not None:
-        earlier["beta"] = beta[~shock].copy()
+    beta, cov, converged = _irls(x, y, penalty)
     eta = np.clip(x @ beta, -30.0, 30.0)
     mu = np.exp(eta)
     hat_trace = float(np.sum((x * mu[:, None]) * (x @ cov)))
@@ -190,17 +177,12 @@ def fit_partitions(spark) -> int:
 
 
 def fit_series(counts: DataFrame, keys: Sequence[str], key_types: dict[str, str],
-               keep_last: int | None = None, **params) -> DataFrame:
-    """Fit every series of ``counts`` (keys, date, y) in parallel, one group per series.
-
-    ``keep_last`` keeps only each fit's last days in the output.
-    """
+               **params) -> DataFrame:
+    """Fit every series of ``counts`` (keys, date, y) in parallel, one group per series."""
     keys = list(keys)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         fitted = fit_one(pdf[["date", "y"]], **params)
-        if keep_last is not None:
-            fitted = fitted.iloc[-keep_last:]
         head = {k: np.repeat(np.array([pdf[k].iloc[0]], dtype=object), len(fitted)) for k in keys}
         return pd.DataFrame({**head, **{c: fitted[c].to_numpy() for c in fitted.columns}})
 
@@ -215,48 +197,16 @@ def fit_baselines(zip_counts: DataFrame, **params) -> DataFrame:
     return fit_series(zip_counts, ["zip"], {"zip": "string"}, **params)
 
 
-def prospective_runs(zip_counts: DataFrame, start: _dt.date, end: _dt.date, step_days: int = 7,
-                     min_history: int = 90, report_days: int = 7, **params) -> DataFrame:
-    """One fit per zip and as-of date from all counts up to that date.
-
-    As-of dates run back from ``end`` every ``step_days`` while at least ``min_history``
-    days precede them.  Each fit reports its last ``report_days`` days: the days a run
-    made on that as-of date would act on.  A task holds one zip's daily counts, one
-    number a day however many cases it has, and fits the dates in order, each from the
-    coefficients of the one before.
-    """
-    schema = _schema(["zip", "as_of"], {"zip": "string", "as_of": "date"})
-    runs = max(((end - start).days - (min_history - 1)) // step_days + 1, 0)
-    as_of_dates = [end - _dt.timedelta(days=k * step_days) for k in reversed(range(runs))]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        dates = np.asarray(pdf["date"], dtype="datetime64[D]")
-        series = pd.DataFrame({"date": dates, "y": pdf["y"].to_numpy()})
-        outs, earlier = [], {}
-        for as_of in as_of_dates:
-            n = int(np.searchsorted(dates, np.datetime64(as_of), "right"))
-            if not n:
-                continue
-            fitted = fit_one(series.iloc[:n], earlier=earlier, **params).iloc[-report_days:]
-            fitted.insert(0, "as_of", as_of)
-            fitted.insert(0, "zip", pdf["zip"].iloc[0])
-            outs.append(fitted)
-        if not outs:
-            return pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
-        return pd.concat(outs, ignore_index=True)
-
-    return (zip_counts.select("zip", "date", "y")
-            .repartition(fit_partitions(zip_counts.sparkSession), "zip")
-            .groupBy("zip").applyInPandas(run, schema)
-            .withColumn("dow", iso_dow(F.col("date")).cast("int")))
-
-
 # Cut-off on the largest shock probability of a run's reported days, the
 # same cut-off the signal panel uses for 'Any excess'.
 ALERT_PROBABILITY = 0.90
 
 
+def cut_for_days(days: int, cut: float = ALERT_PROBABILITY) -> float:
+    """The cut-off for each of ``days`` days, so that all together exceed it as rarely as one."""
+    return 1 - (1 - cut) / days
+
+
 def run_alerts(runs: DataFrame, cut: float = ALERT_PROBABILITY) -> DataFrame:
     """The surveillance signal of every prospective run, one row per (zip, as_of).
 

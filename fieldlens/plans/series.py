@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlens.operators import baselines as bl
 from fieldlens.operators import counts as cnt
+from fieldlens.operators import prospective as pr
 from fieldlens.operators import summaries as sm
 from fieldlens.operators import surveillance as sv
 from fieldlens.sources import read_table
@@ -34,24 +35,23 @@ def fit_baselines(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return bl.fit_baselines(cnt.zip_daily(_counts(spark, data_dir)), **params)
 
 
-def prospective_runs(spark: SparkSession, data_dir: str, step_days: int = 7,
-                     **params) -> DataFrame:
-    """Baseline fits for every zip and as-of date, each from counts up to that date."""
-    return bl.prospective_runs(cnt.zip_daily(_counts(spark, data_dir)), cnt.SPAN_START,
-                               cnt.SPAN_END, step_days=step_days, **params)
+def prospective_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """What was known about every zip on every day: one run per zip and as-of date."""
+    return pr.prospective_runs(cnt.zip_daily(_counts(spark, data_dir)), cnt.SPAN_START, cnt.SPAN_END,
+                               **params)
 
 
-def baseline_alerts(spark: SparkSession, data_dir: str, step_days: int = 7,
-                    **params) -> DataFrame:
+def baseline_alerts(spark: SparkSession, data_dir: str, report_days: int = 7, **params) -> DataFrame:
     """The signal of every prospective run per zip and as-of date, with city and county.
 
-    Turns the baseline fits into the alert view a surveillance panel shows:
-    the largest recent shock probability, its day and multiplier, observed
-    against baseline counts and an alert class.
+    Turns the runs into the alert view a surveillance panel shows: the largest recent shock
+    probability, its day and multiplier, observed against baseline counts and an alert class.
+    A run looks at several days, so each day's cut-off is raised: an ordinary run is on alert
+    no more often than one ordinary day would be.
     """
-    runs = prospective_runs(spark, data_dir, step_days=step_days, **params)
+    runs = prospective_runs(spark, data_dir, report_days=report_days, **params)
     dim = sv.zip_dimension(read_table(spark, data_dir, "regions"))
-    return sv.enrich_regions(bl.run_alerts(runs), dim).select(
+    return sv.enrich_regions(bl.run_alerts(runs, bl.cut_for_days(report_days)), dim).select(
         "zip", "as_of", "max_pr_shock_gt0", "peak_date", "peak_shock", "observed", "baseline",
         "days_above_band", "alert_class", "major_city", "county")
 

@@ -89,4 +89,7 @@ TABLES: dict[str, T.StructType] = {
     "posterior_summary": POSTERIOR_SUMMARY,
     "fitted_days": FITTED_DAYS,
     "district_weekly": DISTRICT_WEEKLY,
+    # Daily totals of zips that report no single events.
+    "sentinel_counts": "zip string, date date, cases long",
+    "outbreak_counts": "zip string, date date, cases long",
 }

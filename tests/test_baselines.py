@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.operators import baselines as bl
+from fieldlens.operators import prospective as pr
+from fieldlens.sources import read_table
 
 START, END = dt.date(2022, 1, 1), dt.date(2023, 12, 31)
 WEEKDAY = np.array([1.0, 1.1, 1.2, 1.1, 1.0, 0.6, 0.5])  # planted multipliers, Monday first
@@ -67,31 +69,71 @@ def test_prospective_runs_use_no_later_counts(spark):
     cut = dt.date(2023, 6, 30)
     changed.loc[changed.date > cut, "y"] *= 5
     kw = dict(start=START, end=END, step_days=31, min_history=60)
-    a = bl.prospective_runs(_frame(spark, pdf), **kw).filter(F.col("as_of") <= cut).toPandas()
-    b = bl.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") <= cut).toPandas()
+    a = pr.prospective_runs(_frame(spark, pdf), **kw).filter(F.col("as_of") <= cut).toPandas()
+    b = pr.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") <= cut).toPandas()
     a, b = (x.sort_values(["as_of", "date"]).reset_index(drop=True) for x in (a, b))
     assert len(a) > 0 and (a.groupby("as_of").size() == 7).all()
     assert (a.date <= a.as_of).all()
     pd.testing.assert_frame_equal(a, b)
-    later = bl.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") > cut)
+    later = pr.prospective_runs(_frame(spark, changed), **kw).filter(F.col("as_of") > cut)
     assert later.agg(F.max("expected")).first()[0] > a.expected.max() * 2
 
 
-def test_prospective_runs_equal_separate_fits(spark):
-    # Each run starts from the coefficients of the one before; that must not show.
+def test_last_run_equals_one_made_on_that_day(spark):
     pdf = _planted()[["zip", "date", "y"]]
-    got = bl.prospective_runs(_frame(spark, pdf), START, END, step_days=60, min_history=60).toPandas()
-    for (code, as_of), run in got.groupby(["zip", "as_of"]):
-        own = pdf[(pdf.zip == code) & (pdf.date <= as_of)]
-        alone = bl.fit_one(own[["date", "y"]].reset_index(drop=True)).iloc[-7:]
-        np.testing.assert_allclose(run.sort_values("date").expected, alone.expected, rtol=1e-4)
+    cut = dt.date(2023, 5, 4)
+    then = pr.prospective_runs(_frame(spark, pdf[pdf.date <= cut]), START, cut).where(F.col("as_of") == cut)
+    now = pr.prospective_runs(_frame(spark, pdf), START, END).where(F.col("as_of") == cut)
+    then, now = (x.toPandas().sort_values("date").reset_index(drop=True) for x in (then, now))
+    assert len(now) == 7
+    pd.testing.assert_frame_equal(then, now)
+
+
+def test_posterior_mode_is_the_highest_point():
+    grid = np.linspace(-12, 12, 240_001)
+    for y, mean, variance, weight in ((0, 2, 1, 1), (40, 0, 0.1, 1), (1, -3, 4, 0.5), (9, 2.2, 1e-9, 1), (5, 1, 2, 0)):
+        height = weight * (y * grid - np.exp(grid)) - (grid - mean) ** 2 / (2 * variance)
+        got = pr.posterior_mode(*[np.array([float(v)]) for v in (y, mean, variance, weight)])[0]
+        assert got == pytest.approx(grid[height.argmax()], abs=2e-3)
+
+
+def test_runs_learn_weekdays_levels_and_bands():
+    rng = np.random.default_rng(8)
+    days = np.arange(1000) + 19_000
+    mean = 30 * WEEKDAY[(days + 3) % 7] * np.where(np.arange(1000) > 500, 0.5, 1)
+    runs = pr.run_days(rng.poisson(mean, (40, 1000)).astype(float), days, 90, 7, 1, pr.Settings())
+    known = runs["at"] > 700
+    reported = runs["at"][known][:, None] - np.arange(7)[::-1]
+    ratio = np.exp(runs["eta"][known]).mean(1) / mean[reported]
+    assert abs(ratio.mean() - 1) < 0.03 and ratio.std() < 0.1
+    assert runs["dispersion"][known].mean() < 1.2
+
+
+def test_planted_outbreaks_are_on_alert_and_others_are_not(spark, sf001):
+    counts = read_table(spark, sf001, "sentinel_counts").withColumnRenamed("cases", "y")
+    runs = pr.prospective_runs(counts, dt.date(2022, 1, 1), dt.date(2024, 12, 31))
+    last = bl.run_alerts(runs.where("as_of = '2024-12-31'"), bl.cut_for_days(7)).collect()
+    recent = counts.toPandas().sort_values("date").groupby("zip").y.apply(
+        lambda y: y.iloc[-1] / y.iloc[-60:-7].median())
+    assert {r.zip for r in last if r.alert_class == "High excess"} == set(recent[recent > 2.5].index)
+    assert 0 < (recent > 2.5).sum() < len(last)
+
+
+def test_days_without_reports_change_nothing(spark):
+    pdf = _planted()[["zip", "date", "y"]]
+    gap = pdf[(pdf.date < dt.date(2023, 12, 20)) | (pdf.date > dt.date(2023, 12, 22))]
+    got = pr.prospective_runs(_frame(spark, gap), START, END, step_days=10).toPandas()
+    last = got[got.as_of == END - dt.timedelta(days=10)].sort_values("date")
+    assert last.y.isna().tolist() == [False] * 5 + [True] * 2 and last.shock.isna().tolist() == last.y.isna().tolist()
+    assert last.baseline.notna().all()
+    assert pr.prospective_runs(_frame(spark, pdf).limit(0), START, END).count() == 0
 
 
 def test_prospective_runs_use_old_counts(spark):
     pdf = _planted()[["zip", "date", "y"]]
     changed = pdf.copy()
     changed.loc[changed.date < END - dt.timedelta(days=366), "y"] *= 4
-    last = [bl.prospective_runs(_frame(spark, x), END - dt.timedelta(days=89), END).toPandas()
+    last = [pr.prospective_runs(_frame(spark, x), START, END, step_days=5000).toPandas()
             for x in (pdf, changed)]
     assert len(last[0]) == len(last[1]) > 0
     assert not np.allclose(last[0].sort_values(["zip", "date"]).expected,
