@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions import lenient_date, lenient_double, pad_code, utc_date
+from fieldlens.session import cut_lineage
 
 DATE_COLUMNS = ["end_date", "anchor_date", "first_detection_date",
                 "first_excess_gt0_90_date_last7", "first_excess_gt2_80_date_last7",
@@ -194,48 +195,73 @@ def risk_level(score: Column, levels=COUNTY_LEVELS, default: str = COUNTY_DEFAUL
     return expr.otherwise(default)
 
 
-def recent_county_cases(events: DataFrame, dim: DataFrame, run_days: DataFrame,
-                        days: int = 7) -> DataFrame:
-    """(county, end_date, cases): distinct cases with a UTC onset date in the
-    ``days`` days ending each run date, for the (county, end_date) pairs asked.
+def region_areas() -> Column:
+    """The areas a row counts for, from its ``zip``, ``county`` and ``state``: the zip, all,
+    and for a zip with a region also its county within the state, and the state."""
+    named = [("zip", F.coalesce("state", F.lit("")), F.col("zip")), ("all", F.lit(""), F.lit("all")),
+             ("county", F.col("state"), F.col("county")), ("state", F.col("state"), F.col("state"))]
+    areas = F.array(*[F.struct(F.lit(level).alias("area_level"), state.alias("state"), area.alias("area"))
+                      for level, state, area in named])
+    return F.filter(areas, lambda a: a["state"].isNotNull() & a["area"].isNotNull())
 
-    Events are first cut to the run window (a pushed-down timestamp range),
-    mapped to their county through the zip dimension, reduced to
-    distinct (county, event_id, day) and fanned out to the ``days`` run dates
-    each onset counts for.  The distinct count is exact: a case with onsets
-    on two days in one window still counts once.
+
+def recent_cases(events: DataFrame, dim: DataFrame, areas: Column, asked: DataFrame,
+                 days: int = 7) -> DataFrame:
+    """``asked`` (an ``area`` and an ``end_date``) with ``cases``: the distinct cases of the
+    area with a UTC onset date in the ``days`` days ending that date.
+
+    ``areas`` lists the areas of an event from the columns of ``dim``.  A case starts to count
+    on its onset date and stops ``days`` later, so it adds two numbers to its area's calendar
+    whatever the width of the window; a running sum gives the count of every date.  A second
+    onset of the same case only extends the time it counts.
     """
-    bounds = run_days.agg(F.min("end_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return run_days.select("county", "end_date", F.lit(0).cast("long").alias("cases")).limit(0)
-    lo = _dt.datetime.combine(bounds["lo"] - _dt.timedelta(days=days - 1), _dt.time(), _dt.UTC)
-    hi = _dt.datetime.combine(bounds["hi"] + _dt.timedelta(days=1), _dt.time(), _dt.UTC)
-    cut = events.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
-                        & F.col("zip").isNotNull())
-    zips = dim.filter(F.col("county").isNotNull()).select("zip", "county")
-    onsets = (cut.select(pad_code(F.col("zip"), 5).alias("zip"), "event_id",
-                         utc_date(F.col("event_ts")).alias("day"))
-              .join(zips, "zip").select("county", "event_id", "day").distinct())
-    fanned = (onsets.withColumn("end_date", F.explode(F.sequence(
-        F.col("day"), F.date_add(F.col("day"), days - 1))))
-        .join(run_days.select("county", "end_date").distinct(),
-              ["county", "end_date"], "left_semi"))
-    return (fanned.select("county", "end_date", "event_id").distinct()
-            .groupBy("county", "end_date").agg(F.count("*").alias("cases")))
+    asked = asked.select("area", "end_date").distinct()
+    limits = asked.select(F.min("end_date").alias("lo"), F.max("end_date").alias("hi"))
+    day = utc_date(F.col("event_ts"))
+    # The limits reach the scan as a range of timestamps.
+    since = F.to_timestamp(F.date_sub(limits.select("lo").scalar(), days))
+    until = F.to_timestamp(F.date_add(limits.select("hi").scalar(), 2))
+    onsets = (events.where(F.col("zip").isNotNull() & (F.col("event_ts") >= since) & (F.col("event_ts") < until))
+              .select(pad_code(F.col("zip"), 5).alias("zip"), "event_id", day.alias("day"))
+              .join(dim, "zip", "left").select("event_id", "day", F.explode(areas).alias("area")))
+    held = onsets.groupBy("area", "event_id").agg(F.sort_array(F.collect_set("day")).alias("d"))
+    steps = F.flatten(F.transform("d", lambda on, i: F.array(
+        F.struct(F.greatest(on, F.date_add(F.try_element_at("d", F.when(i > 0, i)), days)).alias("date"),
+                 F.lit(1).alias("n")),
+        F.struct(F.date_add(on, days).alias("date"), F.lit(-1).alias("n")))))
+    changes = held.select("area", F.explode(steps).alias("s")).groupBy("area", F.col("s.date").alias("date")).agg(
+        F.sum("s.n").alias("n"), F.lit(False).alias("asked"))
+    calendar = changes.union(asked.select("area", "end_date", F.lit(0), F.lit(True)))
+    so_far = F.sum("n").over(Window.partitionBy("area").orderBy("date"))
+    return calendar.withColumn("cases", so_far).where("asked").select(
+        "area", F.col("date").alias("end_date"), F.col("cases").cast("long").alias("cases"))
+
+
+def area_rollup(panel: DataFrame, dim: DataFrame, events: DataFrame, areas: Column, days: int = 7) -> DataFrame:
+    """Per model, run date and area of the panel: zips, mean score, centre, recent cases and level."""
+    rows = cut_lineage(panel.select("model_id", "end_date", "zip", "score").join(dim, "zip", "left").select(
+        "model_id", "end_date", "score", "lat", "lng", F.explode(areas).alias("area")).groupBy(
+        "model_id", "end_date", "area").agg(
+        F.count("*").alias("zips"), F.avg("score").alias("mean_score"), F.avg("lat").alias("lat"),
+        F.avg("lng").alias("lng")))
+    return rows.join(recent_cases(events, dim, areas, rows, days), ["area", "end_date"]).withColumn(
+        "level", risk_level(F.col("mean_score")))
 
 
 def county_rollup(panel: DataFrame, dim: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
-    with_geo = (panel.filter(F.col("county").isNotNull()).select("model_id", "end_date", "county",
-                                                                 "zip", "score")
-                .join(dim.select("zip", "lat", "lng"), "zip", "left"))
-    agg = (with_geo.groupBy("model_id", "end_date", "county")
-           .agg(F.count("*").alias("zips"), F.avg("score").alias("mean_score"),
-                F.avg("lat").alias("lat"), F.avg("lng").alias("lng")))
-    cases = recent_county_cases(events, dim, agg.select("county", "end_date"), days)
-    return (agg.join(cases, ["county", "end_date"], "left")
-            .select("model_id", "end_date", "county", "zips", "mean_score", "lat", "lng",
-                    F.coalesce(F.col("cases"), F.lit(0)).cast("long").alias("cases"),
-                    risk_level(F.col("mean_score")).alias("level")))
+    """The counties of the panel by name, whatever their state."""
+    county = F.filter(F.array("county"), lambda name: name.isNotNull())
+    return area_rollup(panel, dim, events, county, days).select(
+        "model_id", "end_date", F.col("area").alias("county"), "zips", "mean_score", "lat", "lng", "cases", "level")
+
+
+def regional_levels(panel: DataFrame, dim: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """Zips, counties, states and the whole area of the panel side by side, each level ranked."""
+    rows = area_rollup(panel, dim, events, region_areas(), days)
+    best = Window.partitionBy("model_id", "end_date", "area.area_level").orderBy(
+        -F.round("mean_score", 9), "area.state", "area.area")
+    return rows.withColumn("rank", F.row_number().over(best)).select(
+        "model_id", "end_date", "area.*", "zips", "mean_score", "lat", "lng", "cases", "level", "rank")
 
 
 def panel_domains(panel: DataFrame, preferred_zip: str) -> DataFrame:

@@ -71,6 +71,13 @@ def county_rollup(spark: SparkSession, data_dir: str, days: int = 7) -> DataFram
                             read_table(spark, data_dir, "case_events"), days)
 
 
+def regional_levels(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Zips, counties, states and the whole area of every model run, each level ranked."""
+    regions = read_table(spark, data_dir, "regions")
+    return sv.regional_levels(_panel(spark, data_dir)["panel"], sv.zip_dimension(regions),
+                              read_table(spark, data_dir, "case_events"), days)
+
+
 def top_risk_areas(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """The ``k`` highest-scoring zips per model and run date."""
     return sv.top_areas(_panel(spark, data_dir)["panel"], k)
@@ -213,6 +220,30 @@ SELECT agg.model_id, agg.end_date, agg.county, zips, mean_score, lat, lng,
             WHEN mean_score >= 0.65 THEN 'Watch' ELSE 'Normal' END AS level
 FROM agg LEFT JOIN cases USING (county, end_date)"""
 
+REGIONAL_LEVELS_SQL = "WITH " + PANEL_CTE + f""",
+member AS (SELECT z.zip, u.area_level, u.state, u.area
+           FROM (SELECT zip FROM panel UNION SELECT {_pad('zip')} FROM case_events WHERE zip IS NOT NULL) z
+           LEFT JOIN regions r ON r.zip = z.zip,
+           LATERAL (VALUES ('zip', coalesce(r.state, ''), z.zip), ('all', '', 'all'),
+                           ('county', r.state, r.county), ('state', r.state, r.state)) u(area_level, state, area)
+           WHERE u.area IS NOT NULL),
+agg AS (SELECT model_id, end_date, area_level, m.state, area, count(*) AS zips, avg(score) AS mean_score,
+               avg(lat) AS lat, avg(lng) AS lng
+        FROM panel p JOIN member m ON m.zip = p.zip GROUP BY ALL),
+ev AS (SELECT DISTINCT area_level, state, area, event_id, CAST(timezone('UTC', event_ts) AS DATE) AS day
+       FROM case_events e JOIN member m ON m.zip = {_pad('e.zip')}
+       WHERE event_ts >= TIMESTAMP '2024-05-20'),
+cases AS (SELECT a.area_level, a.state, a.area, a.end_date, count(DISTINCT ev.event_id) AS cases
+          FROM (SELECT DISTINCT area_level, state, area, end_date FROM agg) a
+          JOIN ev ON ev.area_level = a.area_level AND ev.state = a.state AND ev.area = a.area
+               AND ev.day BETWEEN a.end_date - 6 AND a.end_date GROUP BY ALL)
+SELECT model_id, end_date, area_level, state, area, zips, mean_score, lat, lng, coalesce(cases, 0) AS cases,
+       CASE WHEN mean_score >= 0.9 THEN 'Action' WHEN mean_score >= 0.8 THEN 'Warning'
+            WHEN mean_score >= 0.65 THEN 'Watch' ELSE 'Normal' END AS level,
+       CAST(row_number() OVER (PARTITION BY model_id, end_date, area_level
+                               ORDER BY round(mean_score, 9) DESC, state, area) AS INTEGER) AS rank
+FROM agg LEFT JOIN cases USING (area_level, state, area, end_date)"""
+
 TOP_RISK_AREAS_SQL = "WITH " + PANEL_CTE + """
 SELECT model_id, end_date, rank, zip, score FROM (
   SELECT model_id, end_date, zip, score,

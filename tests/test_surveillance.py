@@ -73,7 +73,7 @@ def test_as_of_three_branches(spark):
 
 @pytest.mark.parametrize("name", ["surveillance_panel", "surveillance_coverage",
                                   "unmatched_zips", "signals_as_of", "county_rollup",
-                                  "top_risk_areas", "region_profiles",
+                                  "top_risk_areas", "region_profiles", "regional_levels",
                                   "zip_boundaries_projected", "zip_points_projected",
                                   "outbreak_timeliness"])
 def test_against_sql(spark, sf001, name):
@@ -160,3 +160,32 @@ def test_points_on_one_line_lie_in_the_middle(spark):
     points = spark.createDataFrame([("1", 40.0, -111.0), ("2", 40.0, -112.0)], "zip string, lat double, lng double")
     got = {r.zip: (r.x, r.y) for r in sv.project_points(points).collect()}
     assert got["1"] == (sv.FRAME_W - sv.FRAME_PAD, sv.FRAME_H / 2) and got["2"] == (sv.FRAME_PAD, sv.FRAME_H / 2)
+
+
+def test_regional_levels_by_hand(spark):
+    # Two counties of one name, a zip without a region, a case with two onsets, and one that moved.
+    dim = sv.zip_dimension(spark.createDataFrame(
+        [("1", "A", "Kent", "MD", 38.0, -76.0), ("2", "B", "Kent", "MD", 40.0, None), ("3", "C", "Kent", "VA", 37.0, -77.0),
+         ("4", "D", "Bath", "VA", None, None)],
+        "zip string, major_city string, county string, state string, lat double, lng double"))
+    day = dt.date(2024, 6, 10)
+    panel = spark.createDataFrame([("m", day, "00001", 0.9), ("m", day, "00002", 0.5), ("m", day, "00003", 0.7),
+                                   ("m", day, "00009", 0.95), ("m", day + dt.timedelta(days=3), "00001", 0.1)],
+                                  "model_id string, end_date date, zip string, score double")
+    events = spark.createDataFrame(
+        [(1, "1", 4), (1, "1", 4), (1, "00001", 9), (2, "2", 3), (3, "2", 10), (3, "3", 10), (4, "4", 8), (5, "9", 5),
+         (6, None, 9), (7, "1", 11), (8, "77777", 10)], "event_id long, zip string, d int").select(
+        "event_id", "zip", F.make_timestamp(F.lit(2024), F.lit(6), "d", F.lit(12), F.lit(0), F.lit(0)).alias("event_ts"))
+    got = {(r.end_date.day, r.area_level, r.state, r.area): (r.zips, round(r.mean_score, 6), r.cases, r.level, r["rank"])
+           for r in sv.regional_levels(panel, dim, events).collect()}
+    assert got == {
+        (10, "zip", "MD", "00001"): (1, 0.9, 1, "Action", 2), (10, "zip", "MD", "00002"): (1, 0.5, 1, "Normal", 4),
+        (10, "zip", "VA", "00003"): (1, 0.7, 1, "Watch", 3), (10, "zip", "", "00009"): (1, 0.95, 1, "Action", 1),
+        (10, "county", "MD", "Kent"): (2, 0.7, 2, "Watch", 1), (10, "county", "VA", "Kent"): (1, 0.7, 1, "Watch", 2),
+        (10, "state", "MD", "MD"): (2, 0.7, 2, "Watch", 1), (10, "state", "VA", "VA"): (1, 0.7, 2, "Watch", 2),
+        (10, "all", "", "all"): (4, 0.7625, 5, "Watch", 1),
+        (13, "zip", "MD", "00001"): (1, 0.1, 2, "Normal", 1), (13, "county", "MD", "Kent"): (1, 0.1, 3, "Normal", 1),
+        (13, "state", "MD", "MD"): (1, 0.1, 3, "Normal", 1), (13, "all", "", "all"): (1, 0.1, 5, "Normal", 1)}
+    counties = {(r.end_date.day, r.county): (r.zips, r.lat, r.lng, r.cases)
+                for r in sv.county_rollup(panel.join(dim.select("zip", "county"), "zip", "left"), dim, events).collect()}
+    assert counties == {(10, "Kent"): (3, pytest.approx(115 / 3), -76.5, 2), (13, "Kent"): (1, 38.0, -76.0, 3)}
