@@ -1,23 +1,21 @@
 """Daily case counts maintained from the case event feed as a stream.
 
-Each micro-batch (a ``foreachBatch`` step) does four things:
-
-1. drops versions with a null zip or syndrome and keeps each event id's
-   first stored version in the batch (stored order: file modification time,
-   file path, row position in the file);
-2. removes ids already seen in earlier batches, by an anti join with the
-   ids log, so a later version of an event never counts again;
-3. counts only first versions whose onset is at most ``delay`` behind the
-   largest onset of earlier batches (the watermark; rows within the delay
-   are never lost), while every new id enters the ids log;
-4. appends the new ids, the count increments per (zip, syndrome, day) and
-   the days that the watermark has just closed.
-
-Everything a batch writes goes to folders named after its batch id and is
-written in overwrite mode, so a batch replayed after a failure replaces
-its own output instead of adding to it.  Readers exclude folders of the
-running batch and later ones, and the query checkpoint records progress,
-so a restarted query neither loses nor double-counts events.
+A batch closes every day that lies more than ``delay`` behind the latest onset: from then on
+no row of that day can be on time.  So the state holds only what is still open, the ids and
+the counts of the last days, and its size does not grow with the age of the stream.  Each
+micro-batch (a ``foreachBatch`` step)
+
+1. drops versions with a null zip or syndrome and rows older than the watermark of the
+   batches before, and keeps each event id's first stored version (stored order: file
+   modification time, file path, row position in the file);
+2. leaves out the ids that the state knows, so a later version of an event never counts;
+3. adds the counts to those of the open days, appends the days it closes to the closed
+   table, and writes the rest as the next state.
+
+All versions of an event have one onset, so an id is forgotten when its day closes: any later
+version is late by then.  What a batch writes goes to folders named after its id, in overwrite
+mode, and it reads the state of the batch before.  A batch replayed after a failure thus
+replaces its own output, and a restarted query neither loses nor double-counts events.
 """
 
 from __future__ import annotations
@@ -34,10 +32,10 @@ from fieldlens.sources.schemas import CASE_EVENTS
 DEFAULT_DELAY_DAYS = 3
 
 
-# Layouts of the folders a batch writes; batch (and day) are partition folders.
+# Layouts of the folders a batch writes; the batch id is a partition folder.
 SCHEMAS = {
-    "seen": "event_id long, batch long",
-    "increments": "zip string, syndrome string, date date, count long, batch long",
+    "seen": "event_id long, date date",
+    "open": "zip string, syndrome string, date date, count long",
     "closed": "zip string, syndrome string, date date, count long, batch long",
     "progress": "max_event_ts timestamp, batch long",
 }
@@ -54,17 +52,25 @@ def with_stored_order(stream: DataFrame) -> DataFrame:
         meta["row_index"].alias("row")))
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = f"{root}/{name}"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(SCHEMAS[name]).option("basePath", path).parquet(path)
+def _state(spark: SparkSession, root: str, name: str, batch_id: int | None) -> DataFrame:
+    """What batch ``batch_id`` left under ``name``; nothing before the first batch."""
+    if batch_id is None:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}/batch={batch_id}")
 
 
-def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    """Rows written under ``root/name`` by batches before ``batch_id``, or None."""
-    df = _read(spark, root, name)
-    return None if df is None else df.filter(F.col("batch") < batch_id)
+def _progress(spark: SparkSession, root: str, before: int | None = None) -> tuple[int | None, _dt.datetime | None]:
+    """The last finished batch (before ``before``, if given) and the latest onset up to it.
+
+    A batch writes this folder last, so a batch named here has written all others.
+    """
+    if not path_exists(spark, f"{root}/progress"):
+        return None, None
+    rows = spark.read.schema(SCHEMAS["progress"]).option("basePath", f"{root}/progress").parquet(f"{root}/progress")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    last = rows.orderBy(F.desc("batch")).first()
+    return (last["batch"], last["max_event_ts"]) if last else (None, None)
 
 
 def _utc_day(moment: _dt.datetime) -> _dt.date:
@@ -83,46 +89,36 @@ class DailyCountWriter:
         return f"{self.root}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        progress = _before(spark, self.root, "progress", batch_id)
-        prev_max = None if progress is None else progress.agg(F.max("max_event_ts")).first()[0]
-        watermark = None if prev_max is None else prev_max - self.delay
-
+        spark, tag = batch.sparkSession, f"batch={batch_id}"
+        last, latest = _progress(spark, self.root, batch_id)
+        watermark = None if latest is None else latest - self.delay
         rows = batch.select(
             "event_id", pad_code(F.col("zip"), 5).alias("zip"),
             F.lower(F.trim(F.col("syndrome"))).alias("syndrome"), "event_ts", ORDER_COLUMN)
-        batch_max = rows.agg(F.max("event_ts")).first()[0]
+        top = max((t for t in (latest, rows.agg(F.max("event_ts")).first()[0]) if t is not None), default=None)
+        closed_to = None if top is None else _utc_day(top - self.delay)
+
         kept = rows.filter(F.col("zip").isNotNull() & F.col("syndrome").isNotNull())
-        firsts = (kept.groupBy("event_id")
-                  .agg(F.min_by(F.struct("zip", "syndrome", "event_ts"), ORDER_COLUMN).alias("v"))
-                  .select("event_id", "v.zip", "v.syndrome", "v.event_ts"))
-        seen = _before(spark, self.root, "seen", batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
-        new = firsts.persist()
-        tag = f"batch={batch_id}"
-        new.select("event_id").write.mode("overwrite").parquet(f"{self.path('seen')}/{tag}")
-        on_time = new if watermark is None else new.filter(F.col("event_ts") >= F.lit(watermark))
-        (on_time.groupBy("zip", "syndrome", utc_date(F.col("event_ts")).alias("date"))
-         .agg(F.count("*").alias("count"))
-         .write.mode("overwrite").parquet(f"{self.path('increments')}/{tag}"))
+        if watermark is not None:
+            kept = kept.filter(F.col("event_ts") >= F.lit(watermark))
+        seen = _state(spark, self.root, "seen", last)
+        new = (kept.groupBy("event_id")
+               .agg(F.min_by(F.struct("zip", "syndrome", "event_ts"), ORDER_COLUMN).alias("v"))
+               .select("event_id", "v.zip", "v.syndrome", utc_date(F.col("v.event_ts")).alias("date"))
+               .join(seen.select("event_id"), "event_id", "left_anti")).persist()
+        counts = _state(spark, self.root, "open", last).union(
+            new.groupBy("zip", "syndrome", "date").agg(F.count("*").alias("count"))).groupBy(
+            "zip", "syndrome", "date").agg(F.sum("count").alias("count")).persist()
+        still_open = F.lit(True) if closed_to is None else F.col("date") >= F.lit(closed_to)
+        self._write(seen.union(new.select("event_id", "date")).where(still_open), "seen", tag)
+        self._write(counts.where(still_open), "open", tag)
+        self._write(counts.where(~still_open), "closed", tag)
+        self._write(spark.createDataFrame([(top,)], "max_event_ts timestamp"), "progress", tag)
         new.unpersist()
+        counts.unpersist()
 
-        top = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        if top is not None:
-            # Days wholly before the new watermark are closed: no row for them
-            # can be on time any more.
-            closed_to = _utc_day(top - self.delay)
-            closed_from = None if watermark is None else _utc_day(watermark)
-            incs = _before(spark, self.root, "increments", batch_id + 1)
-            if incs is not None:
-                newly = incs.filter(F.col("date") < F.lit(closed_to))
-                if closed_from is not None:
-                    newly = newly.filter(F.col("date") >= F.lit(closed_from))
-                (newly.groupBy("zip", "syndrome", "date").agg(F.sum("count").alias("count"))
-                 .write.mode("overwrite").parquet(f"{self.path('closed')}/{tag}"))
-            spark.createDataFrame([(top,)], "max_event_ts timestamp").write.mode(
-            "overwrite").parquet(f"{self.path('progress')}/{tag}")
+    def _write(self, rows: DataFrame, name: str, tag: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{tag}")
 
 
 def start_daily_counts(spark: SparkSession, source: str, root: str,
@@ -140,11 +136,18 @@ def start_daily_counts(spark: SparkSession, source: str, root: str,
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The counts so far: every increment summed per (zip, syndrome, date)."""
-    incs = _read(spark, root.rstrip("/"), "increments")
-    return incs.groupBy("zip", "syndrome", "date").agg(F.sum("count").cast("long").alias("count"))
+    """The counts so far, per (zip, syndrome, date): the closed days and the open ones."""
+    root = root.rstrip("/")
+    last, _ = _progress(spark, root)
+    return closed_counts(spark, root).union(_state(spark, root, "open", last))
 
 
 def closed_counts(spark: SparkSession, root: str) -> DataFrame:
     """The closed-days table: one final count per (zip, syndrome, date)."""
-    return _read(spark, root.rstrip("/"), "closed").drop("batch")
+    root = root.rstrip("/")
+    last, _ = _progress(spark, root)
+    if last is None:
+        return spark.createDataFrame([], SCHEMAS["open"])
+    path = f"{root}/closed"
+    rows = spark.read.schema(SCHEMAS["closed"]).option("basePath", path).parquet(path)
+    return rows.where(F.col("batch") <= last).drop("batch")

@@ -91,6 +91,28 @@ def test_daily_counts_stream_within_bounds(spark, request, folder):
     assert set(got) <= set(upper)
 
 
+def test_state_stays_flat_and_survives_a_lost_batch(spark, tmp_path):
+    # Made-up feed: 20 files, one day of 50 events each; every file repeats the day before.
+    def day(k):
+        at = dt.datetime(2022, 3, 1, 12) + dt.timedelta(days=k)
+        return [(50 * k + i, f"{i % 5}", "f", "ili", at, at, None, None, None) for i in range(50)]
+
+    root, sizes = f"{tmp_path}/state", []
+    for k in range(20):
+        rows = day(k) + (day(k - 1) if k else [])
+        spark.createDataFrame(rows, CASE_EVENTS).coalesce(1).write.parquet(f"{tmp_path}/src/p{k:02d}")
+        if k == 11:
+            # A run that stops before it has noted its progress leaves half of its output behind.
+            spark.createDataFrame([(1, dt.date(2022, 3, 1))], counts.SCHEMAS["seen"]).write.parquet(
+                f"{root}/seen/batch=11")
+        counts.start_daily_counts(spark, f"{tmp_path}/src/*", root).awaitTermination()
+        sizes.append(spark.read.parquet(f"{root}/seen/batch={k}").count())
+    assert max(sizes) == 200 and sizes[3:] == [200] * 17
+    got = {(r.zip, r.date): r["count"] for r in counts.current_counts(spark, root).collect()}
+    assert len(got) == 100 and set(got.values()) == {10}
+    assert counts.closed_counts(spark, root).count() == 80
+
+
 def test_alert_stream_equals_batch_panel(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="fieldlens-stream-")
     src, root = os.path.join(base, "src"), os.path.join(base, "state")
