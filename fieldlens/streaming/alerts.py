@@ -1,20 +1,22 @@
 """The scored, enriched surveillance panel maintained as model-run signals arrive.
 
-Each micro-batch types its lines, sends lines with an unreadable run date
-to a quarantine folder, keeps the highest line number per (model_id, zip,
-end_date) within the batch, scores, classifies and enriches them with the
-static zip dimension, and writes them to a change folder named after the
-batch id (overwrite mode, so a replayed batch replaces its own output).
-The panel is the change log resolved by key, the highest line number
-winning: an upsert by key that a reader, or ``compact_panel``, applies.
+The panel is a table with one version of each run date.  Each micro-batch types its lines,
+sends lines with an unreadable run date to a quarantine folder, scores, classifies and
+enriches the others, and merges them into the run dates they touch: the highest line number
+wins per (model_id, zip, end_date).  Only those dates are written anew, under the batch's id,
+and then listed as its versions.  Readers take the latest listed version of each date, so
+reading costs the same however many batches have run, and a batch that stops halfway is never
+seen; replayed, it replaces its own output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.operators import surveillance as sv
-from fieldlens.sources.schemas import SIGNALS
+from fieldlens.sources.readers import path_exists
+from fieldlens.sources.schemas import REGIONS, SIGNALS
 
 PANEL_KEYS = ["model_id", "zip", "end_date"]
 
@@ -31,8 +33,34 @@ class PanelWriter:
         good, bad = sv.split_quarantine(typed)
         tag = f"batch={batch_id}"
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/{tag}")
-        panel = sv.enrich_regions(sv.score_panel(sv.latest_lines(good)), self.dim)
-        panel.write.mode("overwrite").parquet(f"{self.root}/changes/{tag}")
+        lines = sv.enrich_regions(sv.score_panel(sv.latest_lines(good)), self.dim).persist()
+        # One row per run date; a batch touches few.
+        dates = lines.select("end_date").distinct()
+        touched = [r.end_date for r in dates.collect()]
+        held = read_versions(batch.sparkSession, self.root, batch_id, touched)
+        merged = sv.latest_lines(held.unionByName(lines), PANEL_KEYS)
+        merged.write.mode("overwrite").partitionBy("end_date").parquet(f"{self.root}/panel/{tag}")
+        dates.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/versions/{tag}")
+        lines.unpersist()
+
+
+def read_versions(spark: SparkSession, root: str, before: int | None = None,
+                  dates: list | None = None) -> DataFrame:
+    """The latest version of every run date, or of ``dates``, from batches before ``before``."""
+    schema = sv.build_panel(spark.createDataFrame([], SIGNALS), spark.createDataFrame([], REGIONS))["panel"].schema
+    found = []
+    if path_exists(spark, f"{root}/versions"):
+        listed = spark.read.schema("end_date date, batch long").option(
+            "basePath", f"{root}/versions").parquet(f"{root}/versions")
+        if before is not None:
+            listed = listed.where(F.col("batch") < before)
+        if dates is not None:
+            listed = listed.where(F.col("end_date").isin(dates))
+        found = listed.groupBy("end_date").agg(F.max("batch").alias("batch")).collect()
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/panel").parquet(
+        *[f"{root}/panel/batch={r.batch}/end_date={r.end_date}" for r in found]).select(schema.names)
 
 
 def start_panel(spark: SparkSession, source: str, regions: DataFrame, root: str,
@@ -48,11 +76,10 @@ def start_panel(spark: SparkSession, source: str, regions: DataFrame, root: str,
 
 
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The change log resolved by key: the highest line number per key wins."""
-    changes = spark.read.option("basePath", f"{root}/changes").parquet(f"{root}/changes")
-    return sv.latest_lines(changes.drop("batch"), PANEL_KEYS)
+    """The panel as of the last finished batch."""
+    return read_versions(spark, root.rstrip("/"))
 
 
 def compact_panel(spark: SparkSession, root: str, out: str) -> None:
-    """Write the resolved panel as one table, partitioned by run date."""
+    """Write the panel as one table of its own, partitioned by run date."""
     current_panel(spark, root).write.mode("overwrite").partitionBy("end_date").parquet(out)

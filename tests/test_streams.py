@@ -9,7 +9,7 @@ import pytest
 
 from fieldlens.plans import monitoring, streams, surveillance
 from fieldlens.sources import read_table
-from fieldlens.sources.schemas import CASE_EVENTS, MONITOR_DAILY, SIGNALS
+from fieldlens.sources.schemas import CASE_EVENTS, MONITOR_DAILY, REGIONS, SIGNALS
 from fieldlens.streaming import alerts, counts, monitor
 from tests.oracle import assert_same
 
@@ -127,6 +127,35 @@ def test_alert_stream_equals_batch_panel(spark, odd_dir):
     assert got == want
 
 
+def test_panel_is_merged_by_run_date_and_restarts(spark, tmp_path):
+    # Made-up signals: each file corrects one line of the run date before.
+    def lines(k):
+        def line(no, zip_code, day, p):
+            own = {"model_id": "m", "zip": zip_code, "end_date": f"2024-06-{day:02d}", "max_pr_excess_gt2_last7": p}
+            return tuple([no] + [own.get(c) for c in SIGNALS.names[1:]])
+        return [line(10 * k, "1", k + 1, "0.5"), line(10 * k + 1, "2", k + 1, "0.9")] + (
+            [line(10 * k + 2, "1", k, "0.95")] if k else [])
+
+    root = f"{tmp_path}/state"
+    regions = spark.createDataFrame([("00001", "Town", "Kent", "MD", 38.0, -76.0)], REGIONS)
+    files = []
+    for k in range(6):
+        spark.createDataFrame(lines(k), SIGNALS).coalesce(1).write.parquet(f"{tmp_path}/src/p{k}")
+        if k == 3:
+            # A run that stops before it lists its versions leaves a folder behind.
+            spark.createDataFrame([(99,)], "line_no long").write.parquet(f"{root}/panel/batch=3/end_date=2024-06-01")
+        alerts.start_panel(spark, f"{tmp_path}/src/*", regions, root).awaitTermination()
+        files.append(len(alerts.current_panel(spark, root).inputFiles()))
+    got = {(r.end_date.day, r.zip): (r.max_pr_excess_gt2_last7, r.alert_class, r.county)
+           for r in alerts.current_panel(spark, root).collect()}
+    assert got == {(d, z): (0.9, "High excess", None) if z == "00002" else
+                   (0.95, "High excess", "Kent") if d < 6 else (0.5, "Watch", "Kent")
+                   for d in range(1, 7) for z in ("00001", "00002")}
+    assert files[-1] <= 2 * 6  # one version of each date, whatever the number of batches
+    alerts.compact_panel(spark, root, f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == len(got)
+
+
 def test_monitor_stream_equals_batch(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="fieldlens-stream-")
     src, root = os.path.join(base, "src"), os.path.join(base, "state")
