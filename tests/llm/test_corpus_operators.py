@@ -395,6 +395,74 @@ def test_licences_are_found_and_inherited(spark):
     assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
+#: Openings of licence files and headers as projects wrap and comment them.
+NOTICES = {
+    "MIT": "MIT License\n\nCopyright (c) 2020 Ann Example\n\nPermission is hereby granted, free of charge, to any person "
+           "obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the "
+           "Software without restriction, including without limitation the rights\nto use, copy, modify, merge, "
+           "publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the "
+           "Software is\nfurnished to do so, subject to the following conditions:\n",
+    "Apache-2.0": "                                 Apache License\n                           Version 2.0, January 2004\n"
+                  "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, "
+                  "REPRODUCTION, AND DISTRIBUTION\n",
+    "GPL-3.0": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+               "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, "
+               "or\n# (at your option) any later version.\n#\n# It comes without any warranty.\n",
+    "BSD-3-Clause": "/*\n * Copyright (c) 2011, Ann Example. All rights reserved.\n *\n * Redistribution and use in source "
+                    "and binary forms, with or without\n * modification, are permitted provided that the following "
+                    "conditions are met:\n *\n * 3. Neither the name of the copyright holder nor the names of its\n * "
+                    "contributors may be used to endorse or promote products derived from\n * this software without "
+                    "specific prior written permission.\n */",
+    "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+               "MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+           "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    "LicenseRef-All-Rights-Reserved": "Copyright 2020 Ann Example.\nAll rights reserved.\n",
+}
+
+
+def test_standard_notices_are_found(spark):
+    files = list(NOTICES.items()) + [(f"tag/{name}", f"// SPDX-License-Identifier: {name}\nint x;")
+                                     for name in ("MIT", "GPL-2.0", "Apache-2.0", "BSD-2-Clause")]
+    files += [("plain", "With your permission, a licence to fish is redistributed to the public.\n" * 3)]
+    got = {r.path: r.license for r in licenses.match_notices(
+        spark.createDataFrame(files, "path string, text string"), licenses.templates(spark)).collect()}
+    assert got == {name: name.removeprefix("tag/") for name, _ in files if name != "plain"}
+    assert all(re.search(licenses.ANCHOR, text) for _, text in licenses.TEMPLATES)
+
+
+def test_similarity_equals_a_plain_cosine(spark):
+    known = [(r.license, r.text) for r in licenses.templates(spark).collect()]
+
+    def terms(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
+
+    held = Counter(t for _, text in known for t in terms(text))
+
+    def vector(text):
+        v = {t: n * (np.log((len(known) + 1) / (held[t] + 1)) + 1) for t, n in terms(text).items()}
+        norm = np.sqrt(sum(x * x for x in v.values()))
+        return {t: x / norm for t, x in v.items()}
+
+    rng = random.Random(9)
+    texts = []
+    for i in range(60):
+        words = rng.choice(known)[1].split()
+        for _ in range(rng.randint(0, len(words) // 3)):
+            words[rng.randrange(len(words))] = rng.choice(["the", "fish", "version", "2", "license"])
+        texts.append((str(i), " ".join(words)))
+    got = {r.path: (r.license, round(r.similarity, 6)) for r in licenses.match_notices(
+        spark.createDataFrame(texts, "path string, text string"), licenses.templates(spark)).collect()}
+    for path, text in texts:
+        own, scores = vector(text), defaultdict(float)
+        for name, other in known:
+            scores[name] = max(scores[name], sum(x * vector(other).get(t, 0) for t, x in own.items()))
+        close = {n: s for n, s in scores.items() if s >= 0.6} if re.search(licenses.ANCHOR, text) else {}
+        want = min(close, key=lambda n: (n in licenses.WEAK, -round(close[n], 9), n), default=None)
+        assert got.get(path) == (want and (want, round(close[want], 6))), text
+
+
 def test_permutations_are_one_to_one_and_reversible():
     permute = pseudonyms.Permutation("key")
     for size in (1, 2, 10, 366, 1000):
