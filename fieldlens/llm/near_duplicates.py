@@ -312,14 +312,19 @@ def _verify(members: DataFrame, weights, threshold: float) -> DataFrame:
 def _verified_links(docs: DataFrame, cells: DataFrame, weights, threshold: float) -> DataFrame:
     """Links ``(a, b)`` from documents to the representatives of their classes."""
     spark = docs.sparkSession
+    groups = connected_components(cells.where("node <> head").select("node", "head").distinct())
+    # Only candidates are compared, so their texts are picked out once.  Candidates grow with
+    # the documents: such ids are never broadcast.
+    picked = scratch_path(spark, "candidate-texts")
+    docs.hint("merge").join(groups, F.col("_id") == F.col("node"), "left_semi").write.parquet(picked)
+    candidates = spark.read.parquet(picked)
 
     def verify(dealt: DataFrame) -> DataFrame:
         path = scratch_path(spark, "near-duplicate-links")
-        texts = docs.join(dealt.select("node", "block"), F.col("_id") == F.col("node"))
+        texts = candidates.hint("merge").join(dealt.select("node", "block"), F.col("_id") == F.col("node"))
         _verify(texts, weights, threshold).write.parquet(path)
         return spark.read.parquet(path).toDF("a", "b")
 
-    groups = connected_components(cells.where("node <> head").select("node", "head").distinct())
     large = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")).where(
         F.col("n") > BLOCK), "component").select("node")
     links, turn, left = None, 0, float("inf")
