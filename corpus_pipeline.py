@@ -32,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     near_duplicate_classes(docs).write.parquet(path)
     classes = spark.read.parquet(path)
     first = classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_kept")).count()
+    docs = docs.hint("merge")  # the ids kept grow with the documents, so they are never broadcast
     once = docs.join(first.where("count = 1"), F.col("doc_id") == F.col("_kept"), "left_semi")
     # Rows that repeat an id: one of them stays.
     again = docs.join(first.where("count > 1"), F.col("doc_id") == F.col("_kept"), "left_semi")
