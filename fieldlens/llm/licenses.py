@@ -103,9 +103,11 @@ def match_notices(files: DataFrame, known: DataFrame, path_col: str = "path", te
     passages are compared once, however many files have them.
     """
     lines = files.where(F.col(text_col).rlike(ANCHOR)).select(
-        F.col(path_col).alias("path"), F.explode(_passages(F.col(text_col))).alias("line"))
-    distinct = lines.select("line").distinct()
-    counts = distinct.select("line", F.explode(_terms(F.col("line"))).alias("term")).groupBy(
+        F.col(path_col).alias("path"), F.explode(_passages(F.col(text_col))).alias("passage")).withColumn(
+        "line", F.md5("passage"))
+    # From here on a passage goes by its digest, however long it is.
+    distinct = lines.select("line", "passage").dropDuplicates(["line"])
+    counts = distinct.select("line", F.explode(_terms(F.col("passage"))).alias("term")).groupBy(
         "line", "term").agg(F.count("*").alias("n"))
     forms = known.where("license IS NOT NULL AND text IS NOT NULL").select(
         F.struct("license", "text").alias("form"), F.explode(_terms(F.col("text"))).alias("term"))
@@ -120,7 +122,7 @@ def match_notices(files: DataFrame, known: DataFrame, path_col: str = "path", te
     best = scores.where(F.col("similarity") >= least).groupBy("line").agg(F.min(F.struct(
         F.col("form.license").isin(WEAK).alias("weak"), (-F.round("similarity", 9)).alias("s"),
         F.col("form.license").alias("license"))).alias("best"))
-    return lines.join(best, "line").groupBy("path").agg(F.min("best").alias("best")).select(
+    return lines.select("path", "line").join(best, "line").groupBy("path").agg(F.min("best").alias("best")).select(
         "path", "best.license", (-F.col("best.s")).alias("similarity"))
 
 
