@@ -12,16 +12,20 @@ shorter than an item is one window, compared with every longer item that shares
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.arrays import FOLDED, Texts, mix, shingles, slices, words
 
 SHINGLE = 5
-RADIUS = 11
+#: Of 1,500 passages cut at their end to a similarity of 0.8, a radius of 11 bits missed 37,
+#: 13 bits missed 3 and 15 bits none.
+RADIUS = 15
 #: Benchmark text held by one executor at a time; a larger benchmark takes more scans.
 BLOCK_BYTES = 4 << 20
 _BITS = np.linspace(0, 64, RADIUS + 2).astype(int)
@@ -197,6 +201,16 @@ class Benchmark:
         return [(row, item, value) for (row, item), value in best.items()]
 
 
+def _held_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Broadcast]:
+    """The benchmark as broadcast tables of about ``BLOCK_BYTES``, which bounds each of them."""
+    items = benchmark.select(F.col(item_col).alias("_item"), F.col(text_col).alias("_text"))
+    size = items.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("_item", "_text"), F.lit(blocks)) == block)
+        yield benchmark.sparkSession.sparkContext.broadcast(part.toArrow())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                  threshold: float = 0.8) -> DataFrame:
@@ -206,12 +220,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     nothing, and neither do items of fewer than five words, which any text may hold by
     chance.  Repeated documents or items give repeated matches.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
-    size = items.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    id_type, item_type = rows.schema["_id"].dataType, items.schema["_item"].dataType
+    id_type, item_type = rows.schema["_id"].dataType, benchmark.schema[item_col].dataType
     schema = (f"{id_col} {id_type.simpleString()}, {item_col} {item_type.simpleString()}, "
               "similarity double")
     names = [id_col, item_col, "similarity"]
@@ -230,9 +240,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                             pa.array(value)], names=names)
         return rows.mapInArrow(run, schema)
 
-    out = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("_item", "_text"), F.lit(blocks)) == block)
-        found = scan(spark.sparkContext.broadcast(part.toArrow()))
-        out = found if out is None else out.union(found)
-    return out
+    return reduce(DataFrame.union, map(scan, _held_blocks(benchmark, item_col, item_text_col)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text",
+                      threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns.
+
+    Rows are filtered where they are read, so ids may be null or repeated.
+    """
+    at = docs.columns.index(text_col)
+
+    def clean(docs: DataFrame, held) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = Benchmark(held.value)
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for first, texts in slices(batch.column(at), _SLICE_BYTES):
+                    for row, _, _ in items.matches(texts, threshold) if items.ids else ():
+                        keep[first + row] = False
+                yield batch.filter(pa.array(keep))
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(clean, _held_blocks(benchmark, item_col, item_text_col), docs)

@@ -49,11 +49,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = spark.read.parquet(path)
     sizes = {r.source: r.n for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     quotas = cycled_quotas(sizes)
-    taken = mix_sources(sized.withColumn("sources", F.array("source")), quotas)
+    mixed = mix_sources(sized.withColumn("sources", F.array("source")), quotas)
     targets = spark.createDataFrame([(s, n, float(quotas[s])) for s, n in sizes.items()],
                                     "s string, source_size long, target double")
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("s"))).join(taken, "doc_id")
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+    return mixed.join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

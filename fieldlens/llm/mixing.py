@@ -86,54 +86,79 @@ def route(patterns: Mapping[frozenset, int], quotas: Mapping, repeats: int) -> d
         left[end] -= amount
 
 
+def _located(docs: DataFrame, id_col: str, sources_col: str, size_col: str, seed: int) -> DataFrame:
+    """Adds what decides about a document: its size, its sources as text and its random place."""
+    size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
+    sources = F.coalesce(F.col(sources_col), F.array().cast("array<string>"))
+    return docs.withColumns({
+        "_size": size, "_pattern": F.to_json(F.struct(F.array_distinct(F.array_sort(sources)).alias("s"))),
+        "_place": F.shiftrightunsigned(F.xxhash64(F.col(id_col), size, F.lit(seed)), 1)})
+
+
+def plan_mix(sized: DataFrame, quotas: Mapping[str | None, float], id_col: str = "doc_id",
+             sources_col: str = "sources", size_col: str = "size", repeats: int = 2,
+             seed: int = 0) -> DataFrame:
+    """One row per combination of sources: which of its documents the mix takes, and how often.
+
+    Every document is taken ``whole`` times, and those before the place ``cut`` once more.
+    At the cut itself, ``room`` of ``tied`` words fit.  The rows pass through the driver;
+    their number is that of the combinations that occur.
+    """
+    spark = sized.sparkSession
+    path = scratch_path(spark, "mix-sizes")
+    _located(sized, id_col, sources_col, size_col, seed).select(
+        "_pattern", "_size", "_place", F.col(sources_col).alias("names")).write.parquet(path)
+    docs = spark.read.parquet(path).withColumn("range", F.shiftright("_place", 64 - RANGES.bit_length()))
+    rows = docs.groupBy("_pattern").agg(F.first("names").alias("names"), F.sum("_size").alias("size")).collect()
+    totals = {frozenset(r.names or ()): r["size"] for r in rows}
+    flows = route(totals, {s: round(q) for s, q in quotas.items()}, repeats)
+    uses = {r["_pattern"]: divmod(flows[frozenset(r.names or ())], r["size"] or 1) for r in rows}
+    rest = spark.createDataFrame([(p, part) for p, (_, part) in uses.items() if part], "_pattern string, rest long")
+
+    def crossing(sums: DataFrame, step: str) -> DataFrame:
+        """The step of each pattern's order in which the rest runs out."""
+        before = Window.partitionBy("_pattern").orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+        room = F.col("rest") - F.coalesce(F.sum("tied").over(before), F.lit(0))
+        return sums.withColumn("room", room).where((F.col("room") > 0) & (F.col("room") <= F.col("tied")))
+
+    # The range that holds the cut is found first, so that only its documents are sorted.
+    ranges = crossing(docs.groupBy("_pattern", "range").agg(F.sum("_size").alias("tied")).join(rest, "_pattern"),
+                      "range").select("_pattern", "range", "room").collect()
+    inside = spark.createDataFrame(ranges, "_pattern string, range long, rest long")
+    places = docs.join(F.broadcast(inside), ["_pattern", "range"]).groupBy("_pattern", "_place", "rest").agg(
+        F.sum("_size").alias("tied"))
+    cuts = {r["_pattern"]: (r["_place"], r.room, r.tied) for r in crossing(places, "_place").collect()}
+    return spark.createDataFrame(
+        [(p, whole, *cuts.get(p, (-1, 0, 1))) for p, (whole, _) in uses.items()],
+        "_pattern string, whole long, cut long, room long, tied long")
+
+
+def take_words(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", sources_col: str = "sources",
+               size_col: str = "size", seed: int = 0) -> DataFrame:
+    """``docs`` with ``taken``, the words that the plan takes of each row.
+
+    A row's own columns decide, so no row moves, whatever ids are null or repeated.
+    """
+    placed = _located(docs, id_col, sources_col, size_col, seed).join(F.broadcast(plan), "_pattern")
+    part = F.when(F.col("_place") < F.col("cut"), F.col("_size")).when(
+        F.col("_place") == F.col("cut"), F.expr("_size * room div tied")).otherwise(0)
+    kept = [placed[name] for name in docs.columns if name.lower() != "taken"]
+    return placed.select(*kept, (F.col("_size") * F.col("whole") + part).alias("taken"))
+
+
 def mix_sources(sized: DataFrame, quotas: Mapping[str | None, float], id_col: str = "doc_id",
                 sources_col: str = "sources", size_col: str = "size", repeats: int = 2,
                 seed: int = 0) -> DataFrame:
-    """Rows ``(id, taken)``: how many words of each document the mix takes.
+    """``sized`` with ``taken``: how many words of each document the mix takes.
 
     ``sources_col`` is an array of source names (null is a name too), ``quotas`` the
     words wanted of each.  ``taken`` counts repeats, so it lies between 0 and
     ``repeats`` times the size; in each pattern one document at most is taken in part.
     Documents of size 0 or without a source in ``quotas`` take 0.  Rows that repeat an
-    id are documents of their own.  The patterns' totals go to the driver: one number
-    for every combination of sources that occurs.
+    id are documents of their own; equal ones are taken alike.
     """
-    spark = sized.sparkSession
-    path = scratch_path(spark, "mix-sizes")
-    key = F.to_json(F.struct(F.array_distinct(F.array_sort(sources_col)).alias("s")))
-    sized.select(F.col(id_col).alias("_id"), F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
-                 F.coalesce(sources_col, F.array().cast("array<string>")).alias(sources_col)).select(
-        "_id", "size", key.alias("pattern"), F.array_distinct(sources_col).alias("names"),
-        F.xxhash64("_id", F.lit(seed)).alias("place")).write.parquet(path)
-    docs = spark.read.parquet(path).withColumn(
-        "range", F.shiftrightunsigned("place", 64 - (RANGES.bit_length() - 1)))
-    rows = docs.groupBy("pattern").agg(F.first("names").alias("names"),
-                                       F.sum("size").alias("size")).collect()
-    totals: dict[frozenset, int] = {frozenset(r.names): r["size"] for r in rows}
-    flows = route(totals, {s: round(q) for s, q in quotas.items()}, repeats)
-    plan = []
-    for r in rows:
-        amount, size = flows[frozenset(r.names)], r["size"]
-        plan.append((r.pattern, amount // size if size else 0, amount % size if size else 0))
-    plan = spark.createDataFrame(plan, "pattern string, whole long, rest long")
-
-    # Whole uses go to every document; the rest to the first documents in random order.
-    before = Window.partitionBy("pattern").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = docs.groupBy("pattern", "range").agg(F.sum("size").alias("s")).select(
-        "pattern", "range", "s", F.coalesce(F.sum("s").over(before), F.lit(0)).alias("before")
-    ).join(plan, "pattern").select(
-        "pattern", "range", "whole", (F.col("rest") - F.col("before")).alias("rest"), "s")
-    placed = docs.join(ranges, ["pattern", "range"])
-    cut = (F.col("rest") > 0) & (F.col("rest") < F.col("s"))
-    even = placed.where(~cut).select("_id", (F.col("size") * (
-        F.col("whole") + (F.col("rest") > 0).cast("long"))).alias("taken"))
-    inside = Window.partitionBy("pattern", "range").orderBy("place", "_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    room = F.col("rest") - F.coalesce(F.sum("size").over(inside), F.lit(0))
-    last = placed.where(cut).select("_id", (F.col("size") * F.col("whole") + F.greatest(
-        F.lit(0), F.least("size", room))).alias("taken"))
-    return even.union(last).toDF(id_col, "taken")
-
+    plan = plan_mix(sized, quotas, id_col, sources_col, size_col, repeats, seed)
+    return take_words(sized, plan, id_col, sources_col, size_col, seed)
 
 
 def word_count(text_col: str) -> Column:

@@ -145,8 +145,8 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str,
 
     ``labels`` marks good documents 1 and bad ones 0; other rows are ignored, and so
     are documents that fail the base rules, as the cutoffs only judge the rest.
-    Strata with too few good documents to prove any cutoff are judged as one pooled
-    stratum, whose bound then holds for the pool.
+    A stratum with too few good documents to prove a cutoff gets none.  ``risk`` bounds what
+    each rule rejects, so all rules together reject at most their number times as much.
     """
     marks = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_good")).where(
         F.col("_good").isin(0, 1)).dropDuplicates(["_id"])
@@ -161,13 +161,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str,
         table = tables.setdefault(row.stratum, np.zeros((len(RULES), len(CUTOFFS) + 1, 2), int))
         table[row.rule, row.cutoff, row["_good"]] += row["count"]
 
-    level = error / (len(RULES) * (len(tables) + 1))
-    needed = math.log(level) / math.log1p(-risk)
-    small = [name for name, table in tables.items() if table[0, :, 1].sum() < needed]
-    pool = sum((tables[name] for name in small), np.zeros((len(RULES), len(CUTOFFS) + 1, 2), int))
+    level = error / (len(RULES) * max(len(tables), 1))
     own = []
     for name, table in tables.items():
-        table = pool if name in small else table
         # Rejected at cutoff i: every document that exceeds cutoff i, so all later entries.
         above = table[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
         own.append((name, *[choose_cutoff(rule[:, 1].tolist(), rule[:, 0].tolist(),
@@ -177,6 +173,23 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str,
     return measured.sparkSession.createDataFrame(own, schema)
 
 
+def _judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``measured`` with ``kept``, by the base rules and the cutoffs of its stratum ``_s``."""
+    cutoffs = cutoffs.select("_stratum", *[F.col(name).alias(f"_cut_{name}") for name in RULES])
+    passed = ~base_failed()
+    for name, value in RULES.items():
+        passed &= F.coalesce(value() <= F.col(f"_cut_{name}"), F.lit(True))
+    return measured.join(cutoffs, F.col("_s").eqNullSafe(F.col("_stratum")), "left").withColumn("kept", passed)
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, stratum: str) -> DataFrame:
+    """``measure_texts`` written to the shared folder, with the stratum as ``_s``."""
+    path = scratch_path(docs.sparkSession, "text-measures")
+    named = docs.select(F.col(id_col), F.col(text_col), F.col(stratum).cast("string").alias("_s"))
+    measure_texts(named, id_col, text_col, keep=("_s",)).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text", stratum: str = "lang", risk: float = 0.02,
                      error: float = 0.05) -> DataFrame:
@@ -188,16 +201,19 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     documents has no cutoffs, so only the base rules apply there.  Null and empty
     texts have no words and fail.  Repeated rows are judged alike.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "text-measures")
-    named = docs.select(F.col(id_col), F.col(text_col), F.col(stratum).cast("string").alias("_s"))
-    measure_texts(named, id_col, text_col, keep=("_s",)).write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = _measured(docs, id_col, text_col, stratum)
     cutoffs = certified_cutoffs(measured, labels, "_s", id_col, risk=risk, error=error)
-    cutoffs = cutoffs.select("_stratum", *[F.col(name).alias(f"_cut_{name}") for name in RULES])
-    passed = F.lit(True)
-    for name, value in RULES.items():
-        passed &= F.coalesce(value() <= F.col(f"_cut_{name}"), F.lit(True))
-    return measured.join(cutoffs, F.col("_s").eqNullSafe(F.col("_stratum")), "left").select(
-        id_col, *_COUNTS, base_failed().alias("base_failed"),
-        (~base_failed() & passed).alias("kept"))
+    return _judged(measured, cutoffs).select(id_col, *_COUNTS, base_failed().alias("base_failed"), "kept")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              stratum: str = "lang", risk: float = 0.02, error: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns.
+
+    Texts are measured once for the cutoffs and again to apply them, so that no text is
+    shuffled.  Rows with null or repeated ids are judged by their own text.
+    """
+    cutoffs = certified_cutoffs(_measured(docs, id_col, text_col, stratum), labels, "_s", id_col, risk=risk, error=error)
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_t"),
+                       F.col(stratum).cast("string").alias("_s"))
+    return _judged(measure_texts(rows, "_row", "_t", keep=("_s",)), cutoffs).where("kept").select("_row.*")

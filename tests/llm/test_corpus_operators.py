@@ -557,3 +557,59 @@ def test_pipeline_stages(spark, tmp_path):
     assert kept[3] == kept[2]
     packed = corpus_pipeline.run(spark, folder)
     assert {d for r in packed.collect() for d in r.doc_ids} == kept[3]
+
+
+def test_pipeline_stages_on_odd_rows(spark, odd, empty, tmp_path):
+    import corpus_pipeline
+
+    folder, rng = str(tmp_path), random.Random(14)
+    spark.createDataFrame([(1, prose(rng, 20, "klmnop"))], "item_id int, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(None, 1), (4, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    nameless = documents(spark, [(None, prose(rng, 80)), (None, prose(rng, 90)), (4, prose(rng, 70))])
+    rows = odd.union(nameless)
+    # Left over: texts of 50 words or more; one text of each class, and both texts of id 4; all rows.
+    left = {"quality rules": 8, "near duplicates": 12, "benchmark decontamination": 16}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        out = stage(spark, rows, folder)
+        assert out.columns == rows.columns
+        if name in left:
+            assert out.count() == left[name], name
+        else:
+            assert out.where("doc_id IS NULL").count() > 0
+            assert out.where("doc_id < 4 AND doc_id IS NOT NULL").count() == 0
+        assert stage(spark, empty, folder).count() == 0
+
+
+def test_mix_counts_rows_without_an_id_or_with_the_same_one(spark):
+    rows = [(None, ["a"], 7)] * 50 + [(1, ["a"], 10)] * 3 + [(None, ["a"], n) for n in range(100)]
+    sized = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    got = mixing.mix_sources(sized, {"a": 6000}).collect()
+    assert len(got) == len(rows) and all(0 <= r.taken <= 2 * r["size"] for r in got)
+    assert 6000 - 51 <= sum(r.taken for r in got) <= 6000
+
+
+def test_small_strata_have_no_cutoff(spark):
+    rng = random.Random(15)
+    texts = [(i, " ".join(w + "#" * (i % 4 == 0) for w in prose(rng, 80).split())) for i in range(1200)]
+    docs = documents(spark, texts, {i: "rare" if i < 40 else "en" for i in range(1200)})
+    marks = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(1200)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.keep_good(docs, marks).collect()}
+    assert kept == {i for i in range(1200) if i < 40 or i % 4}
+
+
+def test_passages_cut_at_their_end_are_found():
+    # Made-up items; documents hold as few of their first words as the threshold allows.
+    rng = random.Random(16)
+    items, texts = [], []
+    for _ in range(200):
+        item = prose(rng, rng.randint(20, 99)).split()
+        n, cut = len(item) - 4, 0
+        while (n - cut - 1) / (n + cut + 1) >= 0.8:
+            cut += 1
+        items.append(" ".join(item))
+        texts.append(" ".join([prose(rng, 60), *item[:len(item) - cut], prose(rng, 60)]))
+    held = decontamination.Benchmark(pa.table({"id": range(200), "text": items}))
+    got = {(first + row, item) for first, found in arrays.slices(pa.array(texts))
+           for row, item, _ in held.matches(found, 0.8)}
+    assert got == {(i, i) for i in range(200)}
