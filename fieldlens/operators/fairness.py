@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions import probit, softplus, grid_quantile, quantile_grid
@@ -143,6 +143,37 @@ def equalize_thresholds(scored: DataFrame, anchor: str = "male", cut: float = 0.
                        F.col("b.specificity").alias("specificity"))
 
 
+def threshold_outcome(scored: DataFrame, anchor: str = "male", cut: float = 0.5) -> DataFrame:
+    """Rates of each model, per group and over all groups, before and after equalising.
+
+    Stage 'before' calls rows positive from ``cut`` on, stage 'after' from their group's own
+    threshold; groups without one are left out of both.  ``tpr_gap`` compares a group with the
+    anchor at the same stage.
+    """
+    counts = _complete(scored, "group", "label", "score").groupBy("model_id", "group", "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
+    own = equalize_thresholds(scored, anchor, cut).select("model_id", "group", "threshold")
+    stages = F.array(F.struct(F.lit("before").alias("stage"), F.lit(cut).alias("from")),
+                     F.struct(F.lit("after").alias("stage"), F.col("threshold").alias("from")))
+    called = F.col("score") >= F.col("s.from")
+    per = (counts.join(own, ["model_id", "group"]).withColumn("s", F.explode(stages))
+           .groupBy("model_id", "s.stage", "group").agg(
+               F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+               F.sum(F.when(called, F.col("pos")).otherwise(0)).alias("tp"),
+               F.sum(F.when(called, F.col("neg")).otherwise(0)).alias("fp")))
+    overall = per.groupBy("model_id", "stage", F.lit(ALL_GROUP).alias("group")).agg(
+        *[F.sum(c).alias(c) for c in ("pos", "neg", "tp", "fp")])
+    rows = F.col("pos") + F.col("neg")
+    rates = per.withColumn("single", F.lit(True)).union(overall.withColumn("single", F.lit(False))).select(
+        "model_id", "stage", "group", "single", rows.alias("rows"), ((F.col("tp") + F.col("fp")) / rows).alias("selected"),
+        F.try_divide("tp", "pos").alias("tpr"), F.try_divide("fp", "neg").alias("fpr"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("ppv"),
+        ((F.col("tp") + F.col("neg") - F.col("fp")) / rows).alias("accuracy"))
+    reference = F.max(F.when(F.col("single") & (F.col("group") == anchor), F.col("tpr"))).over(
+        Window.partitionBy("model_id", "stage"))
+    return rates.withColumn("tpr_gap", F.when(F.col("single"), F.col("tpr") - reference)).drop("single")
+
+
 # ---------------------------------------------------------------- feature repair
 
 def _first_feature(scored: DataFrame) -> DataFrame:

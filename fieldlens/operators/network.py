@@ -435,3 +435,23 @@ def node_scale(nodes: DataFrame) -> DataFrame:
             .select("ego", "key", "s",
                     (12.0 + 38.0 * F.pow(F.col("s"), 0.72)).alias("radius"),
                     (9.5 + 6.4 * F.pow(F.col("s"), 0.72)).alias("label_size")))
+
+
+def drawn_links(shown: DataFrame, links: DataFrame, nodes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``shown`` links with their width and how both people are drawn.
+
+    Widths grow with the weight, relative to the heaviest of all ``links``; sizes and tiers
+    come from the whole network, so they don't change with the links shown.
+    """
+    heaviest = links.groupBy("ego").agg(F.max("weight").alias("_top"))
+    people = (nodes.select("ego", "key", "name").join(node_scale(nodes).select("ego", "key", "radius"), ["ego", "key"])
+              .join(node_tiers(nodes).select("ego", "key", "tier"), ["ego", "key"])
+              .join(profiles.select("ego", "key", "area"), ["ego", "key"], "left"))
+    drawn = ("name", "radius", "tier", "area")
+    for end in ("source", "target"):
+        shown = shown.join(people.select("ego", F.col("key").alias(end), *[
+            F.col(c).alias(f"{end}_{c}") for c in drawn]), ["ego", end])
+    width = 0.65 + 3.2 * F.col("weight") / F.col("_top")
+    return shown.join(heaviest, "ego").select(
+        "ego", "source", "target", "weight", width.alias("width"),
+        *[f"{end}_{c}" for c in drawn for end in ("source", "target")])

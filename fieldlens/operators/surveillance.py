@@ -328,3 +328,43 @@ def project_points(regions: DataFrame) -> DataFrame:
     kept = regions.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     x, y = _frame(F.col("lng"), F.col("lat"), _bbox(kept, "lng", "lat"))
     return kept.select("zip", x.alias("x"), y.alias("y"))
+
+
+def map_shapes(dim: DataFrame, shapes: DataFrame, digits: int = 2) -> DataFrame:
+    """(state, zip, shape, outline): every drawable zip, each state in a frame of its own.
+
+    A zip with a boundary has one list of points for each ring; one without has its centre
+    as the only point, to be drawn as a disc.  Zips with neither are left out.
+    """
+    rings = shapes.filter(F.col("geom_type").isin(*DRAWABLE_TYPES)).select(
+        pad_code(F.col("zip"), 5).alias("zip"), "poly", "ring", "pos", "lon", "lat")
+    outlined = dim.select("zip", "state").join(rings, "zip").select(
+        "state", "zip", F.lit("boundary").alias("shape"), "poly", "ring", "pos", "lon", "lat")
+    discs = dim.where("lat IS NOT NULL AND lng IS NOT NULL").join(drawable_zips(shapes), "zip", "left_anti").select(
+        "state", "zip", F.lit("disc"), F.lit(0), F.lit(0), F.lit(0), "lng", "lat")
+    points = outlined.union(discs)
+    boxes = points.groupBy("state").agg(F.min("lon").alias("xmin"), F.max("lon").alias("xmax"),
+                                        F.min("lat").alias("ymin"), F.max("lat").alias("ymax"))
+    x, y = _frame(F.col("lon"), F.col("lat"), {side: F.col(side) for side in ("xmin", "xmax", "ymin", "ymax")})
+    spot = F.struct("pos", F.bround(x, digits).alias("x"), F.bround(y, digits).alias("y"))
+    drawn = points.join(boxes, "state").groupBy("state", "zip", "shape", "poly", "ring").agg(
+        F.array_sort(F.collect_set(spot)).alias("points"))
+    ring = F.transform("points", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+    outline = F.array_sort(F.collect_list(F.struct("poly", "ring", ring.alias("points"))))
+    return drawn.groupBy("state", "zip", "shape").agg(outline["points"].alias("outline"))
+
+
+def alert_maps(panel: DataFrame, dim: DataFrame, shapes: DataFrame, end_date: _dt.date | None = None) -> DataFrame:
+    """Every drawable zip of every state for each model, with its alert at ``end_date``.
+
+    By default each model shows its first run date.  Zips that the run does not cover have
+    no score and no class.
+    """
+    date = F.min("end_date") if end_date is None else F.lit(end_date)
+    runs = panel.groupBy("model_id").agg(date.alias("end_date"))
+    # A few models: one value that every zip is repeated for.
+    listed = runs.agg(F.collect_list(F.struct("model_id", "end_date"))).scalar()
+    zips = map_shapes(dim, shapes).withColumn("run", F.explode(listed)).select("run.*", "state", "zip", "shape", "outline")
+    alerts = panel.select("model_id", "zip", "end_date", "score", "alert_class")
+    return zips.join(alerts, ["model_id", "zip", "end_date"], "left").select(
+        "model_id", "state", "zip", "end_date", "shape", "outline", "score", "alert_class")

@@ -43,6 +43,12 @@ def equalize_thresholds(spark: SparkSession, data_dir: str, anchor: str = "male"
     return fair.equalize_thresholds(_scored(spark, data_dir), anchor, cut)
 
 
+def threshold_outcome(spark: SparkSession, data_dir: str, anchor: str = "male",
+                      cut: float = 0.5) -> DataFrame:
+    """Rates and accuracy before and after giving every group its own threshold."""
+    return fair.threshold_outcome(_scored(spark, data_dir), anchor, cut)
+
+
 def feature_repair_sweep(spark: SparkSession, data_dir: str,
                          lams: Sequence[float] = fair.REPAIR_LEVELS) -> DataFrame:
     """Exact disparate-impact repair of the first feature at four levels."""
@@ -248,3 +254,19 @@ SELECT ks.model_id, least(ks.blk * 100, ks.n) AS k, b.bin, count(*) AS count,
        count(*) / (least(ks.blk * 100, ks.n) / 30.0) AS density
 FROM ks JOIN b ON b.model_id = ks.model_id AND b.blk <= ks.blk
 GROUP BY ks.model_id, ks.blk, ks.n, b.bin"""
+
+THRESHOLD_OUTCOME_SQL = f"""
+WITH own AS ({EQUALIZE_THRESHOLDS_SQL}),
+called AS (SELECT s.model_id, stage, s."group", label,
+                  CAST(score >= CASE stage WHEN 'before' THEN 0.5 ELSE threshold END AS INTEGER) AS call
+           FROM scored s JOIN own ON own.model_id = s.model_id AND own."group" = s."group",
+                (VALUES ('before'), ('after')) t(stage)
+           WHERE label IS NOT NULL AND score IS NOT NULL),
+rates AS (SELECT model_id, stage, coalesce("group", 'all') AS g, count(*) AS rows, avg(call) AS selected,
+                 avg(call) FILTER (label = 1) AS tpr, avg(call) FILTER (label = 0) AS fpr,
+                 avg(label) FILTER (call = 1) AS ppv, avg(CAST(call = label AS INTEGER)) AS accuracy
+          FROM called GROUP BY GROUPING SETS ((model_id, stage, "group"), (model_id, stage)))
+SELECT model_id, stage, g AS "group", rows, selected, tpr, fpr, ppv, accuracy,
+       CASE WHEN g <> 'all' THEN tpr - max(CASE WHEN g = 'male' THEN tpr END)
+            OVER (PARTITION BY model_id, stage) END AS tpr_gap
+FROM rates"""

@@ -161,6 +161,15 @@ def visible_links(spark: SparkSession, data_dir: str, min_weight: int = 4,
             .select("source", "target", "weight"))
 
 
+def network_drawing(spark: SparkSession, data_dir: str, min_weight: int = 4,
+                    active: str | None = None, ego: str = net.DEFAULT_EGO) -> DataFrame:
+    """The visible links with their width, and name, size, tier and area of both people."""
+    n = _ego_net(spark, data_dir, ego, 4)
+    nodes = cut_lineage(net.works_nodes(n))
+    shown = net.visible_links(n["links"], nodes, min_weight, active)
+    return net.drawn_links(shown, n["links"], nodes, net.member_profiles(n["membership"], n["flat"])).drop("ego")
+
+
 def ego_neighborhood(spark: SparkSession, data_dir: str, seeds: Sequence[str] | None = None,
                      ego: str = net.DEFAULT_EGO) -> DataFrame:
     """Seeds (default: the top three nodes) and their one-hop neighbours."""
@@ -396,3 +405,14 @@ nodes AS (
 SELECT key, name, papers, degree, weighted_degree, radius_score,
        row_number() OVER (ORDER BY papers DESC, weighted_degree DESC, name, key) AS rank
 FROM nodes"""
+
+NETWORK_DRAWING_SQL = f"""
+WITH people AS (SELECT key, name, radius, tier, area
+                FROM ({COAUTHOR_NODES_SQL}) JOIN (SELECT key, radius FROM ({NODE_DISPLAY_SCALE_SQL})) USING (key)
+                JOIN (SELECT key, tier FROM ({NODE_TIERS_SQL})) USING (key)
+                JOIN (SELECT key, area FROM ({COAUTHOR_NODE_PROFILES_SQL})) USING (key))
+SELECT v.source, v.target, v.weight,
+       0.65 + 3.2 * v.weight / (SELECT max(weight) FROM ({COAUTHOR_LINKS_SQL})) AS width,
+       a.name AS source_name, b.name AS target_name, a.radius AS source_radius, b.radius AS target_radius,
+       a.tier AS source_tier, b.tier AS target_tier, a.area AS source_area, b.area AS target_area
+FROM ({VISIBLE_LINKS_SQL}) v JOIN people a ON a.key = v.source JOIN people b ON b.key = v.target"""

@@ -98,6 +98,12 @@ def zip_points_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.project_points(read_table(spark, data_dir, "regions"))
 
 
+def state_alert_maps(spark: SparkSession, data_dir: str, end_date: _dt.date | None = None) -> DataFrame:
+    """An alert map of each state for every model, at its first run date or the given one."""
+    return sv.alert_maps(_panel(spark, data_dir)["panel"], sv.zip_dimension(read_table(spark, data_dir, "regions")),
+                         read_table(spark, data_dir, "zip_shapes"), end_date)
+
+
 def write_surveillance(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the full typed panel by run date, the quarantined lines, coverage
     by run date and the unmatched zips, all as JSON with ISO dates."""
@@ -271,3 +277,20 @@ WITH kept AS (SELECT * FROM regions WHERE lat IS NOT NULL AND lng IS NOT NULL),
 box AS (SELECT min(lng) AS xmin, max(lng) AS xmax, min(lat) AS ymin, max(lat) AS ymax FROM kept)
 SELECT zip, 18 + (lng - xmin) / (xmax - xmin) * 964 AS x, 18 + (ymax - lat) / (ymax - ymin) * 684 AS y
 FROM kept, box"""
+
+STATE_ALERT_MAPS_SQL = "WITH " + PANEL_CTE + f""",
+pts AS (SELECT DISTINCT r.state, r.zip, 'boundary' AS shape, poly, ring, pos, s.lon, s.lat
+        FROM regions r JOIN zip_shapes s ON r.zip = {_pad('s.zip')}
+        WHERE geom_type IN ('Polygon', 'MultiPolygon')
+        UNION ALL SELECT state, zip, 'disc', 0, 0, 0, lng, lat FROM regions
+        WHERE lat IS NOT NULL AND lng IS NOT NULL AND zip NOT IN (SELECT zip FROM shaped)),
+box AS (SELECT state, min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1 FROM pts GROUP BY state),
+xy AS (SELECT pts.*, CASE WHEN x1 = x0 THEN 500 ELSE round_even(18 + (lon - x0) / (x1 - x0) * 964, 2) END AS x,
+              CASE WHEN y1 = y0 THEN 360 ELSE round_even(18 + (y1 - lat) / (y1 - y0) * 684, 2) END AS y
+       FROM pts JOIN box USING (state)),
+rings AS (SELECT state, zip, shape, poly, ring, list({{'x': x, 'y': y}} ORDER BY pos) AS p FROM xy GROUP BY ALL),
+maps AS (SELECT state, zip, shape, list(p ORDER BY poly, ring) AS outline FROM rings GROUP BY state, zip, shape),
+runs AS (SELECT model_id, min(end_date) AS end_date FROM panel GROUP BY model_id)
+SELECT r.model_id, m.state, m.zip, r.end_date, shape, outline, score, alert_class
+FROM runs r CROSS JOIN maps m
+LEFT JOIN panel p ON p.model_id = r.model_id AND p.zip = m.zip AND p.end_date = r.end_date"""

@@ -173,7 +173,7 @@ def test_density_integrates_near_one(spark):
 
 
 @pytest.mark.parametrize("name", ["fairness_report", "roc_curve", "operating_points",
-                                  "equalize_thresholds", "feature_repair_sweep", "logistic_loss",
+                                  "equalize_thresholds", "threshold_outcome", "feature_repair_sweep", "logistic_loss",
                                   "fair_penalized_loss", "score_density", "score_histogram",
                                   "cumulative_histogram"])
 def test_against_sql(spark, sf001, name):
@@ -207,3 +207,15 @@ def test_equal_distance_takes_the_higher_threshold(spark):
     roc = {r.threshold: r.sensitivity for r in fair.roc_curve(df).collect() if r.group == "female"}
     near = [t for t, s in roc.items() if abs(abs(s - 0.5) - 0.2) < 1e-9]
     assert len(near) == 2 and got["female"].threshold == max(near)
+
+
+def test_threshold_outcome_before_and_after(spark):
+    # The anchor finds all its positives from 0.5 on; the other group does so from 0.45 on.
+    rows = [("male", 1, 0.9), ("male", 0, 0.2), ("female", 1, 0.45), ("female", 0, 0.4), (None, 1, 0.7)]
+    df = spark.createDataFrame([(i, "m", *r) for i, r in enumerate(rows)],
+                               "row_id long, model_id string, group string, label int, score double")
+    got = {(r.stage, r.group): (r.rows, r.selected, r.tpr, r.fpr, r.ppv, r.accuracy, r.tpr_gap)
+           for r in fair.threshold_outcome(df).collect()}
+    assert got == {("before", "male"): (2, 0.5, 1, 0, 1, 1, 0), ("after", "male"): (2, 0.5, 1, 0, 1, 1, 0),
+                   ("before", "female"): (2, 0, 0, 0, None, 0.5, -1), ("after", "female"): (2, 0.5, 1, 0, 1, 1, 0),
+                   ("before", "all"): (4, 0.25, 0.5, 0, 1, 0.75, None), ("after", "all"): (4, 0.5, 1, 0, 1, 1, None)}

@@ -65,6 +65,7 @@ def test_weighted_degree_law(spark, sf001):
     (plans.nearest_coauthors, plans.NEAREST_COAUTHORS_SQL),
     (plans.node_tiers, plans.NODE_TIERS_SQL),
     (plans.node_display_scale, plans.NODE_DISPLAY_SCALE_SQL),
+    (plans.network_drawing, plans.NETWORK_DRAWING_SQL),
     (plans.coauthor_node_profiles, plans.COAUTHOR_NODE_PROFILES_SQL),
     (plans.multi_ego_links, plans.MULTI_EGO_LINKS_SQL),
 ])

@@ -189,3 +189,30 @@ def test_regional_levels_by_hand(spark):
     counties = {(r.end_date.day, r.county): (r.zips, r.lat, r.lng, r.cases)
                 for r in sv.county_rollup(panel.join(dim.select("zip", "county"), "zip", "left"), dim, events).collect()}
     assert counties == {(10, "Kent"): (3, pytest.approx(115 / 3), -76.5, 2), (13, "Kent"): (1, 38.0, -76.0, 3)}
+
+
+def test_alert_maps_against_sql(spark, sf001):
+    # Rings differ in length, so the points are compared in one list beside the number of rings.
+    flat = plans.state_alert_maps(spark, sf001).select("*", F.size("outline").alias("rings")).withColumn(
+        "outline", F.flatten("outline"))
+    sql = f"SELECT * REPLACE (flatten(outline) AS outline), len(outline) AS rings FROM ({plans.STATE_ALERT_MAPS_SQL})"
+    assert assert_same(flat, sf001, sql) > 0
+
+
+def test_zips_without_a_boundary_are_drawn_as_discs(spark):
+    dim = spark.createDataFrame([("00001", "t", "k", "MD", 5.0, 5.0), ("00002", "t", "k", "MD", 10.0, 20.0),
+                                 ("00003", "t", "k", "MD", None, 1.0), ("00004", "t", "k", "VA", 1.0, 1.0)],
+                                "zip string, major_city string, county string, state string, lat double, lng double")
+    corners = [("1", "Polygon", 0, 0, i, lon, lat) for i, (lon, lat) in enumerate([(0.0, 0.0), (10.0, 0.0), (0.0, 5.0)])]
+    shapes = spark.createDataFrame(corners + corners[:1] + [("2", "Point", 0, 0, 0, 90.0, 90.0)],
+                                   "zip string, geom_type string, poly int, ring int, pos int, lon double, lat double")
+    panel = sv.build_panel(_signals(spark, [
+        {"model_id": "m", "zip": "1", "end_date": "2024-06-01", "latest_pr_excess_gt2": "0.5"},
+        {"model_id": "m", "zip": "2", "end_date": "2024-06-02"}]), dim)["panel"]
+    got = {r.zip: (r.state, r["shape"], [[tuple(p) for p in ring] for ring in r.outline], r.score)
+           for r in sv.alert_maps(panel, dim, shapes).collect()}
+    assert got == {"00001": ("MD", "boundary", [[(18.0, 702.0), (500.0, 702.0), (18.0, 360.0)]], 0.5),
+                   "00002": ("MD", "disc", [[(982.0, 18.0)]], None),
+                   "00004": ("VA", "disc", [[(500.0, 360.0)]], None)}
+    later = sv.alert_maps(panel, dim, shapes, dt.date(2024, 6, 2)).where("score IS NOT NULL").collect()
+    assert [r.zip for r in later] == ["00002"]
