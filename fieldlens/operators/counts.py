@@ -86,6 +86,45 @@ def daily_counts(resolved: DataFrame, start: _dt.date = SPAN_START,
                     F.when(F.col("date") == F.col("_first"), F.col("_y")).otherwise(0).alias("y")))
 
 
+def counts_as_reported(events: DataFrame, start: _dt.date = SPAN_START, end: _dt.date = SPAN_END,
+                       days: int = 7) -> DataFrame:
+    """(zip, as_of, known, final, completeness): cases of the ``days`` days ending ``as_of``, as
+    the reports up to that day told them and as all reports do.
+
+    A version of an event holds from the day it is reported until the next one is, and
+    counts while its onset is recent.  So it adds one to its zip's calendar on one day and
+    takes it back on another, and a running sum gives every day's total.
+    """
+    first = F.date_add(F.lit(start), days - 1)
+    kept, _ = split_versions(normalized_events(events))
+    held = kept.groupBy("event_id").agg(
+        F.array_sort(F.collect_set(F.struct("reported_ts", "zip", "day"))).alias("v"))
+
+    def steps(version, i):
+        since = F.greatest(utc_date(version["reported_ts"]), version["day"])
+        gone = F.date_add(version["day"], days)
+        until = F.least(utc_date(F.get("v", i + 1)["reported_ts"]), gone)
+        shown, last = (since < until).cast("int"), (i == F.size("v") - 1).cast("int")
+        changes = [(since, shown, F.lit(0)), (until, -shown, F.lit(0)), (version["day"], F.lit(0), last),
+                   (gone, F.lit(0), -last)]
+        return F.array(*[F.struct(version["zip"].alias("zip"), F.greatest(date, first).alias("date"),
+                                  known.alias("known"), final.alias("final"), last.alias("last"))
+                         for date, known, final in changes])
+
+    per_day = held.select(F.explode(F.flatten(F.transform("v", steps))).alias("s")).groupBy("s.zip", "s.date").agg(
+        F.sum("s.known").alias("known"), F.sum("s.final").alias("final"), F.max("s.last").alias("last"))
+    # Days after the end change nothing; a zip that lost all its events to corrections has no rows.
+    change = F.when(F.col("date") <= F.lit(end), F.struct("date", "known", "final", F.lit(False).alias("asked")))
+    none = F.lit(0).cast("long")
+    calendar = F.transform(F.sequence(first, F.lit(end)), lambda d: F.struct(
+        d.alias("date"), none.alias("known"), none.alias("final"), F.lit(True).alias("asked")))
+    dated = per_day.groupBy("zip").agg(F.collect_list(change).alias("c"), F.max("last").alias("last")).where(
+        "last = 1").select("zip", F.explode(F.concat("c", calendar)).alias("d")).select("zip", "d.*")
+    so_far = Window.partitionBy("zip").orderBy("date")
+    return dated.withColumns({c: F.sum(c).over(so_far) for c in ("known", "final")}).where("asked").select(
+        "zip", F.col("date").alias("as_of"), "known", "final", F.try_divide("known", "final").alias("completeness"))
+
+
 def zip_daily(counts: DataFrame) -> DataFrame:
     """Counts summed over syndromes: (zip, date, y)."""
     return counts.groupBy("zip", "date").agg(F.sum("y").alias("y"))

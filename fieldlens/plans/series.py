@@ -30,6 +30,11 @@ def daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir)
 
 
+def counts_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases of every zip as known on each day, beside the final totals."""
+    return cnt.counts_as_reported(read_table(spark, data_dir, "case_events"))
+
+
 def fit_baselines(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Expected daily counts, bands and recent shocks for every zip (all syndromes)."""
     return bl.fit_baselines(cnt.zip_daily(_counts(spark, data_dir)), **params)
@@ -166,6 +171,19 @@ counts AS (SELECT k.zip, k.syndrome, d.date, CAST(d.date - DATE '2022-01-01' + 1
 
 DAILY_CASE_COUNTS_SQL = "WITH " + COUNTS_CTE + "SELECT * FROM counts"
 
+COUNTS_AS_REPORTED_SQL = "WITH " + COUNTS_CTE + """,
+held AS (SELECT *, CAST(timezone('UTC', reported_ts) AS DATE) AS told,
+                CAST(timezone('UTC', lead(reported_ts) OVER (PARTITION BY event_id ORDER BY reported_ts)) AS DATE) AS next
+         FROM (SELECT DISTINCT event_id, zip, reported_ts, day FROM v)),
+week AS (SELECT CAST(range AS INTEGER) AS i FROM range(7)),
+known AS (SELECT zip, day + i AS as_of, count(*) AS known FROM held, week
+          WHERE day + i >= told AND (next IS NULL OR day + i < next) GROUP BY ALL),
+final AS (SELECT zip, day + i AS as_of, count(*) AS final FROM latest, week GROUP BY ALL)
+SELECT zip, date AS as_of, coalesce(known, 0) AS known, coalesce(final, 0) AS final,
+       coalesce(known, 0) / final AS completeness
+FROM (SELECT DISTINCT zip FROM keys) CROSS JOIN (SELECT date AS as_of, date FROM days WHERE date >= DATE '2022-01-07')
+LEFT JOIN known USING (zip, as_of) LEFT JOIN final USING (zip, as_of)"""
+
 FITTED_VS_OBSERVED_SQL = "WITH " + COUNTS_CTE + """,
 z AS (SELECT zip AS series, date, sum(y) AS observed FROM counts GROUP BY zip, date),
 f AS (SELECT DISTINCT ON (id, dt) * FROM fitted_days ORDER BY id, dt)

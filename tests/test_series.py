@@ -75,3 +75,18 @@ def test_odd_rows(spark, odd_dir):
     assert long.count() == long.select("panel_id", "district", "week").distinct().count()
     shocks = plans.decode_shocks(spark, odd_dir)
     assert shocks.count() == shocks.select("id", "idx").distinct().count()
+
+
+def test_counts_as_reported(spark, sf0001):
+    ts = dt.datetime
+    days = [(1, "00001", 1, 1), (2, "00001", 1, 2), (3, "00001", 1, 20), (4, "00002", 1, 1), (4, "00001", 1, 3),
+            (3, "00001", 1, 20)]
+    rows = [(i, z, "f", "ili", ts(2022, 5, on, 12), ts(2022, 5, told, 12), None, None, None)  # made-up case events
+            for i, z, on, told in days]
+    got = {r.as_of.day: (r.known, r.final, r.completeness) for r in cnt.counts_as_reported(
+        spark.createDataFrame(rows, CASE_EVENTS)).where("zip = '00001' AND year(as_of) = 2022 AND month(as_of) = 5").collect()}
+    assert (got[1], got[2], got[3], got[7]) == ((1, 4, 0.25), (2, 4, 0.5), (3, 4, 0.75), (3, 4, 0.75))
+    assert got[8] == got[20] == (0, 0, None)
+    # The only event of the other zip moved away.
+    assert cnt.counts_as_reported(spark.createDataFrame(rows, CASE_EVENTS)).select("zip").distinct().count() == 1
+    assert assert_same(plans.counts_as_reported(spark, sf0001), sf0001, plans.COUNTS_AS_REPORTED_SQL) > 0
