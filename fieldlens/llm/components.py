@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.session import cut_lineage
+from fieldlens.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,32 +13,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the two star operations of Kiveris et al. (2014): every node hands its
     larger, then its smaller neighbours over to its least neighbour, until the links
-    are stars around the least nodes.  No neighbour list is ever gathered: the least
-    neighbour is an aggregate that is joined back, so hubs of any size are safe.  Links
-    with a null end are ignored; a node that only links to itself is its own component.
+    are stars around the least nodes.  One aggregate per node tells whether they are,
+    so links that already form such stars need no other pass.  No neighbour list is ever
+    held in memory.  Links with a null end are ignored; a node that only links to itself
+    is its own component.
     """
-    named = links.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
-    loops = named.where("a = b").select("a").distinct()
-    edges = cut_lineage(_oriented(named))
-    before = None
+    edges = stored(_oriented(links.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL")), "links")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-            F.col("a").alias("k"), F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, F.col("a") == F.col("k")).select("b", "m")
-        edges = _oriented(large)
-        least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "k")
-        small = edges.join(least, F.col("a") == F.col("k"))
-        edges = cut_lineage(_oriented(small.select("b", "m").union(least.select("k", "m"))))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    stars = edges.union(edges.select("b", "b")).union(loops.select("a", "a")).toDF("node", "m")
-    return stars.groupBy("node").agg(F.min("m").alias("component"))
+        nodes = stored(edges.union(edges.select("b", "a")).groupBy("a").agg(
+            F.min("b").alias("least"), F.max("b").alias("most"),
+            F.max(F.when(F.col("b") < F.col("a"), F.col("b"))).alias("below")), "link-ends")
+        if nodes.where("least < a AND (least < below OR most > a)").isEmpty():
+            return nodes.select(F.col("a").alias("node"), F.least("a", "least").alias("component"))
+        # Larger neighbours: only nodes between two others have any to hand over.
+        inner = nodes.where("least < a AND most > a").select(F.col("a").alias("k"), "least")
+        large = edges.join(inner, F.col("b") == F.col("k"), "left").select("a", F.coalesce("least", "b").alias("b"))
+        # Smaller neighbours: the least one itself stays linked to the node.
+        least = F.min("b").over(Window.partitionBy("a"))
+        small = large.repartition("a").dropDuplicates(["a", "b"]).withColumn("m", least)
+        edges = stored(_oriented(small.select(
+            F.when(F.col("b") != F.col("m"), F.col("b")).otherwise(F.col("a")), "m")), "links")
 
 
 def _oriented(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b")
-    return links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -110,6 +110,16 @@ def test_components_join_chains_and_stars(spark):
     assert got == {**dict.fromkeys(range(31), 0), **{100 + i: 100 for i in range(50)}, 200: 200}
 
 
+def test_components_of_stars_take_one_pass(spark):
+    spark.sparkContext.setJobGroup("stars", "links that are stars around their least nodes")
+    got = components.connected_components(
+        spark.createDataFrame([(i, i - i % 10) for i in range(100)], "x long, y long")).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("stars")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.node, r.component) for r in got) == [(i, i - i % 10) for i in range(100)]
+    assert len(jobs) <= 8
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []
