@@ -25,8 +25,9 @@ from fieldlens.llm.arrays import WHITE, Spans, Texts, slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Tokens gathered before a task packs them: enough to fill rows well, small in memory.
 WINDOW = 4_000_000
+#: Rows of token ids that are put together at once.
+_ROWS = 512
 _CACHED_PIECES = 1_000_000
-_SLICE_BYTES = 4 << 20
 
 
 class FreeRoom:
@@ -208,8 +209,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def pack_window(ids: np.ndarray, edges: np.ndarray, docs: pa.Array, width: int,
-                pad: int) -> pa.RecordBatch:
-    """Rows of ``pack_tokens`` for the documents ``ids[edges[i]:edges[i + 1]]``."""
+                pad: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``pack_tokens`` for the documents ``ids[edges[i]:edges[i + 1]]``.
+
+    Only ``_ROWS`` rows at a time are in memory besides ``ids``.
+    """
     sizes = np.diff(edges)
     parts = -(-sizes // width)
     owner = np.repeat(np.arange(len(sizes)), parts)
@@ -217,6 +221,14 @@ def pack_window(ids: np.ndarray, edges: np.ndarray, docs: pa.Array, width: int,
     begins = edges[owner] + part * width
     lengths = np.minimum(edges[owner + 1] - begins, width)
     rows = best_fit_decreasing(lengths, width)
+    docs = docs.take(pa.array(owner))
+    for a in range(0, len(rows), _ROWS):
+        yield _fill_rows(rows[a:a + _ROWS], ids, begins, lengths, docs, part, width, pad)
+
+
+def _fill_rows(rows: list[list[int]], ids: np.ndarray, begins: np.ndarray, lengths: np.ndarray, docs: pa.Array,
+               part: np.ndarray, width: int, pad: int) -> pa.RecordBatch:
+    """The given rows; piece ``i`` is part ``part[i]`` of document ``docs[i]`` and begins at ``ids[begins[i]]``."""
     order = np.array([piece for row in rows for piece in row], np.int64)
     held = np.array([len(row) for row in rows])
     last = np.cumsum(held)
@@ -241,7 +253,7 @@ def pack_window(ids: np.ndarray, edges: np.ndarray, docs: pa.Array, width: int,
             None, pa.py_buffer(width_edges), pa.py_buffer(table)]).cast(pa.binary())
 
     return pa.RecordBatch.from_arrays([
-        pa.ListArray.from_arrays(pa.array(edges32), docs.take(pa.array(owner[order]))),
+        pa.ListArray.from_arrays(pa.array(edges32), docs.take(pa.array(order))),
         pa.ListArray.from_arrays(pa.array(edges32), pa.array(part[order].astype(np.int32))),
         pa.ListArray.from_arrays(pa.array(edges32 + np.arange(len(rows) + 1, dtype=np.int32)),
                                  pa.array(lens)),
@@ -277,15 +289,14 @@ def pack_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "d
 
         def packed() -> Iterator[pa.RecordBatch]:
             edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-            batch = pack_window(np.concatenate(ids), edges, pa.concat_arrays(names), width, end_id)
+            window, held_docs = np.concatenate(ids), pa.concat_arrays(names)
             for x in (ids, sizes, names):
                 x.clear()
-            for a in range(0, len(batch), 512):
-                yield batch.slice(a, 512)
+            yield from pack_window(window, edges, held_docs, width, end_id)
 
         held = 0
         for batch in batches:
-            for first, texts in slices(batch.column(1), _SLICE_BYTES):
+            for first, texts in slices(batch.column(1)):
                 found, edges = tokenizer.encode(texts)
                 ids.append(np.insert(found, edges[1:], end_id))
                 sizes.append(np.diff(edges) + 1)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -254,6 +255,16 @@ def test_best_fit_decreasing_takes_the_tightest_row():
         assert sorted(width - lengths[row].sum() for row in rows) == sorted(room)
 
 
+def test_packing_holds_few_rows_besides_the_ids():
+    ids, edges = np.arange(2_000_000, dtype=np.int32), np.arange(0, 2_000_001, 500)
+    docs = pa.array(np.arange(len(edges) - 1))
+    tracemalloc.start()
+    n = sum(len(batch["doc_ids"].flatten()) for batch in packing.pack_window(ids, edges, docs, 512, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(docs) and peak < 4 * ids.nbytes
+
+
 def test_packed_tokens_restore_every_text(odd, odd_texts, empty):
     rows = packing.pack_tokens(odd.where("doc_id <> 4"), width=512).collect()
     direct = packing.Tokenizer(packing.read_ranks(
