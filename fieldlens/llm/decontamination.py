@@ -30,7 +30,6 @@ RADIUS = 15
 BLOCK_BYTES = 4 << 20
 _BITS = np.linspace(0, 64, RADIUS + 2).astype(int)
 _FILTER = 1 << 22
-_SLICE_BYTES = 4 << 20
 
 
 def _running_bits(hashes: np.ndarray) -> np.ndarray:
@@ -230,7 +229,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = Benchmark(held.value)
             for batch in batches:
-                for first, texts in slices(batch.column(1), _SLICE_BYTES):
+                for first, texts in slices(batch.column(1)):
                     found = items.matches(texts, threshold) if items.ids else []
                     if found:
                         row, item, value = zip(*found, strict=True)
@@ -248,19 +247,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                       threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns.
 
-    Rows are filtered where they are read, so ids may be null or repeated.
+    Rows are filtered where they are read, so ids may be null or repeated.  Only the texts
+    go to Python.
     """
-    at = docs.columns.index(text_col)
-
     def clean(docs: DataFrame, held) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.arrow_udf("boolean")
+        def free(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             items = Benchmark(held.value)
-            for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                for first, texts in slices(batch.column(at), _SLICE_BYTES):
+            for column in columns:
+                keep = np.ones(len(column), bool)
+                for first, texts in slices(column):
                     for row, _, _ in items.matches(texts, threshold) if items.ids else ():
                         keep[first + row] = False
-                yield batch.filter(pa.array(keep))
-        return docs.mapInArrow(run, docs.schema)
+                yield pa.array(keep)
+        return docs.where(free(text_col))
 
     return reduce(clean, _held_blocks(benchmark, item_col, item_text_col), docs)

@@ -12,7 +12,6 @@ bounds hold together with probability ``1 - error``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +64,17 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
             for name, x in parts.items()}
 
 
+def _measures(text: Column) -> Column:
+    """The counts of ``text`` as a struct.  Only the texts go to Python, the rest of each row stays in Spark."""
+    @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS))
+    def run(column: pa.Array) -> pa.Array:
+        counts = _measure(column)
+        return pa.StructArray.from_arrays([pa.array(counts[name]) for name in _COUNTS], names=list(_COUNTS))
+
+    # Filters on the counts would otherwise move below this column and measure every text again.
+    return run.asNondeterministic()(text)
+
+
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Word, symbol, repeated-line and repeated-phrase counts of every text.
@@ -74,19 +84,8 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     three-word windows found at least twice in the text.  A null or empty text counts
     zero throughout.  One row per input row: the id, the counts, and ``keep`` columns.
     """
-    picked = docs.select(F.col(id_col), *[F.col(c) for c in keep], F.col(text_col).alias("_text"))
-    schema = picked.drop("_text").schema
-    for name in _COUNTS:
-        schema = schema.add(name, "long")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = _measure(batch.column(batch.num_columns - 1))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *[pa.array(counts[name]) for name in _COUNTS]],
-                names=schema.names)
-
-    return picked.mapInArrow(run, schema)
+    measured = docs.select(F.col(id_col), *[F.col(c) for c in keep], _measures(F.col(text_col)).alias("_measures"))
+    return measured.select(id_col, *keep, "_measures.*")
 
 
 def base_failed() -> Column:

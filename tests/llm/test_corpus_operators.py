@@ -66,6 +66,20 @@ def test_spans_and_words_equal_plain_python(odd_texts):
     assert found == [(i, w) for i, t in enumerate(texts) for w in re.findall(WORD, t or "")]
 
 
+def test_text_operators_hold_little_besides_the_texts():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(f"w{i}" for i in rng.integers(0, 5000, 500)) for _ in range(2000)])
+    items = decontamination.Benchmark(pa.table({"id": [1], "text": [" ".join(f"x{i}" for i in range(40))]}))
+    for work in (lambda: quality._measure(texts),
+                 lambda: [len(near_duplicates.document_shingles(part)) for _, part in arrays.slices(texts)],
+                 lambda: [items.matches(part, 0.8) for _, part in arrays.slices(texts)]):
+        tracemalloc.start()
+        work()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 25e6
+
+
 def expected_counts(text):
     words = re.findall(WORD, text or "")
     seen = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
