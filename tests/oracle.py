@@ -79,7 +79,9 @@ def _close(a, b, tol) -> bool:
 
 def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> int:
     """Same columns, same rows (order-insensitive, doubles within 10^-digits); returns the row count."""
-    got = spark_df.toPandas()
+    nested = any(kind.startswith("array<array<") for _, kind in spark_df.dtypes)
+    # toPandas fails on arrays of arrays that differ in length.
+    got = spark_df.toArrow().to_pandas() if nested else spark_df.toPandas()
     want = duck(data_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, list(got.columns), digits), rows_of(want, list(want.columns), digits)
