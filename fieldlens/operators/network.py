whole_graph_nodes: shuffle the works' authors once

Symptom: whole_graph_nodes wrote 112 MB and read 193 MB of shuffle data for 40,200 works, several times its input.
Evidence: Picking one copy per work shuffled all columns of all works. It was planned anew for the links, the names and the profiles: 18 MB written three times and read seven times.
Fix: Each column of a work is picked on its own, so unused ones stay out of the shuffle, and raw author names go along only where the display name is missing. The members' mentions are stored once with their names; links, names and paper counts all start from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 703 -> 564 s, shuffle 1.29 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 310 MB; at 6 GB of input CPU 1980 -> 1732 s, shuffle 7.81 -> 4.62 GB, spill 0.73 -> 0.73 GB, read 1.06 -> 1.81 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 679 -> 630 s, shuffle 1.29 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 344 -> 310 MB.

@@ -47,12 +47,18 @@ PAIR_CHUNK_ROWS = 1024
 # ---------------------------------------------------------------- works input
 
 def distinct_works(works: DataFrame) -> DataFrame:
-    """One copy per work id; among differing copies a fixed one (by row hash)."""
-    others = [c for c in works.columns if c != "id"]
+    """One copy per work id; among differing copies a fixed one (by row hash).
+
+    Every column is picked by the same hash but on its own, so a column that no later
+    step reads is never shuffled.  Raw author names stay only where they stand in for a
+    missing display name.
+    """
     pick = F.xxhash64(*works.columns)
-    return (works.groupBy("id")
-            .agg(F.max_by(F.struct(*others), pick).alias("w"))
-            .select("id", "w.*"))
+    authorships = F.transform("authorships", lambda a: F.struct(
+        a["author"].alias("author"),
+        F.when(a["author"]["display_name"].isNull(), a["raw_author_name"]).alias("raw_author_name")))
+    columns = {c: F.col(c) for c in works.columns if c != "id"} | {"authorships": authorships}
+    return works.groupBy("id").agg(*[F.max_by(v, pick).alias(c) for c, v in columns.items()])
 
 
 def flatten_works(works: DataFrame) -> DataFrame:
@@ -157,10 +163,12 @@ def top_members(mentions: DataFrame, k: int = 20) -> DataFrame:
     return per.orderBy(F.desc("papers"), F.asc("key")).limit(k)
 
 
-def restrict_to_members(mentions: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct (ego, work_id, key) of members."""
-    return (mentions.select("ego", "work_id", "key").distinct()
-            .join(members.select("ego", "key"), ["ego", "key"], "left_semi"))
+def restrict_to_members(mentions: DataFrame, members: DataFrame, names: bool = False) -> DataFrame:
+    """Distinct (ego, work_id, key) of members; with ``names`` also every name the work gives them."""
+    per_work = mentions.select("ego", "work_id", "key").distinct()
+    if names:
+        per_work = mentions.groupBy("ego", "work_id", "key").agg(F.collect_list("name").alias("names"))
+    return per_work.join(members.select("ego", "key"), ["ego", "key"], "left_semi")
 
 
 # ---------------------------------------------------------------- pairs and links
@@ -302,10 +310,11 @@ def member_profiles(membership: DataFrame, flat: DataFrame, k: int = 8,
 # ---------------------------------------------------------------- pipelines
 
 def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | None,
-                  min_shared: int = 4) -> dict[str, DataFrame]:
+                  min_shared: int = 4, names: bool = True) -> dict[str, DataFrame]:
     """Every intermediate of the works-based network, for one or many egos.
 
-    ``egos`` None builds the whole-corpus network with no ego removed.
+    ``egos`` None builds the whole-corpus network with no ego removed.  Links alone need
+    no names; without ``names`` the whole-corpus network doesn't carry them along.
     """
     ego_df = None if egos is None else ego_frame(spark, list(egos))
     if ego_df is not None:
@@ -321,12 +330,14 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
         # shared checkpoint folder and cut the lineage there.
         sm = cut_lineage(sm)
     members = frequent_members(sm, min_shared)
-    membership = restrict_to_members(sm, members)
     if ego_df is None:
-        # The whole corpus: the pairing step reads the memberships twice (work
-        # sizes, then pairs); write them once instead of re-running the scan
+        # The whole corpus: pairs, names and paper counts all come from the
+        # members' mentions; write these once instead of re-running the scan
         # and the shuffles behind them.
-        membership = cut_lineage(membership)
+        membership = cut_lineage(restrict_to_members(sm, members, names))
+        members = membership.groupBy("ego", "key").agg(F.count("*").alias("papers"))
+    else:
+        membership = restrict_to_members(sm, members)
     links = link_weights(membership)
     if ego_df is not None:
         links = cut_lineage(links)
@@ -336,9 +347,13 @@ def works_network(spark: SparkSession, works: DataFrame, egos: Sequence[str] | N
 
 
 def works_nodes(net: dict[str, DataFrame]) -> DataFrame:
-    names = canonical_names(
-        net["scope_mentions"].join(net["members"].select("ego", "key"), ["ego", "key"],
-                                   "left_semi"), ["ego", "key"])
+    """Node table of a network that ``works_network`` built with names."""
+    if net["whole"]:
+        mentions = net["membership"].select("ego", "key", F.explode("names").alias("name"))
+    else:
+        mentions = net["scope_mentions"].join(net["members"].select("ego", "key"), ["ego", "key"],
+                                              "left_semi")
+    names = canonical_names(mentions, ["ego", "key"])
     return build_nodes(net["members"], names, net["links"], one_graph=net["whole"])
 
 

@@ -63,7 +63,7 @@ def coauthor_node_profiles(spark: SparkSession, data_dir: str, ego: str = net.DE
 
 def whole_graph_links(spark: SparkSession, data_dir: str, min_shared: int = 4) -> DataFrame:
     """Links over every included work, no ego removed."""
-    n = net.works_network(spark, _works(spark, data_dir), None, min_shared)
+    n = net.works_network(spark, _works(spark, data_dir), None, min_shared, names=False)
     return n["links"].select("source", "target", "weight")
 
 

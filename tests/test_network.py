@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +165,32 @@ def test_whole_graph_nodes_ranked_like_windows(spark, sf001):
     assert nodes.count() > 0
 
 
+def test_copies_of_works_carry_only_the_columns_in_use(spark):
+    works = net.distinct_works(_works(spark, [["A", "B"]]))
+    plan = works.select("id", "type")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"max_by\((\w+)", plan) == ["type"]
+
+
+def test_whole_graph_on_odd_works(spark):
+    from fieldlens.sources.schemas import WORKS
+
+    # Made-up works: one stored twice, one person named three ways and twice in one work,
+    # authors without an id, a name or any entry, and a work without authors.
+    ann, bo = (("A", "Ann Li"), "raw"), (("B", None), "Bo  Yu")
+    lists = [[ann, bo], [ann, (("A", "A. Li"), None), bo], [(("A", "A. Li"), None), (("A", None), "Ann Li"), None],
+             [ann, ((None, None), "Cy Oz"), (("", "Cy Öz"), "raw"), (("D", " "), "raw"), (None, None)], None]
+    rows = [(f"https://id.example.org/W{i}", None, f"Title {i}", None, None, "article", None, authors)
+            for i, authors in enumerate(lists)]
+    works = spark.createDataFrame([*rows, rows[1]], WORKS)
+    n = net.works_network(spark, works, None, min_shared=1)
+    nodes = {r.key: (r.name, r.papers, r.degree, r.weighted_degree) for r in net.works_nodes(n).collect()}
+    assert nodes == {"A": ("Ann Li", 4, 3, 4), "B": ("Bo Yu", 2, 1, 2), "cyoz": ("Cy Oz", 1, 2, 2),
+                     "cyz": ("Cy Öz", 1, 2, 2)}
+    links = net.works_network(spark, works, None, min_shared=1, names=False)["links"]
+    assert sorted(links.collect()) == sorted(n["links"].collect())
+    assert sum(r.weight for r in links.collect()) == 5
+
+
 def test_whole_graph_nodes_agree_with_links(spark, sf001):
     nodes = {r.key: r for r in plans.whole_graph_nodes(spark, sf001).collect()}
     links = plans.whole_graph_links(spark, sf001).collect()
