feature_repair_sweep: one lookup per value and group

Symptom: feature_repair_sweep wrote 105 MB and read 112 MB of shuffle data for 400,000 scored rows (0.01 GB).
Evidence: Each distinct value asked every group for two neighbouring order statistics in separate rows (26 MB), and these were then grouped back into pairs (33 MB). Group sizes came from a second scan and count of the table, joined back to the values.
Fix: Each order statistic carries the next one, so one lookup gives both ends to interpolate between and nothing is paired up again. Group sizes come from the running sums that rank the values.
Effect: at 1 GB of input CPU 401 -> 321 s, shuffle 0.86 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 310 -> 92 MB; at 6 GB of input CPU 1040 -> 848 s, shuffle 4.98 -> 2.78 GB, spill 0.07 -> 0.00 GB, read 1.50 -> 0.84 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 436 -> 326 s, shuffle 0.88 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 310 -> 92 MB.

@@ -204,14 +204,14 @@ def _rank_levels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rows are reduced to counts per distinct (model, group, x) and ranked with
     distributed running sums, so a large group is ranked by many tasks.  Returns
-    (levels with model_id, group, x, c, cum_c, _before, n, u; sizes with n).
+    (levels with model_id, group, x, next_x, c, cum_c, _before, n, u; sizes with n).
     """
     keys = ["model_id", "group"]
     values = rows.groupBy(*keys, "x").agg(F.count("*").alias("c"))
-    cum = prefix_sums(values, keys, "x", ["c"])
-    sizes = values.groupBy(*keys).agg(F.sum("c").alias("n"))
-    ranked = (cum.join(sizes, keys)
+    ranked = (prefix_sums(values, keys, "x", ["c"], with_next=True, with_total=True)
+              .withColumnRenamed("total_c", "n")
               .withColumn("_before", F.col("cum_c") - F.col("c")))
+    sizes = ranked.select(*keys, "n").distinct()
     mean_rank = F.col("_before") + (F.col("c") + 1) / 2.0
     levels = ranked.withColumn("u", F.when(F.col("n") == 1, F.lit(0.5)).otherwise(
         (mean_rank - 1.0) / (F.col("n") - 1)))
@@ -227,31 +227,21 @@ def feature_repair(scored: DataFrame, lams: Sequence[float] = REPAIR_LEVELS) ->
     into one array or one task.
     """
     rows = _first_feature(scored)
-    keys = ["model_id", "group"]
     levels, sizes = _rank_levels(rows)
-    ranked = levels
-    # Order statistics: position i of group g holds its i-th smallest value.
-    order_stats = ranked.select(
-        "model_id", F.col("group").alias("g"), "x",
-        F.explode(F.sequence(F.col("_before") + 1, F.col("cum_c"))).alias("pos"))
-    others = sizes.select("model_id", F.col("group").alias("g"),
-                                            F.col("n").alias("n_g"))
+    # Order statistics: position i of group g holds its i-th smallest value, and beside it
+    # the one at i + 1 (the largest value has itself), so one lookup is enough to interpolate.
+    above = F.when(F.col("pos") < F.col("cum_c"), F.col("v")).otherwise(F.coalesce("next_x", "v"))
+    order_stats = levels.select(
+        "model_id", F.col("group").alias("g"), F.col("x").alias("v"), "next_x", "cum_c",
+        F.explode(F.sequence(F.col("_before") + 1, F.col("cum_c"))).alias("pos")).select(
+        "model_id", "g", "pos", "v", above.alias("above"))
+    others = sizes.select("model_id", F.col("group").alias("g"), F.col("n").alias("n_g"))
     h = (F.col("n_g") - 1) * F.col("u")
-    asks = (levels.select("model_id", "group", "x", "u").join(others, "model_id")
-            .withColumn("_h", h).withColumn("_lo", F.floor(F.col("_h")).cast("long"))
-            .withColumn("_frac", F.col("_h") - F.col("_lo"))
-            .select("model_id", "group", "x", "g", "_frac",
-                    F.explode(F.array(
-                        F.struct(F.lit(0).alias("side"), (F.col("_lo") + 1).alias("pos")),
-                        F.struct(F.lit(1).alias("side"),
-                                 F.least(F.col("_lo") + 2, F.col("n_g")).alias("pos")))).alias("a"))
-            .select("model_id", "group", "x", "g", "_frac", "a.side", "a.pos"))
-    looked = asks.join(order_stats.withColumnRenamed("x", "v"), ["model_id", "g", "pos"])
-    q = (looked.groupBy("model_id", "group", "x", "g", "_frac")
-         .agg(F.max(F.when(F.col("side") == 0, F.col("v"))).alias("_xlo"),
-              F.max(F.when(F.col("side") == 1, F.col("v"))).alias("_xhi"))
-         .withColumn("q", F.col("_xlo") + F.col("_frac") * (F.col("_xhi") - F.col("_xlo"))))
-    med = q.groupBy("model_id", "group", "x").agg(_median(F.collect_list("q")).alias("m"))
+    asks = levels.select("model_id", "group", "x", "u").join(others, "model_id").select(
+        "model_id", "group", "x", "g", (F.floor(h) + 1).alias("pos"), (h - F.floor(h)).alias("_frac"))
+    q = F.col("v") + F.col("_frac") * (F.col("above") - F.col("v"))
+    med = (asks.join(order_stats, ["model_id", "g", "pos"])
+           .groupBy("model_id", "group", "x").agg(_median(F.collect_list(q)).alias("m")))
     return _repair_levels(rows.join(med, ["model_id", "group", "x"]), lams)
 
 

@@ -22,14 +22,15 @@ from fieldlens.session import cut_lineage
 
 
 def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str],
-                with_next: bool = False, partitions: int | None = None) -> DataFrame:
+                with_next: bool = False, partitions: int | None = None,
+                with_total: bool = False) -> DataFrame:
     """Adds ``cum_<w>`` for each weight: the sum of ``w`` over the key's rows
     whose ``order`` value is at most this row's (ties included).
 
     With ``with_next`` also adds ``next_<order>``, the smallest ``order``
     value of the key greater than this row's (null for the largest).  That
     is exact when ``order`` is unique within a key, as in a table of
-    distinct values.
+    distinct values.  ``with_total`` adds ``total_<w>``, the sum over all the key's rows.
     """
     keys = list(keys)
     count = [partitions] if partitions else []
@@ -44,7 +45,9 @@ def prefix_sums(df: DataFrame, keys: Sequence[str], order: str, weights: Sequenc
     offsets = totals.select(
         *keys, "_b",
         *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weights],
-        F.lead("_bmin").over(following).alias("_next_min"))
+        F.lead("_bmin").over(following).alias("_next_min"),
+        *[F.sum(f"_t_{w}").over(Window.partitionBy(*keys)).alias(f"total_{w}")
+          for w in weights if with_total])
     inside = Window.partitionBy(*keys, "_b").orderBy(order)
     out = tagged.join(offsets, keys + ["_b"])
     out = out.withColumns({f"cum_{w}": F.col(f"_o_{w}") + F.sum(w).over(inside) for w in weights})

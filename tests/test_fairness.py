@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from statistics import NormalDist
 
 import numpy as np
@@ -54,6 +55,8 @@ def test_prefix_sums_match_plain_window(spark):
     want_next = distinct.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("v")))
     assert (sorted((r.k, r.v, r.next_v) for r in nxt.collect())
             == sorted((r.k, r.v, r.n) for r in want_next.collect()))
+    total = prefix_sums(df, ["k"], "v", ["w"], partitions=4, with_total=True).select("k", "total_w").distinct()
+    assert sorted(total.collect()) == sorted(df.groupBy("k").agg(F.sum("w")).collect())
 
 
 def test_roc_laws(spark, sf001):
@@ -112,6 +115,29 @@ def test_repair_exact_and_approx(spark):
         assert lo - 1e-9 <= approx[(rid, 1.0)].repaired <= hi + 1e-9
 
 
+def test_repair_of_ties_and_small_groups(spark):
+    values = {("m", "f"): [1.0, 1.0, 1.0, 4.0, 9.0, 9.0], ("m", "g"): [5.0], ("m", "h"): [-2.0, 0.0, 0.0, 7.0],
+              ("m", "i"): [3.0, 8.0], ("alone", "f"): [2.0, 2.0, 6.0]}
+    placed = [(model, group, x) for (model, group), xs in values.items() for x in xs]
+    unused = [("m", None, 1.0), ("m", "f", None)]
+    df = _scored(spark, [(i, m, g, 1, 0.5, 1, [x]) for i, (m, g, x) in enumerate(placed + unused)])
+    got = {r.row_id: r.repaired for r in fair.feature_repair(df, [1.0]).collect()}
+    assert got.keys() == set(range(len(placed)))
+    for i, (model, group, x) in enumerate(placed):
+        own = values[model, group]
+        rank = sum(v < x for v in own) + (own.count(x) - 1) / 2
+        u = rank / (len(own) - 1) if len(own) > 1 else 0.5
+        want = np.median([np.quantile(xs, u) for (m, _), xs in values.items() if m == model])
+        assert got[i] == pytest.approx(want, abs=1e-12)
+
+
+def test_repair_looks_each_level_up_once(spark):
+    df = fair.feature_repair(_scored(spark, _random_rows(20)))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    grouped_by = re.findall(r"Aggregate \[(.*?)\]", plan)
+    assert grouped_by and not any("_frac" in columns for columns in grouped_by)
+
+
 def test_repair_approx_with_whole_summaries_is_exact(spark):
     df = _scored(spark, _random_rows(600, seed=5))
     exact = {(r.row_id, r.lam): r.repaired for r in fair.feature_repair(df).collect()}
