@@ -1,5 +1,7 @@
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,17 @@ def test_large_work_is_chunked_without_changing_weights(spark):
     assert plain.count() == 40 * 39 // 2
 
 
+def test_only_large_works_are_dealt_out_in_chunks(spark):
+    lists = [[f"P{i:02d}" for i in range(first, last)] for first, last in ((0, 12), (5, 9), (6, 7), (3, 7))]
+    rows = [("", f"W{i}", key) for i, people in enumerate(lists) for key in people] + [("", None, "P00"), ("", None, "P01")]
+    links = net.link_weights(spark.createDataFrame(rows, "ego string, work_id string, key string"), chunk_rows=4)
+    want = Counter(pair for people in lists for pair in combinations(people, 2))
+    assert {(r.source, r.target): r.weight for r in links.collect()} == want
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if " Join " in line or "Join Inner" in line]
+    assert sorted("chunk" in line for line in joins) == [False, True]
+
+
 def test_weighted_degree_law(spark, sf001):
     nodes = plans.coauthor_nodes(spark, sf001)
     links = plans.coauthor_links(spark, sf001)
